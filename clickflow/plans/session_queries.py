@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.config import use_utc
+from clickflow.operators import approx
 from clickflow.operators import categories as cat
 from clickflow.operators import stats
 from clickflow.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
@@ -185,3 +186,11 @@ def stratified_session_sample(spark: SparkSession, base_dir: str, task_id: int =
 def sampled_session_details(spark: SparkSession, base_dir: str, task_id: int = SAMPLE_TASK_ID,
                             budget: int = DEFAULT_BUDGET, seed: str = DEFAULT_SEED) -> DataFrame:
     return _task(spark, base_dir, task_id, budget=budget, seed=seed).sampled_details
+
+
+def approx_hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_hourly_active_users(normalize_actions(spark, base_dir))
+
+
+def approx_visit_length_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_visit_length_percentiles(session_rollup(spark, base_dir))
