@@ -1,0 +1,79 @@
+"""Epoch-logged tables: the merge sinks of the ad-click stream.
+
+Each micro-batch (epoch) writes its rows to its own folder ``table/epoch=E``,
+replacing that folder if the epoch is retried.  A retry therefore never counts
+twice, and no write touches a path that the same plan reads: the state a batch
+reads is always that of earlier epochs.  Inside an epoch the rows are
+partitioned by date, so the state of the days a batch touches is read by
+partition pruning.
+
+The current contents of a table are a view over the epochs:
+
+* ``summed``    – deltas added per key (insert new keys, add to known keys);
+* ``latest``    – the row of the latest epoch per key (insert or overwrite);
+* ``groups``    – all rows of the latest epoch that wrote a group (replace groups);
+* ``first``     – the earliest row per key (append once).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+EPOCH = "epoch"
+
+
+def epoch_path(root: str, table: str, epoch: int) -> str:
+    return f"{root}/{table}/{EPOCH}={epoch}"
+
+
+def write_epoch(df: DataFrame, root: str, table: str, epoch: int, partition_by: str | None = None) -> None:
+    """Write (or rewrite, on retry) the rows of one epoch."""
+    writer = df.write.mode("overwrite")
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(epoch_path(root, table, epoch))
+
+
+def read_epochs(spark: SparkSession, root: str, table: str, schema: str,
+                before: int | None = None, dates: list | None = None,
+                date_column: str = "date") -> DataFrame:
+    """Rows of all epochs (or of epochs before ``before``), optionally of some dates only.
+
+    ``schema`` is the DDL of the stored columns including the partition columns,
+    so an empty or missing table reads as an empty DataFrame.
+    """
+    try:
+        df = spark.read.schema(schema).parquet(f"{root}/{table}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        df = df.where(F.col(EPOCH) < before)
+    if dates is not None:
+        df = df.where(F.col(date_column).isin(dates)) if dates else df.where(F.lit(False))
+    return df
+
+
+def summed(log: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Upsert-add view: one row per key with the sum of its deltas."""
+    return log.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
+def latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Upsert-replace view: per key, the values written by its latest epoch."""
+    newest = F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v")
+    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col("_v." + v).alias(v) for v in values])
+
+
+def groups(log: DataFrame, group: list[str], columns: list[str]) -> DataFrame:
+    """Replace-groups view: every row of the latest epoch that wrote each group."""
+    w = Window.partitionBy(*group)
+    return (log.withColumn("_last", F.max(EPOCH).over(w)).where(F.col(EPOCH) == F.col("_last"))
+            .select(*columns))
+
+
+def first(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Append-once view: per key, the row of its earliest epoch."""
+    oldest = F.min_by(F.struct(*values), F.col(EPOCH)).alias("_v")
+    return log.groupBy(*keys).agg(oldest).select(*keys, *[F.col("_v." + v).alias(v) for v in values])
