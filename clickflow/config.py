@@ -41,13 +41,14 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for durable job state, read from ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for durable job state, read from ``spark.checkpoint.dir``.
+
+    Without that setting the state goes under the SQL warehouse folder, which a
+    cluster keeps on shared storage as well.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder for stream checkpoints and sink tables")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_clickflow_state"
     return root.rstrip("/")
 
 

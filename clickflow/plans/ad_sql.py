@@ -106,3 +106,7 @@ known AS (
 BLACKLIST_SNAPSHOT_SQL = _LOOP + """
 SELECT b.batch_id, (SELECT count(*) FROM bans WHERE ban_batch < b.batch_id) AS banned_users
 FROM (SELECT DISTINCT batch_id FROM clicks) b"""
+AD_CLICK_STREAM_SQL = "WITH" + CLICKS_CTE + """
+SELECT CAST(floor(epoch_us(arrival_time) / 5000000) AS BIGINT) AS batch_id, count(*) AS record_count,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_count
+FROM record_flags GROUP BY 1"""

@@ -286,3 +286,5 @@ HOURLY_SAMPLE_QUOTAS_SQL = _sampling(_S, q.DEFAULT_BUDGET, q.DEFAULT_SEED) + "\n
 STRATIFIED_SESSION_SAMPLE_SQL = _sampling(_S, q.DEFAULT_BUDGET, q.DEFAULT_SEED) + "\nSELECT * FROM sample"
 SAMPLED_SESSION_DETAILS_SQL = _sampling(_S, q.DEFAULT_BUDGET, q.DEFAULT_SEED) + """
 SELECT * FROM session_detail WHERE session_id IN (SELECT session_id FROM sample)"""
+
+SESSION_ANALYSIS_SQL = SESSION_AGGR_STAT_SQL
