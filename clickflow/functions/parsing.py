@@ -21,22 +21,29 @@ def parse_action_time(raw: Column) -> Column:
     return F.when(raw.rlike(ACTION_TIME_SHAPE), F.try_to_timestamp(raw, F.lit("yyyy-MM-dd H:mm:ss")))
 
 
-def split_id_parts(raw: Column) -> Column:
-    """The trimmed, non-empty parts of a comma list, in written order; null stays null."""
-    parts = F.transform(F.split(raw, ",", -1), lambda p: F.trim(p))
-    return F.filter(parts, lambda p: p != "")
+# A comma list whose parts, trimmed of spaces, are empty or decimal integers.
+ID_LIST_SHAPE = r"^ *([+-]?[0-9]+)? *(, *([+-]?[0-9]+)? *)*$"
 
 
-def id_list_is_valid(raw: Column) -> Column:
-    """True when the list is null or every non-empty part is a 64-bit decimal integer."""
-    return F.when(raw.isNull(), F.lit(True)).otherwise(
-        F.forall(split_id_parts(raw),
-                 lambda p: p.rlike(INTEGER_SHAPE) & p.try_cast("bigint").isNotNull()))
+def parse_id_list(raw: Column) -> Column:
+    """A comma list as ``array<bigint>`` in written order, empty parts skipped.
 
+    Built from ``split``, ``array_remove`` and an element-wise ``try_cast`` only,
+    so the expression stays inside whole-stage code generation.  A part that is
+    not a 64-bit integer becomes a null element (see ``id_list_is_valid``).
+    """
+    parts = F.array_remove(F.split(F.regexp_replace(raw, " ", ""), ",", -1), "")
+    return parts.try_cast("array<bigint>")
 
-def parse_id_list(raw: Column) -> Column:
-    """A comma list as ``array<bigint>``; call only on lists that passed ``id_list_is_valid``."""
-    return F.transform(split_id_parts(raw), lambda p: p.try_cast("bigint"))
+
+def id_list_is_valid(raw: Column, parsed: Column) -> Column:
+    """True when the list is null, or it has the list shape and every part fits 64 bits.
+
+    A part that overflows is a null element; joining with and without a null
+    replacement differs exactly then (no lambda, so code generation is kept).
+    """
+    fits = F.array_join(parsed, ",") == F.array_join(parsed, ",", "?")
+    return raw.isNull() | (raw.rlike(ID_LIST_SHAPE) & fits)
 
 
 def split_choices(raw: Column) -> Column:

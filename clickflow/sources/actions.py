@@ -14,29 +14,45 @@ from clickflow.schemas import ACTION_COLUMNS, ID_LIST_COLUMNS
 TYPED_ACTION_COLUMNS = ACTION_COLUMNS
 
 
-def reject_reason(raw: DataFrame) -> Column:
-    """The first failing check of a raw action row, or null for a valid row."""
-    lists_ok = id_list_is_valid(F.col(ID_LIST_COLUMNS[0]))
-    for name in ID_LIST_COLUMNS[1:]:
-        lists_ok = lists_ok & id_list_is_valid(F.col(name))
-    return (F.when(parse_log_date(F.col("date")).isNull(), F.lit("date"))
-            .when(parse_action_time(F.col("action_time")).isNull(), F.lit("action_time"))
-            .when(F.col("user_id").isNull(), F.lit("user_id"))
-            .when(F.col("session_id").isNull(), F.lit("session_id"))
-            .when(~lists_ok, F.lit("list")))
+_PARTS = {name: f"_{name}_ids" for name in ID_LIST_COLUMNS}
+
+
+def _typed_stage(raw: DataFrame) -> DataFrame:
+    """Raw columns plus every parsed value and the reject reason, each computed once per row.
+
+    The row is wrapped in a one-element ``inline``: a filter on ``reason`` cannot
+    be pushed below a generator, so Catalyst does not copy the parse expressions
+    into the filter condition (which would evaluate them twice and outgrow the
+    JIT's method size limit).  All of it still runs in one code-generated stage.
+    """
+    parsed = raw.select(
+        *ACTION_COLUMNS,
+        parse_log_date(F.col("date")).alias("_date"),
+        parse_action_time(F.col("action_time")).alias("_time"),
+        *[parse_id_list(F.col(name)).alias(_PARTS[name]) for name in ID_LIST_COLUMNS])
+    lists_ok = F.lit(True)
+    for name in ID_LIST_COLUMNS:
+        lists_ok = lists_ok & id_list_is_valid(F.col(name), F.col(_PARTS[name]))
+    reason = (F.when(F.col("_date").isNull(), F.lit("date"))
+              .when(F.col("_time").isNull(), F.lit("action_time"))
+              .when(F.col("user_id").isNull(), F.lit("user_id"))
+              .when(F.col("session_id").isNull(), F.lit("session_id"))
+              .when(~lists_ok, F.lit("list")))
+    fields = [F.col(c) for c in parsed.columns] + [reason.alias("reason")]
+    return parsed.select(F.inline(F.array(F.struct(*fields))))
 
 
 def _typed_columns() -> list[Column]:
     cols = []
     for name in ACTION_COLUMNS:
         if name == "date":
-            cols.append(parse_log_date(F.col("date")).alias("date"))
+            cols.append(F.col("_date").alias("date"))
         elif name == "action_time":
-            cols.append(parse_action_time(F.col("action_time")).alias("action_time"))
+            cols.append(F.col("_time").alias("action_time"))
         elif name == "search_keyword":
             cols.append(F.nullif(F.col("search_keyword"), F.lit("")).alias("search_keyword"))
         elif name in ID_LIST_COLUMNS:
-            cols.append(parse_id_list(F.col(name)).alias(name))
+            cols.append(F.col(_PARTS[name]).alias(name))
         else:
             cols.append(F.col(name))
     return cols
@@ -48,13 +64,12 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
     Dates and times become ``date`` and ``timestamp``; id lists become
     ``array<bigint>`` in written order; an empty keyword becomes null.
     """
-    return raw.where(reject_reason(raw).isNull()).select(*_typed_columns())
+    return _typed_stage(raw).where(F.col("reason").isNull()).select(*_typed_columns())
 
 
 def action_rejects(raw: DataFrame) -> DataFrame:
     """Raw rows that cannot be typed, unchanged, with the first failing check as ``reason``."""
-    return (raw.select(*ACTION_COLUMNS, reject_reason(raw).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return _typed_stage(raw).where(F.col("reason").isNotNull()).select(*ACTION_COLUMNS, "reason")
 
 
 def _date_text(value) -> str | None:

@@ -23,7 +23,7 @@ CLICK_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "arrival_time", "ba
 
 
 def _field(i: int) -> Column:
-    return F.get(F.split(F.col("line"), ",", -1), i)
+    return F.get(F.col("_fields"), i)
 
 
 def _is_long(text: Column) -> Column:
@@ -31,13 +31,27 @@ def _is_long(text: Column) -> Column:
 
 
 def click_reject_reason() -> Column:
-    """First failing check of a record's line: null, fields, number, text; null when valid."""
+    """First failing check of a record's line: null, fields, number, text; null when valid.
+
+    Expects the split line as column ``_fields`` (see ``click_stage``).
+    """
     return (F.when(F.col("line").isNull(), F.lit("null"))
-            .when(F.size(F.split(F.col("line"), ",", -1)) != 5, F.lit("fields"))
+            .when(F.size(F.col("_fields")) != 5, F.lit("fields"))
             .when(~(_is_long(_field(0)) & _is_long(_field(3)) & _is_long(_field(4))), F.lit("number"))
             .when((_field(1) == "") | (_field(2) == ""), F.lit("text")))
 
 
+def click_stage(records: DataFrame) -> DataFrame:
+    """Records with the line split once (``_fields``) and their ``reason``.
+
+    The one-element ``inline`` keeps a later filter on ``reason`` from being
+    pushed below it, which would split the line again for every check.
+    """
+    split = records.select(*RAW_CLICK_COLUMNS, F.split(F.col("line"), ",", -1).alias("_fields"))
+    fields = [F.col(c) for c in split.columns] + [click_reject_reason().alias("reason")]
+    return split.select(F.inline(F.array(F.struct(*fields))))
+
+
 def batch_of(arrival: Column, seconds: int = BATCH_SECONDS) -> Column:
     """The micro-batch of an arrival time: floor(epoch seconds / seconds), in integer math."""
     width = seconds * 1_000_000
@@ -61,9 +75,14 @@ def _typed_click_columns() -> list[Column]:
     ]
 
 
+def typed_clicks(staged: DataFrame) -> DataFrame:
+    """Typed clicks of the valid rows of ``click_stage`` output."""
+    return staged.where(F.col("reason").isNull()).select(*_typed_click_columns())
+
+
 def parse_ad_click_records(records: DataFrame) -> DataFrame:
     """Typed clicks of the valid records, without removing repeated deliveries."""
-    return records.where(click_reject_reason().isNull()).select(*_typed_click_columns())
+    return typed_clicks(click_stage(records))
 
 
 def parse_ad_clicks(records: DataFrame) -> DataFrame:
@@ -77,6 +96,5 @@ def parse_ad_clicks(records: DataFrame) -> DataFrame:
 
 def ad_click_rejects(records: DataFrame) -> DataFrame:
     """One row per record identity whose line is invalid, with the failing check as ``reason``."""
-    return (records.select(*RAW_CLICK_COLUMNS, click_reject_reason().alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .dropDuplicates(CLICK_IDENTITY))
+    return (click_stage(records).where(F.col("reason").isNotNull())
+            .select(*RAW_CLICK_COLUMNS, "reason").dropDuplicates(CLICK_IDENTITY))

@@ -28,8 +28,8 @@ from clickflow.config import use_utc
 from clickflow.operators import ads
 from clickflow.schemas import CLICK_IDENTITY
 from clickflow.sinks import epoch_tables as et
-from clickflow.sources.ad_clicks import (CLICK_COLUMNS, RAW_CLICK_COLUMNS, batch_of,
-                                         click_reject_reason, parse_ad_click_records)
+from clickflow.sources.ad_clicks import (CLICK_COLUMNS, RAW_CLICK_COLUMNS, batch_of, click_stage,
+                                         typed_clicks)
 from clickflow.streaming.sources import read_click_files
 
 _CLICKS_DDL = ("topic string, kafka_partition int, kafka_offset bigint, arrival_time timestamp, "
@@ -107,8 +107,7 @@ class AdClickJob:
 
     def _process(self, records: DataFrame, epoch: int) -> None:
         root, write = self.root, et.write_epoch
-        flagged = (records.select(*RAW_CLICK_COLUMNS, click_reject_reason().alias("reason"),
-                                  F.to_date("arrival_time").alias("arrival_date"))
+        flagged = (click_stage(records).withColumn("arrival_date", F.to_date("arrival_time"))
                    .dropDuplicates(CLICK_IDENTITY))
         arrival_dates = self._distinct_values(flagged, "arrival_date")
         seen = (self._log("clicks", _CLICKS_DDL, epoch, arrival_dates, "arrival_date")
@@ -117,13 +116,13 @@ class AdClickJob:
                                        "arrival_date").select(*CLICK_IDENTITY)))
         fresh = flagged.join(seen, CLICK_IDENTITY, "left_anti").persist()
         try:
-            write(fresh.where(F.col("reason").isNotNull()), root, "quarantine", epoch, "arrival_date")
+            write(fresh.where(F.col("reason").isNotNull()).select(*RAW_CLICK_COLUMNS, "reason", "arrival_date"),
+                  root, "quarantine", epoch, "arrival_date")
             write(fresh.groupBy(batch_of(F.col("arrival_time")).alias("batch_id"))
                   .agg(F.count(F.lit(1)).alias("record_count"),
                        F.count_if(F.col("reason").isNull()).alias("valid_count")),
                   root, "batch_records", epoch)
-            clicks = parse_ad_click_records(fresh.where(F.col("reason").isNull())
-                                            .select(*RAW_CLICK_COLUMNS)).persist()
+            clicks = typed_clicks(fresh).persist()
             try:
                 write(clicks.withColumn("arrival_date", F.to_date("arrival_time")), root, "clicks",
                       epoch, "arrival_date")
