@@ -29,10 +29,15 @@ def epoch_path(root: str, table: str, epoch: int) -> str:
 
 
 def write_epoch(df: DataFrame, root: str, table: str, epoch: int, partition_by: str | None = None) -> None:
-    """Write (or rewrite, on retry) the rows of one epoch."""
-    writer = df.write.mode("overwrite")
+    """Write (or rewrite, on retry) the rows of one epoch.
+
+    An epoch's rows are few, so they are first gathered by partition value:
+    one file per day instead of one per task and day keeps later listings short.
+    """
     if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
+        writer = df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by)
+    else:
+        writer = df.coalesce(1).write.mode("overwrite")
     writer.parquet(epoch_path(root, table, epoch))
 
 

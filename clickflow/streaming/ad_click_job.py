@@ -36,7 +36,7 @@ _CLICKS_DDL = ("topic string, kafka_partition int, kafka_offset bigint, arrival_
                "batch_id bigint, click_time timestamp, date date, minute timestamp, province string, "
                "city string, user_id bigint, ad_id bigint, epoch bigint, arrival_date date")
 _QUARANTINE_DDL = ("topic string, kafka_partition int, kafka_offset bigint, arrival_time timestamp, "
-                   "line string, reason string, epoch bigint, arrival_date date")
+                   "line string, reason string, batch_id bigint, epoch bigint, arrival_date date")
 _BATCH_RECORDS_DDL = "batch_id bigint, record_count bigint, valid_count bigint, epoch bigint"
 _BLACKLIST_DDL = "user_id bigint, ban_batch bigint, epoch bigint"
 _USER_COUNT_DDL = "user_id bigint, ad_id bigint, click_count bigint, epoch bigint, date date"
@@ -102,23 +102,35 @@ class AdClickJob:
         finally:
             records.unpersist()
 
-    def _distinct_values(self, df: DataFrame, column: str) -> list:
-        return [r[0] for r in df.select(column).distinct().collect()]
+    def _stored_identities(self, table: str, ddl: str, epoch: int, span) -> DataFrame:
+        """Identities stored by earlier epochs for the same arrival days and batches.
+
+        Copies of a record share its arrival time, hence its day and 5-second batch;
+        the day prunes partitions and the batch range prunes files by their statistics.
+        """
+        log = self._log(table, ddl, epoch, span["arrival_dates"], "arrival_date")
+        return (log.where(F.col("batch_id").between(span["first_batch"], span["last_batch"]))
+                .select(*CLICK_IDENTITY))
 
     def _process(self, records: DataFrame, epoch: int) -> None:
         root, write = self.root, et.write_epoch
-        flagged = (click_stage(records).withColumn("arrival_date", F.to_date("arrival_time"))
+        flagged = (click_stage(records)
+                   .withColumns({"arrival_date": F.to_date("arrival_time"),
+                                 "batch_id": batch_of(F.col("arrival_time"))})
                    .dropDuplicates(CLICK_IDENTITY))
-        arrival_dates = self._distinct_values(flagged, "arrival_date")
-        seen = (self._log("clicks", _CLICKS_DDL, epoch, arrival_dates, "arrival_date")
-                .select(*CLICK_IDENTITY)
-                .unionByName(self._log("quarantine", _QUARANTINE_DDL, epoch, arrival_dates,
-                                       "arrival_date").select(*CLICK_IDENTITY)))
+        span = flagged.agg(F.collect_set("arrival_date").alias("arrival_dates"),
+                           F.min("batch_id").alias("first_batch"),
+                           F.max("batch_id").alias("last_batch")).first().asDict()
+        if span["first_batch"] is None:
+            return
+        seen = (self._stored_identities("clicks", _CLICKS_DDL, epoch, span)
+                .unionByName(self._stored_identities("quarantine", _QUARANTINE_DDL, epoch, span)))
         fresh = flagged.join(seen, CLICK_IDENTITY, "left_anti").persist()
         try:
-            write(fresh.where(F.col("reason").isNotNull()).select(*RAW_CLICK_COLUMNS, "reason", "arrival_date"),
+            write(fresh.where(F.col("reason").isNotNull())
+                  .select(*RAW_CLICK_COLUMNS, "reason", "batch_id", "arrival_date"),
                   root, "quarantine", epoch, "arrival_date")
-            write(fresh.groupBy(batch_of(F.col("arrival_time")).alias("batch_id"))
+            write(fresh.groupBy("batch_id")
                   .agg(F.count(F.lit(1)).alias("record_count"),
                        F.count_if(F.col("reason").isNull()).alias("valid_count")),
                   root, "batch_records", epoch)
@@ -134,7 +146,9 @@ class AdClickJob:
 
     def _update_tables(self, clicks: DataFrame, epoch: int) -> None:
         root, write = self.root, et.write_epoch
-        dates = self._distinct_values(clicks, "date")
+        days = clicks.agg(F.collect_set("date").alias("dates"),
+                          F.collect_set(F.to_date("minute")).alias("minute_dates")).first()
+        dates, minute_dates = list(days["dates"]), list(days["minute_dates"])
         prior_bans = et.first(self._log("ad_blacklist", _BLACKLIST_DDL, epoch), ["user_id"], ["ban_batch"])
         candidates = ads.kept_clicks(clicks, prior_bans)
         prior_counts = et.summed(self._log("ad_user_click_count", _USER_COUNT_DDL, epoch, dates),
@@ -159,7 +173,6 @@ class AdClickJob:
             write(top, root, "ad_province_top3", epoch, "date")
             new_stat.unpersist()
 
-            minute_dates = self._distinct_values(clicks.select(F.to_date("minute").alias("d")), "d")
             prior_trend = et.latest(self._log("ad_click_trend", _TREND_DDL, epoch, minute_dates),
                                     TREND_KEYS, ["click_count"])
             batch_trend = ads.minute_ad_counts(clicks).withColumn("date", F.to_date("minute"))
