@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.config import use_utc
 from clickflow.operators import approx
 from clickflow.operators import categories as cat
-from clickflow.operators import stats
+from clickflow.operators import stats, summaries
 from clickflow.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
 from clickflow.operators.sessions import enrich_sessions as add_profiles
 from clickflow.operators.sessions import session_rollup as rollup
@@ -194,3 +194,11 @@ def approx_hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_visit_length_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_visit_length_percentiles(session_rollup(spark, base_dir))
+
+
+def daily_session_summary(spark: SparkSession, base_dir: str, start_date=None, end_date=None) -> DataFrame:
+    return summaries.daily_session_summary(session_rollup(spark, base_dir, start_date, end_date))
+
+
+def top_search_keywords(spark: SparkSession, base_dir: str, n: int = summaries.TOP_KEYWORDS) -> DataFrame:
+    return summaries.top_search_keywords(normalize_actions(spark, base_dir), n)

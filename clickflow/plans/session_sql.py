@@ -288,3 +288,16 @@ SAMPLED_SESSION_DETAILS_SQL = _sampling(_S, q.DEFAULT_BUDGET, q.DEFAULT_SEED) +
 SELECT * FROM session_detail WHERE session_id IN (SELECT session_id FROM sample)"""
 
 SESSION_ANALYSIS_SQL = SESSION_AGGR_STAT_SQL
+
+DAILY_SESSION_SUMMARY_SQL = _prelude_plain() + "," + _sessions_cte("") + """
+SELECT CAST(start_time AS DATE) AS date, count(*) AS session_count, count(DISTINCT user_id) AS user_count,
+       CAST((200 * sum(visit_length) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_visit_length,
+       CAST((200 * sum(step_length) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_step_length,
+       CAST((200 * count(*) FILTER (WHERE step_length = 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100
+         AS bounce_rate
+FROM sessions GROUP BY 1"""
+
+TOP_SEARCH_KEYWORDS_SQL = _prelude_plain() + """
+SELECT date, search_keyword AS keyword, count(*) AS search_count,
+       CAST(row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, search_keyword) AS INTEGER) AS rank
+FROM typed_actions WHERE search_keyword IS NOT NULL GROUP BY 1, 2 QUALIFY rank <= 10"""

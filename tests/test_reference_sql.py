@@ -15,7 +15,7 @@ SESSION_CASES = [
     "top_category_session_clicks", "top_sessions_per_category", "top_session_details",
     "session_detail", "visit_length_histogram", "step_length_histogram", "session_aggr_stat",
     "sessions_per_hour", "hourly_sample_quotas", "stratified_session_sample",
-    "sampled_session_details",
+    "sampled_session_details", "daily_session_summary", "top_search_keywords",
 ]
 
 AD_CASES = [
