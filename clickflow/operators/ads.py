@@ -105,25 +105,40 @@ def ad_click_trend(clicks: DataFrame) -> DataFrame:
     return trend_rows(minute_ad_counts(clicks))
 
 
-def batch_watermarks(clicks: DataFrame, delay_minutes: int = TREND_WATERMARK_MINUTES) -> DataFrame:
-    """(batch_id, watermark): latest click time of all earlier batches minus the delay."""
+def batch_watermarks(clicks: DataFrame, delay_minutes: int = TREND_WATERMARK_MINUTES,
+                     earlier_latest=None) -> DataFrame:
+    """(batch_id, watermark): latest click time of all earlier batches minus the delay.
+
+    ``earlier_latest`` is the latest click time of batches before these clicks
+    (stored by a stream); the first batch of all has no watermark.
+    """
     per_batch = clicks.groupBy("batch_id").agg(F.max("click_time").alias("latest"))
     scanned = exclusive_prefix(per_batch.withColumn("latest_us", F.unix_micros("latest")),
                                "batch_id", "latest_us", "max", "earlier_us", BATCHES_PER_BLOCK)
+    earlier = F.timestamp_micros("earlier_us")
+    if earlier_latest is not None:
+        earlier = F.greatest(earlier, F.lit(earlier_latest).cast("timestamp"))
     return scanned.select(
-        "batch_id",
-        (F.timestamp_micros("earlier_us") - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
+        "batch_id", (earlier - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
 
 
-def watermarked_clicks(clicks: DataFrame, delay_minutes: int = TREND_WATERMARK_MINUTES) -> DataFrame:
-    """Clicks whose minute ends after the watermark of their batch (the first batch has none)."""
-    marks = batch_watermarks(clicks, delay_minutes)
+def on_time_clicks(clicks: DataFrame, marks: DataFrame) -> DataFrame:
+    """Clicks whose minute ends after the watermark of their batch.
+
+    ``marks`` has one row per batch of ``clicks``, a table bounded by the span of
+    batches, and is broadcast.
+    """
     minute_end = F.col("minute") + F.expr("INTERVAL 1 MINUTE")
-    return (clicks.join(marks, "batch_id")
+    return (clicks.join(F.broadcast(marks), "batch_id")
             .where(F.col("watermark").isNull() | (minute_end > F.col("watermark")))
             .select(*clicks.columns))
 
 
+def watermarked_clicks(clicks: DataFrame, delay_minutes: int = TREND_WATERMARK_MINUTES) -> DataFrame:
+    """Clicks not behind the watermark of their batch (the first batch has none)."""
+    return on_time_clicks(clicks, batch_watermarks(clicks, delay_minutes))
+
+
 def ad_click_trend_watermarked(clicks: DataFrame,
                                delay_minutes: int = TREND_WATERMARK_MINUTES) -> DataFrame:
     return ad_click_trend(watermarked_clicks(clicks, delay_minutes))

@@ -54,6 +54,10 @@ def ad_click_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return streamed_job(spark, base_dir).ad_click_trend()
 
 
+def ad_click_trend_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streamed_job(spark, base_dir).ad_click_trend_watermarked()
+
+
 def ingest_ad_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return streamed_job(spark, base_dir, label="ad-click-ingest").clicks()
 

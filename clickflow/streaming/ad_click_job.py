@@ -20,6 +20,8 @@ so retries and restarts from the checkpoint change nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +45,7 @@ _USER_COUNT_DDL = "user_id bigint, ad_id bigint, click_count bigint, epoch bigin
 _AD_STAT_DDL = "province string, city string, ad_id bigint, click_count bigint, epoch bigint, date date"
 _TOP3_DDL = "province string, ad_id bigint, click_count bigint, rank int, epoch bigint, date date"
 _TREND_DDL = "minute timestamp, ad_id bigint, click_count bigint, epoch bigint, date date"
+_PROGRESS_DDL = "latest_click timestamp, epoch bigint"
 
 STAT_KEYS = ["date", "province", "city", "ad_id"]
 USER_KEYS = ["date", "user_id", "ad_id"]
@@ -92,6 +95,11 @@ class AdClickJob:
         return ads.trend_rows(et.latest(self._log("ad_click_trend", _TREND_DDL), TREND_KEYS,
                                         ["click_count"]).drop("date"))
 
+    def ad_click_trend_watermarked(self) -> DataFrame:
+        """The minute trend without the clicks that arrived behind the watermark."""
+        return ads.trend_rows(et.latest(self._log("ad_click_trend_watermarked", _TREND_DDL), TREND_KEYS,
+                                        ["click_count"]).drop("date"))
+
     # ---- one epoch ----------------------------------------------------------------
     def process_batch(self, records: DataFrame, epoch: int) -> None:
         """Apply one micro-batch of raw records; re-applying the same epoch changes nothing."""
@@ -177,10 +185,39 @@ class AdClickJob:
                                     TREND_KEYS, ["click_count"])
             batch_trend = ads.minute_ad_counts(clicks).withColumn("date", F.to_date("minute"))
             write(self._add_to(batch_trend, prior_trend, TREND_KEYS), root, "ad_click_trend", epoch, "date")
+            self._update_watermarked_trend(clicks, epoch)
         finally:
             kept.unpersist()
             new_bans.unpersist()
 
+    def _update_watermarked_trend(self, clicks: DataFrame, epoch: int) -> None:
+        """Trend of the clicks not behind the watermark of their 5-second batch.
+
+        The watermark of a batch is the latest click time of all earlier batches
+        minus the delay: earlier epochs contribute the stored running maximum,
+        earlier batches of this epoch an exclusive prefix maximum.  Minutes behind
+        the watermark are final, so only days from the watermark's day on are read
+        back as state; older state is never touched again.
+        """
+        root, write = self.root, et.write_epoch
+        prior = self._log("stream_progress", _PROGRESS_DDL, epoch).agg(
+            F.max("latest_click").alias("t")).first()["t"]
+        marks = ads.batch_watermarks(clicks, ads.TREND_WATERMARK_MINUTES, prior)
+        on_time = ads.on_time_clicks(clicks, marks)
+        floor = clicks.agg(F.min("batch_id")).first()[0]
+        low = marks.where(F.col("batch_id") == floor).first()["watermark"]
+        days = on_time.agg(F.collect_set(F.to_date("minute")).alias("d")).first()["d"]
+        log = self._log("ad_click_trend_watermarked", _TREND_DDL, epoch, list(days))
+        if low is not None:
+            log = log.where(F.col("date") >= F.lit((low - dt.timedelta(minutes=1)).date()))
+        counts = ads.minute_ad_counts(on_time).withColumn("date", F.to_date("minute"))
+        write(self._add_to(counts, et.latest(log, TREND_KEYS, ["click_count"]), TREND_KEYS),
+              root, "ad_click_trend_watermarked", epoch, "date")
+        latest = clicks.agg(F.max("click_time").alias("t")).first()["t"]
+        running = max([t for t in (prior, latest) if t is not None], default=None)
+        progress = self.spark.createDataFrame([(running,)], "latest_click timestamp")
+        write(progress, root, "stream_progress", epoch)
+
     @staticmethod
     def _add_to(delta: DataFrame, prior: DataFrame, keys: list[str]) -> DataFrame:
         """New totals of the keys in ``delta``: stored total plus this epoch's count."""
