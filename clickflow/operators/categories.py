@@ -59,18 +59,39 @@ def category_pay_counts(events: DataFrame) -> DataFrame:
     return _kind_counts(events, "pay", "pay_count")
 
 
-def category_metrics(events: DataFrame) -> DataFrame:
-    """Click, order and pay counts of every touched category, 0 where absent.
+def category_session_kinds(events: DataFrame) -> DataFrame:
+    """Click, order and pay counts per (category, session): the one shuffle of the drill-down.
 
-    One grouped aggregation replaces three outer joins of the separate counts.
+    Category totals and per-session click counts are both folded from this
+    aggregate, so a plan that needs both reuses its exchange instead of reading
+    the cohort's actions twice.
     """
-    return events.groupBy("category_id").agg(
+    return events.groupBy("category_id", "session_id").agg(
         F.count_if(F.col("kind") == "click").alias("click_count"),
         F.count_if(F.col("kind") == "order").alias("order_count"),
         F.count_if(F.col("kind") == "pay").alias("pay_count"),
     )
 
 
+def metrics_of(kinds: DataFrame) -> DataFrame:
+    """Category totals from ``category_session_kinds``."""
+    return kinds.groupBy("category_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("click_count", "order_count", "pay_count")])
+
+
+def session_clicks_of(kinds: DataFrame) -> DataFrame:
+    """Per-session click counts from ``category_session_kinds``; sessions without a click drop out."""
+    return kinds.where(F.col("click_count") > 0).select("category_id", "session_id", "click_count")
+
+
+def category_metrics(events: DataFrame) -> DataFrame:
+    """Click, order and pay counts of every touched category, 0 where absent.
+
+    One grouped aggregation replaces three outer joins of the separate counts.
+    """
+    return metrics_of(category_session_kinds(events))
+
+
 def _metric_order():
     return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
@@ -89,8 +110,7 @@ def top_categories(metrics: DataFrame, task_id: int, n: int = TOP_CATEGORIES) ->
 
 
 def session_category_clicks(events: DataFrame) -> DataFrame:
-    return (events.where(F.col("kind") == "click").groupBy("category_id", "session_id")
-            .agg(F.count(F.lit(1)).alias("click_count")))
+    return session_clicks_of(category_session_kinds(events))
 
 
 def top_category_session_clicks(session_clicks: DataFrame, top: DataFrame) -> DataFrame:

@@ -70,9 +70,13 @@ class SessionTask:
     def events(self) -> DataFrame:
         return cat.category_events(self.cohort_actions)
 
+    @cached_property
+    def kinds(self) -> DataFrame:
+        return cat.category_session_kinds(self.events)
+
     @cached_property
     def metrics(self) -> DataFrame:
-        return cat.category_metrics(self.events)
+        return cat.metrics_of(self.kinds)
 
     @cached_property
     def top_categories(self) -> DataFrame:
@@ -80,7 +84,7 @@ class SessionTask:
 
     @cached_property
     def session_clicks(self) -> DataFrame:
-        return cat.session_category_clicks(self.events)
+        return cat.session_clicks_of(self.kinds)
 
     @cached_property
     def top_category_session_clicks(self) -> DataFrame:
