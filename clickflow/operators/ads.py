@@ -125,11 +125,11 @@ def batch_watermarks(clicks: DataFrame, delay_minutes: int = TREND_WATERMARK_MIN
 def on_time_clicks(clicks: DataFrame, marks: DataFrame) -> DataFrame:
     """Clicks whose minute ends after the watermark of their batch.
 
-    ``marks`` has one row per batch of ``clicks``, a table bounded by the span of
-    batches, and is broadcast.
+    ``marks`` has one row per batch; over a long backfill that is millions of
+    rows, so the join strategy is left to AQE.
     """
     minute_end = F.col("minute") + F.expr("INTERVAL 1 MINUTE")
-    return (clicks.join(F.broadcast(marks), "batch_id")
+    return (clicks.join(marks, "batch_id")
             .where(F.col("watermark").isNull() | (minute_end > F.col("watermark")))
             .select(*clicks.columns))
 

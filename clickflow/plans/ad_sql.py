@@ -110,3 +110,6 @@ AD_CLICK_STREAM_SQL = "WITH" + CLICKS_CTE + """
 SELECT CAST(floor(epoch_us(arrival_time) / 5000000) AS BIGINT) AS batch_id, count(*) AS record_count,
        count(*) FILTER (WHERE reason IS NULL) AS valid_count
 FROM record_flags GROUP BY 1"""
+FIXED_BAN_AD_STATS_SQL = _LOOP + """
+SELECT date, province, city, ad_id, count(*) AS click_count FROM clicks
+WHERE user_id NOT IN (SELECT user_id FROM bans) GROUP BY ALL"""

@@ -15,6 +15,7 @@ from clickflow.config import new_run_dir
 from clickflow.operators.ads import BAN_THRESHOLD
 from clickflow.sources.tables import read_table
 from clickflow.streaming.ad_click_job import AdClickJob
+from clickflow.streaming.fixed_bans import run_fixed_ban_totals
 
 LOG_FILE_GLOB = "ad_click_log.parquet"
 
@@ -88,3 +89,11 @@ def replace_groups(spark: SparkSession, base_dir: str, threshold: int = BAN_THRE
 
 def append_blacklist(spark: SparkSession, base_dir: str, threshold: int = BAN_THRESHOLD) -> DataFrame:
     return backfilled_job(spark, base_dir, threshold).ad_blacklist()
+
+
+def fixed_ban_ad_stats(spark: SparkSession, base_dir: str, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """Running totals with the ban list fixed up front: the final list of the ban loop."""
+    bans = backfilled_job(spark, base_dir, threshold, label="ad-click-bans").ad_blacklist()
+    run = new_run_dir(spark, "ad-click-fixed-bans")
+    return run_fixed_ban_totals(spark, base_dir, bans, f"{run}/tables", f"{run}/checkpoint",
+                                glob=LOG_FILE_GLOB)

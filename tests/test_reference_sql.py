@@ -51,6 +51,7 @@ STREAM_CASES = [
     ("ad_click_trend", "AD_CLICK_TREND"), ("ingest_ad_clicks", "PARSE_AD_CLICKS"),
     ("ad_click_stream", "AD_CLICK_STREAM"), ("ad_click_trend_watermarked", "AD_CLICK_TREND_WATERMARKED"), ("upsert_add", "DAILY_USER_AD_CLICKS"),
     ("append_blacklist", "DYNAMIC_BLACKLIST"), ("replace_groups", "PROVINCE_TOP_ADS"),
+    ("fixed_ban_ad_stats", "FIXED_BAN_AD_STATS"),
 ]
 
 
