@@ -19,6 +19,7 @@ from clickflow.operators.categories import TOP_CATEGORIES, TOP_SESSIONS
 from clickflow.operators.details import details_of_sessions
 from clickflow.operators.filters import TaskSpec
 from clickflow.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
+from clickflow.plans.session_queries import DEFAULT_TASK_ID
 from clickflow.plans.session_task import SessionTask
 from clickflow.sinks.task_tables import RESULT_TABLES, read_task_table, write_task_rows
 from clickflow.sources.actions import action_rejects, restrict_log_dates
@@ -77,7 +78,7 @@ def stored_stat(spark: SparkSession, output_root: str, task_ids) -> DataFrame:
     return table.where(F.col("task_id").isin(ids) if ids else F.lit(False)).select(*AGGR_STAT_COLUMNS)
 
 
-def session_analysis(spark: SparkSession, base_dir: str, task_id: int = 4,
+def session_analysis(spark: SparkSession, base_dir: str, task_id: int = DEFAULT_TASK_ID,
                      output_root: str | None = None, budget: int = DEFAULT_BUDGET,
                      seed: str = DEFAULT_SEED) -> DataFrame:
     """Run one task and return its stored statistics row."""

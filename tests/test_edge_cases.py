@@ -1,4 +1,7 @@
-"""Hand-written inputs for bucket bounds, parsing rules, filters, sampling and the ban loop."""
+"""Hand-written inputs for bucket bounds, parsing rules, filters, sampling and the ban loop.
+
+All rows here (users, sessions, click lines, malformed values) are made up for the tests.
+"""
 
 import datetime as dt
 
