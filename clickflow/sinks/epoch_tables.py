@@ -13,6 +13,11 @@ The current contents of a table are a view over the epochs:
 * ``latest``    – the row of the latest epoch per key (insert or overwrite);
 * ``groups``    – all rows of the latest epoch that wrote a group (replace groups);
 * ``first``     – the earliest row per key (append once).
+
+Compaction folds the epochs up to K into a snapshot ``_snapshots/table/upto=K``
+holding the view's rows (tagged epoch K); reads then take that snapshot plus the
+epochs after K, so the state read per batch stops growing with the run.  Old
+epoch folders are left in place and simply no longer read.
 """
 
 from __future__ import annotations
@@ -41,18 +46,36 @@ def write_epoch(df: DataFrame, root: str, table: str, epoch: int, partition_by:
     writer.parquet(epoch_path(root, table, epoch))
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def snapshot_path(root: str, table: str, upto: int) -> str:
+    return f"{root}/{SNAPSHOTS}/{table}/upto={upto}"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_epochs(spark: SparkSession, root: str, table: str, schema: str,
                 before: int | None = None, dates: list | None = None,
-                date_column: str = "date") -> DataFrame:
+                date_column: str = "date", snapshots: list | None = None) -> DataFrame:
     """Rows of all epochs (or of epochs before ``before``), optionally of some dates only.
 
     ``schema`` is the DDL of the stored columns including the partition columns,
-    so an empty or missing table reads as an empty DataFrame.
+    so an empty or missing table reads as an empty DataFrame.  ``snapshots`` lists
+    the compacted epochs of the table; the newest one below ``before`` replaces
+    the epochs it covers.
     """
-    try:
-        df = spark.read.schema(schema).parquet(f"{root}/{table}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    usable = [k for k in (snapshots or []) if before is None or k < before]
+    df = _read(spark, f"{root}/{table}", schema)
+    if usable:
+        upto = max(usable)
+        df = df.where(F.col(EPOCH) > upto).unionByName(
+            _read(spark, snapshot_path(root, table, upto), schema))
     if before is not None:
         df = df.where(F.col(EPOCH) < before)
     if dates is not None:
@@ -60,6 +83,15 @@ def read_epochs(spark: SparkSession, root: str, table: str, schema: str,
     return df
 
 
+def write_snapshot(view: DataFrame, root: str, table: str, upto: int,
+                   partition_by: str | None = None) -> None:
+    """Store a table's view as of epoch ``upto`` in log form (every row tagged epoch ``upto``)."""
+    rows = view.withColumn(EPOCH, F.lit(upto).cast("bigint"))
+    writer = (rows.repartition(partition_by).write.partitionBy(partition_by) if partition_by
+              else rows.coalesce(1).write)
+    writer.mode("overwrite").parquet(snapshot_path(root, table, upto))
+
+
 def summed(log: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Upsert-add view: one row per key with the sum of its deltas."""
     return log.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))

@@ -47,6 +47,9 @@ _TOP3_DDL = "province string, ad_id bigint, click_count bigint, rank int, epoch
 _TREND_DDL = "minute timestamp, ad_id bigint, click_count bigint, epoch bigint, date date"
 _PROGRESS_DDL = "latest_click timestamp, epoch bigint"
 
+# Epochs between compactions of the state tables: one hour of 5-second triggers.
+COMPACT_EVERY = 720
+
 STAT_KEYS = ["date", "province", "city", "ad_id"]
 USER_KEYS = ["date", "user_id", "ad_id"]
 TREND_KEYS = ["date", "minute", "ad_id"]
@@ -55,15 +58,42 @@ TREND_KEYS = ["date", "minute", "ad_id"]
 class AdClickJob:
     """Sink tables under ``root`` and the per-epoch function that maintains them."""
 
-    def __init__(self, spark: SparkSession, root: str, threshold: int = ads.BAN_THRESHOLD):
+    def __init__(self, spark: SparkSession, root: str, threshold: int = ads.BAN_THRESHOLD,
+                 compact_every: int | None = COMPACT_EVERY):
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.threshold = threshold
+        self.compact_every = compact_every
+        marks = et.read_epochs(spark, self.root, f"{et.SNAPSHOTS}/_marks", "table string, epoch bigint")
+        self.snapshots: dict[str, list[int]] = {}
+        for row in marks.orderBy("epoch").collect():
+            self.snapshots.setdefault(row["table"], []).append(int(row["epoch"]))
 
     # ---- stored state -------------------------------------------------------------
     def _log(self, table: str, ddl: str, before=None, dates=None, date_column="date") -> DataFrame:
-        return et.read_epochs(self.spark, self.root, table, ddl, before, dates, date_column)
+        return et.read_epochs(self.spark, self.root, table, ddl, before, dates, date_column,
+                              self.snapshots.get(table))
+
+    def compact(self, upto: int) -> None:
+        """Fold the state tables' epochs up to ``upto`` into snapshots (repeatable)."""
+        state = {
+            "ad_blacklist": (_BLACKLIST_DDL, lambda log: et.first(log, ["user_id"], ["ban_batch"]), None),
+            "ad_user_click_count": (_USER_COUNT_DDL,
+                                    lambda log: et.summed(log, USER_KEYS, "click_count"), "date"),
+            "ad_stat": (_AD_STAT_DDL, lambda log: et.latest(log, STAT_KEYS, ["click_count"]), "date"),
+            "ad_click_trend": (_TREND_DDL, lambda log: et.latest(log, TREND_KEYS, ["click_count"]), "date"),
+            "ad_click_trend_watermarked": (_TREND_DDL,
+                                           lambda log: et.latest(log, TREND_KEYS, ["click_count"]), "date"),
+            "stream_progress": (_PROGRESS_DDL, lambda log: log.agg(F.max("latest_click").alias("latest_click")),
+                                None),
+        }
+        for table, (ddl, view, partition_by) in state.items():
+            et.write_snapshot(view(self._log(table, ddl, upto + 1)), self.root, table, upto, partition_by)
+        marks = self.spark.createDataFrame([(t,) for t in state], "table string")
+        et.write_epoch(marks, self.root, f"{et.SNAPSHOTS}/_marks", upto)
+        for table in state:
+            self.snapshots.setdefault(table, []).append(upto)
 
     def clicks(self) -> DataFrame:
         """The ingested clicks: one row per valid record identity."""
@@ -109,6 +139,8 @@ class AdClickJob:
             self._process(records, epoch)
         finally:
             records.unpersist()
+        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
+            self.compact(epoch)
 
     def _stored_identities(self, table: str, ddl: str, epoch: int, span) -> DataFrame:
         """Identities stored by earlier epochs for the same arrival days and batches.

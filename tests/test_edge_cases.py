@@ -262,3 +262,23 @@ def test_rank_change_replaces_only_touched_group(spark, tmp_path):
     job.process_batch(clicks_at(spark, second), 1)
     rows = {(r.province, r.ad_id): (r.click_count, r.rank) for r in job.ad_province_top3().collect()}
     assert rows == {("P", 4): (6, 1), ("P", 1): (5, 2), ("P", 2): (4, 3), ("Q", 9): (1, 1)}
+
+
+def test_compaction_keeps_every_table(spark, sf0001, tmp_path):
+    from clickflow.sources.tables import read_table
+    records = read_table(spark, sf0001, "ad_click_log")
+    secs = F.unix_seconds("arrival_time")
+    bounds = records.agg(F.min(secs), F.max(secs)).first()
+    step = (bounds[1] - bounds[0]) // 15 * 5 or 5
+    edges = [bounds[0] // 5 * 5 + i * step for i in range(3)] + [bounds[1] + 5]
+    parts = [records.where((secs >= a) & (secs < b)) for a, b in zip(edges, edges[1:])]
+    plain = AdClickJob(spark, str(tmp_path / "plain"), compact_every=None)
+    folded = AdClickJob(spark, str(tmp_path / "folded"), compact_every=1)
+    for epoch, part in enumerate(parts):
+        plain.process_batch(part, epoch)
+        folded.process_batch(part, epoch)
+    reopened = AdClickJob(spark, str(tmp_path / "folded"), compact_every=1)
+    assert reopened.snapshots["ad_stat"] == [1, 2]
+    for table in ["ad_stat", "ad_user_click_count", "ad_blacklist", "ad_province_top3",
+                  "ad_click_trend", "ad_click_trend_watermarked"]:
+        assert sorted(getattr(plain, table)().collect()) == sorted(getattr(reopened, table)().collect()), table
