@@ -55,3 +55,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(total_cores: int, input_gib: float) -> dict:
+    """Starting settings for a cluster run; AQE refines partition counts at runtime.
+
+    Shuffles start with about three partitions per core or one per 256 MiB of
+    input, whichever is more, and AQE coalesces them towards 256 MiB; scans split
+    at 256 MiB; skewed join partitions above 512 MiB are split.
+    """
+    partitions = max(3 * total_cores, int(input_gib * 4))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }

@@ -4,8 +4,9 @@ For a task, the cohort of sessions is selected once and persisted, then feeds
 the statistics row, the hourly sample, the top categories, their top sessions
 and the detail rows of the sampled and top sessions.  Every table is
 partitioned by task_id and written with dynamic partition overwrite, so a rerun
-replaces only that task's rows.  Rows the task could not type go to a
-quarantine, also per task.
+replaces only that task's rows.  Raw rows that cannot be typed go to a
+quarantine table with their reason; it does not depend on the task and is
+written once per run.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from clickflow.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
 from clickflow.plans.session_queries import DEFAULT_TASK_ID
 from clickflow.plans.session_task import SessionTask
 from clickflow.sinks.task_tables import RESULT_TABLES, read_task_table, write_task_rows
-from clickflow.sources.actions import action_rejects, restrict_log_dates
+from clickflow.sources.actions import action_rejects
 from clickflow.sources.tables import read_table
 from clickflow.sources.tasks import SPEC_COLUMNS, task_specs
 
@@ -34,20 +35,23 @@ class TaskFailed(ValueError):
     """The task is unknown or its parameters cannot be read; nothing was written."""
 
 
+def write_quarantine(spark: SparkSession, base_dir: str, output_root: str) -> None:
+    """Store the raw action rows that cannot be typed, with the first failing check."""
+    rejects = action_rejects(read_table(spark, base_dir, "user_visit_action"))
+    rejects.write.mode("overwrite").parquet(f"{output_root}/{QUARANTINE_TABLE}")
+
+
 def run_task(spark: SparkSession, base_dir: str, output_root: str, task_id: int,
              budget: int = DEFAULT_BUDGET, seed: str = DEFAULT_SEED,
-             spec: TaskSpec | None = None) -> None:
-    """Compute and store the five result tables of one task."""
+             spec: TaskSpec | None = None, quarantine: bool = True) -> None:
+    """Compute and store the five result tables of one task (and the quarantine, if asked)."""
     task = SessionTask(spark, base_dir, task_id, budget=budget, seed=seed, spec=spec)
     if task.spec is None:
         raise TaskFailed(f"unknown task {task_id}")
     if not task.spec.valid:
         raise TaskFailed(f"task {task_id} has unreadable parameters")
-
-    quarantine = action_rejects(restrict_log_dates(task.raw_actions, task.spec.start_date,
-                                                   task.spec.end_date))
-    write_task_rows(quarantine.withColumn("task_id", F.lit(task_id).cast("bigint")),
-                    output_root, QUARANTINE_TABLE)
+    if quarantine:
+        write_quarantine(spark, base_dir, output_root)
 
     cohort = task.cohort.persist(StorageLevel.MEMORY_AND_DISK)
     actions = task.cohort_actions.persist(StorageLevel.MEMORY_AND_DISK)
@@ -107,8 +111,9 @@ def run_all_tasks(spark: SparkSession, base_dir: str, output_root: str,
     report = spark.createDataFrame([(s.task_id, "unreadable parameters") for s in invalid],
                                    "task_id bigint, reason string")
     report.write.mode("overwrite").parquet(f"{output_root}/{INVALID_TASKS_TABLE}")
+    write_quarantine(spark, base_dir, output_root)
     for spec in valid:
-        run_task(spark, base_dir, output_root, spec.task_id, budget, seed, spec=spec)
+        run_task(spark, base_dir, output_root, spec.task_id, budget, seed, spec=spec, quarantine=False)
     return [s.task_id for s in valid]
 
 
@@ -138,5 +143,5 @@ def write_task_results(spark: SparkSession, base_dir: str, output_root: str | No
     root = output_root or new_run_dir(spark, "task-results")
     ran = run_all_tasks(spark, base_dir, root, budget, seed)
     if ran:
-        run_task(spark, base_dir, root, min(ran), budget, seed)
+        run_task(spark, base_dir, root, min(ran), budget, seed, quarantine=False)
     return stored_row_counts(spark, root)
