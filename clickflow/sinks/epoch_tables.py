@@ -79,7 +79,11 @@ def read_epochs(spark: SparkSession, root: str, table: str, schema: str,
     if before is not None:
         df = df.where(F.col(EPOCH) < before)
     if dates is not None:
-        df = df.where(F.col(date_column).isin(dates)) if dates else df.where(F.lit(False))
+        known = [d for d in dates if d is not None]
+        cond = F.col(date_column).isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            cond = cond | F.col(date_column).isNull()
+        df = df.where(cond)
     return df
 
 

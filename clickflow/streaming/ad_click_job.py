@@ -200,51 +200,55 @@ class AdClickJob:
             write(new_bans, root, "ad_blacklist", epoch)
             write(ads.daily_user_ad_clicks(kept), root, "ad_user_click_count", epoch, "date")
 
-            stat_log = self._log("ad_stat", _AD_STAT_DDL, epoch, dates)
-            prior_stat = et.latest(stat_log, STAT_KEYS, ["click_count"])
+            prior_stat = et.latest(self._log("ad_stat", _AD_STAT_DDL, epoch, dates), STAT_KEYS,
+                                   ["click_count"]).persist()
             new_stat = self._add_to(ads.running_ad_stats(kept), prior_stat, STAT_KEYS).persist()
-            write(new_stat, root, "ad_stat", epoch, "date")
-
-            current = et.latest(stat_log.unionByName(
-                new_stat.withColumn(et.EPOCH, F.lit(epoch).cast("bigint"))), STAT_KEYS, ["click_count"])
-            touched = kept.select("date", "province").distinct()
-            top = ads.province_top_ads(ads.province_ad_clicks(
-                current.join(touched, ["date", "province"], "left_semi")))
-            write(top, root, "ad_province_top3", epoch, "date")
-            new_stat.unpersist()
+            try:
+                write(new_stat, root, "ad_stat", epoch, "date")
+                current = (prior_stat.join(new_stat.select(*STAT_KEYS), STAT_KEYS, "left_anti")
+                           .unionByName(new_stat))
+                touched = kept.select("date", "province").distinct()
+                top = ads.province_top_ads(ads.province_ad_clicks(
+                    current.join(touched, ["date", "province"], "left_semi")))
+                write(top, root, "ad_province_top3", epoch, "date")
+            finally:
+                new_stat.unpersist()
+                prior_stat.unpersist()
 
             prior_trend = et.latest(self._log("ad_click_trend", _TREND_DDL, epoch, minute_dates),
                                     TREND_KEYS, ["click_count"])
             batch_trend = ads.minute_ad_counts(clicks).withColumn("date", F.to_date("minute"))
             write(self._add_to(batch_trend, prior_trend, TREND_KEYS), root, "ad_click_trend", epoch, "date")
-            self._update_watermarked_trend(clicks, epoch)
+            self._update_watermarked_trend(clicks, epoch, minute_dates)
         finally:
             kept.unpersist()
             new_bans.unpersist()
 
-    def _update_watermarked_trend(self, clicks: DataFrame, epoch: int) -> None:
+    def _update_watermarked_trend(self, clicks: DataFrame, epoch: int, minute_dates: list) -> None:
         """Trend of the clicks not behind the watermark of their 5-second batch.
 
         The watermark of a batch is the latest click time of all earlier batches
         minus the delay: earlier epochs contribute the stored running maximum,
         earlier batches of this epoch an exclusive prefix maximum.  Minutes behind
-        the watermark are final, so only days from the watermark's day on are read
-        back as state; older state is never touched again.
+        the watermark are final, so only days from the lowest watermark's day on
+        are read back as state; older state is never touched again.
         """
         root, write = self.root, et.write_epoch
         prior = self._log("stream_progress", _PROGRESS_DDL, epoch).agg(
             F.max("latest_click").alias("t")).first()["t"]
-        marks = ads.batch_watermarks(clicks, ads.TREND_WATERMARK_MINUTES, prior)
-        on_time = ads.on_time_clicks(clicks, marks)
-        floor = clicks.agg(F.min("batch_id")).first()[0]
-        low = marks.where(F.col("batch_id") == floor).first()["watermark"]
-        days = on_time.agg(F.collect_set(F.to_date("minute")).alias("d")).first()["d"]
-        log = self._log("ad_click_trend_watermarked", _TREND_DDL, epoch, list(days))
-        if low is not None:
-            log = log.where(F.col("date") >= F.lit((low - dt.timedelta(minutes=1)).date()))
-        counts = ads.minute_ad_counts(on_time).withColumn("date", F.to_date("minute"))
-        write(self._add_to(counts, et.latest(log, TREND_KEYS, ["click_count"]), TREND_KEYS),
-              root, "ad_click_trend_watermarked", epoch, "date")
+        marks = ads.batch_watermarks(clicks, ads.TREND_WATERMARK_MINUTES, prior).persist()
+        try:
+            bounds = marks.agg(F.min("watermark").alias("low")).first()
+            low = bounds["low"]
+            days = [d for d in minute_dates
+                    if low is None or d >= (low - dt.timedelta(minutes=1)).date()]
+            log = self._log("ad_click_trend_watermarked", _TREND_DDL, epoch, days)
+            counts = (ads.minute_ad_counts(ads.on_time_clicks(clicks, marks))
+                      .withColumn("date", F.to_date("minute")))
+            write(self._add_to(counts, et.latest(log, TREND_KEYS, ["click_count"]), TREND_KEYS),
+                  root, "ad_click_trend_watermarked", epoch, "date")
+        finally:
+            marks.unpersist()
         latest = clicks.agg(F.max("click_time").alias("t")).first()["t"]
         running = max([t for t in (prior, latest) if t is not None], default=None)
         progress = self.spark.createDataFrame([(running,)], "latest_click timestamp")
