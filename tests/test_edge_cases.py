@@ -5,7 +5,6 @@ All rows here (users, sessions, click lines, malformed values) are made up for t
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from clickflow.operators import ads, categories, sampling, stats

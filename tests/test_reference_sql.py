@@ -59,3 +59,8 @@ STREAM_CASES = [
 def test_stream_and_sink_queries(spark, sf0001, name, sql):
     df = getattr(stream_queries, name)(spark, sf0001)
     assert_same(df, sf0001, getattr(ad_sql, sql + "_SQL"))
+
+
+def test_batch_ingest_equals_stream_ingest(spark, sf0001):
+    batch = stream_queries.backfilled_job(spark, sf0001).clicks()
+    assert_same(batch, sf0001, ad_sql.PARSE_AD_CLICKS_SQL)
