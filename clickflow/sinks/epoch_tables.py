@@ -1,11 +1,11 @@
 """Epoch-logged tables: the merge sinks of the ad-click stream.
 
-Each micro-batch (epoch) writes its rows to its own folder ``table/epoch=E``,
-replacing that folder if the epoch is retried.  A retry therefore never counts
+Each micro-batch (epoch) writes its rows to its own folders (``table/epoch=E``,
+or ``table/date=D/epoch=E`` for tables kept by day), replacing them if the epoch
+is retried.  A retry therefore never counts
 twice, and no write touches a path that the same plan reads: the state a batch
-reads is always that of earlier epochs.  Inside an epoch the rows are
-partitioned by date, so the state of the days a batch touches is read by
-partition pruning.
+reads is always that of earlier epochs, and the state of the days a batch
+touches is found by listing only those days' folders.
 
 The current contents of a table are a view over the epochs:
 
@@ -36,14 +36,18 @@ def epoch_path(root: str, table: str, epoch: int) -> str:
 def write_epoch(df: DataFrame, root: str, table: str, epoch: int, partition_by: str | None = None) -> None:
     """Write (or rewrite, on retry) the rows of one epoch.
 
-    An epoch's rows are few, so they are first gathered by partition value:
-    one file per day instead of one per task and day keeps later listings short.
+    A table with a day column is laid out ``table/<day>=D/epoch=E``: the state of
+    the days a batch touches is then found by listing only those day folders,
+    however many epochs the run has.  Dynamic partition overwrite replaces just
+    the (day, epoch) folders of this epoch.  An epoch's rows are few, so they are
+    gathered by day first: one file per day and epoch.
     """
-    if partition_by is not None:
-        writer = df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by)
-    else:
-        writer = df.coalesce(1).write.mode("overwrite")
-    writer.parquet(epoch_path(root, table, epoch))
+    if partition_by is None:
+        df.coalesce(1).write.mode("overwrite").parquet(epoch_path(root, table, epoch))
+        return
+    (df.withColumn(EPOCH, F.lit(epoch).cast("bigint")).repartition(partition_by).write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by, EPOCH).parquet(f"{root}/{table}"))
 
 
 SNAPSHOTS = "_snapshots"
@@ -53,7 +57,29 @@ def snapshot_path(root: str, table: str, upto: int) -> str:
     return f"{root}/{SNAPSHOTS}/{table}/upto={upto}"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(conf).exists(path):
+            found.append(p)
+    return found
+
+
+def _day_folder(date_column: str, day) -> str:
+    return f"{date_column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}"
+
+
+def _read(spark: SparkSession, path: str, schema: str, dates: list | None = None,
+          date_column: str = "date") -> DataFrame:
+    """The table at ``path``; with ``dates``, only those day folders are listed and read."""
+    if dates is not None:
+        folders = _existing(spark, [f"{path}/{_day_folder(date_column, d)}" for d in dates])
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -63,27 +89,21 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_epochs(spark: SparkSession, root: str, table: str, schema: str,
                 before: int | None = None, dates: list | None = None,
                 date_column: str = "date", snapshots: list | None = None) -> DataFrame:
-    """Rows of all epochs (or of epochs before ``before``), optionally of some dates only.
+    """Rows of all epochs (or of epochs before ``before``), optionally of some days only.
 
     ``schema`` is the DDL of the stored columns including the partition columns,
-    so an empty or missing table reads as an empty DataFrame.  ``snapshots`` lists
-    the compacted epochs of the table; the newest one below ``before`` replaces
-    the epochs it covers.
+    so an empty or missing table reads as an empty DataFrame.  ``dates`` applies
+    to tables laid out by day.  ``snapshots`` lists the compacted epochs of the
+    table; the newest one below ``before`` replaces the epochs it covers.
     """
     usable = [k for k in (snapshots or []) if before is None or k < before]
-    df = _read(spark, f"{root}/{table}", schema)
+    df = _read(spark, f"{root}/{table}", schema, dates, date_column)
     if usable:
         upto = max(usable)
         df = df.where(F.col(EPOCH) > upto).unionByName(
-            _read(spark, snapshot_path(root, table, upto), schema))
+            _read(spark, snapshot_path(root, table, upto), schema, dates, date_column))
     if before is not None:
         df = df.where(F.col(EPOCH) < before)
-    if dates is not None:
-        known = [d for d in dates if d is not None]
-        cond = F.col(date_column).isin(known) if known else F.lit(False)
-        if len(known) < len(dates):
-            cond = cond | F.col(date_column).isNull()
-        df = df.where(cond)
     return df
 
 
