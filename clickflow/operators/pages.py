@@ -17,10 +17,10 @@ def page_transitions(actions: DataFrame) -> DataFrame:
 
 
 def page_flow_conversion(actions: DataFrame, flow: list[int]) -> DataFrame:
-    """One row per adjacent pair of ``flow``: how many visits went straight from one page to the next.
+    """One row per adjacent pair (a, b) of ``flow``: how often a visit of a went straight to b.
 
-    conversion_rate of the first pair is its count over the visits of the first
-    page; of a later pair, its count over the count of the pair before it.
+    pair_count counts the a-then-b transitions within sessions, base_count the
+    visits of page a, and conversion_rate is their ratio (0 when a has no visits).
     """
     schema = ("step int, from_page bigint, to_page bigint, pair_count bigint, "
               "base_count bigint, conversion_rate double")
@@ -33,18 +33,13 @@ def page_flow_conversion(actions: DataFrame, flow: list[int]) -> DataFrame:
     pair_counts = (moves.join(F.broadcast(pairs), (moves.page_id == pairs.from_page)
                               & (moves.next_page == pairs.to_page))
                    .groupBy("step").agg(F.count(F.lit(1)).alias("pair_count")))
-    start_visits = (actions.where(F.col("page_id") == int(flow[0]))
-                    .agg(F.count(F.lit(1)).alias("pair_count"))
-                    .select(F.lit(0).alias("step"), F.lit(None).cast("bigint").alias("from_page"),
-                            F.lit(int(flow[0])).cast("bigint").alias("to_page"), "pair_count"))
-    counted = pairs.join(pair_counts, "step", "left").select(
-        "step", "from_page", "to_page",
-        F.coalesce(F.col("pair_count"), F.lit(0)).cast("bigint").alias("pair_count"))
-    # The first page's visits form step 0, so each step's base is the count one step earlier;
-    # the table holds one row per step of the flow.
-    chain = counted.unionByName(start_visits.withColumn("pair_count", F.col("pair_count").cast("bigint")))
-    with_base = chain.withColumn("base_count", F.lag("pair_count").over(Window.orderBy("step")))
+    visits = (actions.where(F.col("page_id").isin([int(p) for p in flow[:-1]]))
+              .groupBy(F.col("page_id").alias("from_page")).agg(F.count(F.lit(1)).alias("base_count")))
+    counted = (pairs.join(pair_counts, "step", "left").join(visits, "from_page", "left")
+               .select("step", "from_page", "to_page",
+                       F.coalesce(F.col("pair_count"), F.lit(0)).cast("bigint").alias("pair_count"),
+                       F.coalesce(F.col("base_count"), F.lit(0)).cast("bigint").alias("base_count")))
     rate = F.when(F.col("base_count") > 0,
                   F.round(F.col("pair_count") / F.col("base_count"), 4)).otherwise(F.lit(0.0))
-    return with_base.where(F.col("step") >= 1).select(
-        "step", "from_page", "to_page", "pair_count", "base_count", rate.alias("conversion_rate"))
+    return counted.select("step", "from_page", "to_page", "pair_count", "base_count",
+                          rate.alias("conversion_rate"))

@@ -25,13 +25,14 @@ def _first_task_of_type(spark: SparkSession, base_dir: str, task_type: str):
 def page_flow_conversion(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
     """Conversion along the target page flow of a page task (default: the first valid one).
 
-    The visits are the actions of the task's cohort, selected as for session tasks.
+    The visits are all typed actions of the task's date range: page flows are a
+    property of the site, so the user filters of the task do not narrow them.
     """
     if task_id is None:
         task_id = _first_task_of_type(spark, base_dir, PAGE_TASK_TYPE)
     task = SessionTask(spark, base_dir, -1 if task_id is None else task_id)
     flow = list(task.spec.target_page_flow or []) if task.usable else []
-    return pages.page_flow_conversion(task.cohort_actions, flow).select(
+    return pages.page_flow_conversion(task.actions, flow).select(
         F.lit(task_id).cast("bigint").alias("task_id"), "*")
 
 

@@ -281,3 +281,40 @@ def test_compaction_keeps_every_table(spark, sf0001, tmp_path):
     for table in ["ad_stat", "ad_user_click_count", "ad_blacklist", "ad_province_top3",
                   "ad_click_trend", "ad_click_trend_watermarked"]:
         assert sorted(getattr(plain, table)().collect()) == sorted(getattr(reopened, table)().collect()), table
+
+
+def test_page_flow_against_brute_force(spark):
+    from clickflow.operators.pages import page_flow_conversion
+    visits = {"s1": [1, 2, 3, 2, 3], "s2": [2, 3, 1], "s3": [1, 1, 2]}
+    rows = []
+    for sid, pages in visits.items():
+        for i, p in enumerate(pages):
+            rows.append(action(sid, f"2026-03-02 10:00:{i:02d}", page=p))
+    acts = normalize_actions(actions_df(spark, rows))
+    flow = [1, 2, 3]
+    got = {r.step: (r.pair_count, r.base_count) for r in page_flow_conversion(acts, flow).collect()}
+    expected = {}
+    for step, (a, b) in enumerate(zip(flow, flow[1:]), start=1):
+        pairs = sum(1 for ps in visits.values() for x, y in zip(ps, ps[1:]) if (x, y) == (a, b))
+        base = sum(ps.count(a) for ps in visits.values())
+        expected[step] = (pairs, base)
+    assert got == expected
+
+
+def test_area_top_products_against_brute_force(spark):
+    from clickflow.operators.products import area_top_products, product_catalogue
+    from clickflow.schemas import PRODUCT_INFO
+    rows = []
+    clicks = [(7, 11), (7, 11), (7, 12), (7, 13), (7, 14), (8, 11)]
+    for i, (city, product) in enumerate(clicks):
+        r = list(action(f"s{i}", "2026-03-02 10:00:00", click=1))
+        r[7], r[12] = product, city
+        rows.append(tuple(r))
+    acts = normalize_actions(actions_df(spark, rows))
+    catalogue = product_catalogue(spark.createDataFrame(
+        [(11, "a", '{"product_status": 1}'), (12, "b", "{'product_status': 0}"), (13, "c", '{"product_st')],
+        PRODUCT_INFO))
+    got = [(r.area_id, r.product_id, r.click_count, r.rank, r.product_status)
+           for r in area_top_products(acts, catalogue, 1).orderBy("area_id", "rank").collect()]
+    assert got == [(7, 11, 2, 1, "third_party"), (7, 12, 1, 2, "self"), (7, 13, 1, 3, None),
+                   (8, 11, 1, 1, "third_party")]
