@@ -53,7 +53,7 @@ def run_task(spark: SparkSession, base_dir: str, output_root: str, task_id: int,
     if quarantine:
         write_quarantine(spark, base_dir, output_root)
 
-    cohort = task.cohort.persist(StorageLevel.MEMORY_AND_DISK)
+    cohort = task.cohort_with_categories.persist(StorageLevel.MEMORY_AND_DISK)
     actions = task.cohort_actions.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_task_rows(task.aggr_stat, output_root, "session_aggr_stat")

@@ -16,7 +16,8 @@ from clickflow.operators import categories as cat
 from clickflow.operators import sampling, stats
 from clickflow.operators.details import details_of_sessions, session_detail
 from clickflow.operators.filters import TaskSpec, apply_rules, load_task_spec
-from clickflow.operators.sessions import enrich_sessions, session_rollup
+from clickflow.operators.sessions import (CATEGORY_ACTIONS, ENRICHED_COLUMNS, enrich_sessions,
+                                         session_rollup_with_categories)
 from clickflow.sources.actions import scan_actions
 from clickflow.sources.tables import read_table
 from clickflow.sources.tasks import task_specs
@@ -51,16 +52,25 @@ class SessionTask:
             return scan_actions(self.raw_actions).where(F.lit(False))
         return scan_actions(self.raw_actions, self.spec.start_date, self.spec.end_date)
 
+    @cached_property
+    def sessions_with_categories(self) -> DataFrame:
+        return enrich_sessions(session_rollup_with_categories(self.actions), self.users,
+                               keep=(CATEGORY_ACTIONS,))
+
     @cached_property
     def sessions(self) -> DataFrame:
-        return enrich_sessions(session_rollup(self.actions), self.users)
+        return self.sessions_with_categories.select(*ENRICHED_COLUMNS)
 
     def filtered(self, *rules: str) -> DataFrame:
         return apply_rules(self.sessions, self.spec, rules)
 
+    @cached_property
+    def cohort_with_categories(self) -> DataFrame:
+        return apply_rules(self.sessions_with_categories, self.spec)
+
     @cached_property
     def cohort(self) -> DataFrame:
-        return apply_rules(self.sessions, self.spec)
+        return self.cohort_with_categories.select(*ENRICHED_COLUMNS)
 
     @cached_property
     def cohort_actions(self) -> DataFrame:
@@ -68,7 +78,9 @@ class SessionTask:
 
     @cached_property
     def events(self) -> DataFrame:
-        return cat.category_events(self.cohort_actions)
+        """Category events of the cohort, unpacked from its sessions (no second scan)."""
+        touching = self.cohort_with_categories.select("session_id", F.inline(CATEGORY_ACTIONS))
+        return cat.category_events(touching)
 
     @cached_property
     def kinds(self) -> DataFrame:
