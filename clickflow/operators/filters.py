@@ -46,7 +46,7 @@ class TaskSpec:
 
 
 def load_task_spec(specs: DataFrame, task_id: int) -> TaskSpec | None:
-    """Bring one task's parameters to the driver; None for an unknown task_id."""
+    """Bring one task's parameters to the Spark driver; None for an unknown task_id."""
     rows = specs.where(F.col("task_id") == F.lit(task_id)).select(*SPEC_COLUMNS).limit(1).collect()
     return TaskSpec.from_row(rows[0]) if rows else None
 

@@ -2,7 +2,7 @@
 
 Each constant states, independently of the Spark plans, what one query returns
 with its default parameters; the test suite compares the two.  The shared
-common table expressions below type the raw rows exactly as the contracts of
+common table expressions below type the raw rows exactly as the descriptions of
 the queries describe.
 """
 
