@@ -2,8 +2,8 @@
 
 Each constant states, independently of the Spark plans, what one query returns
 with its default parameters; the test suite compares the two.  The shared
-common table expressions below type the raw rows exactly as the descriptions of
-the queries describe.
+common table expressions below type the raw rows by the same rules as the
+Spark sources (shapes, calendar checks, id lists, lenient task JSON).
 """
 
 from __future__ import annotations
