@@ -100,3 +100,11 @@ def test_ingest_rewrite_keeps_other_dates(spark, sf0001, tmp_path):
     assert_same(ingest.read_typed_actions(spark, root), sf0001,
                 "WITH" + __import__("clickflow.plans.session_sql", fromlist=["x"]).TYPED_ACTIONS_CTE
                 + " SELECT * FROM typed_actions")
+
+
+def test_category_drill_down_reuses_its_shared_aggregate(spark, sf001):
+    df = session_queries.top_sessions_per_category(spark, sf001)
+    df.collect()
+    final = _plan(df)
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final
