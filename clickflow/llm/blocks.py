@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 BLOCK = "block__"
 
 
-def in_blocks(docs: DataFrame, id_column: str) -> DataFrame:
-    """The documents with their block; there are four blocks for each shuffle partition."""
-    blocks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def in_blocks(docs: DataFrame, id_column: str, per_partition: int = 4) -> DataFrame:
+    """The documents with their block; there are `per_partition` blocks for each shuffle partition."""
+    blocks = per_partition * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return docs.withColumn(BLOCK, F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int"))
 
 

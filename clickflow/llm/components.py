@@ -30,17 +30,22 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = saved(
         links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where("u > v").distinct()
     )
+    # A few ten thousand links to a task: small graphs would else spend their time on empty files.
+    tasks = 1 + edges.count() // 50_000
     state = None
     while True:
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks).distinct().coalesce(tasks)
         small = large.groupBy("u").agg(F.min("v").alias("m"))
         edges = saved(
             large.join(small, "u")
             .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
             .where("u > v")
+            .coalesce(tasks)
             .distinct()
+            .coalesce(tasks)
         )
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:

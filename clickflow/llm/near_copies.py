@@ -142,6 +142,7 @@ def near_copies(
     shingle_words: int = 5,
     similarity: float = 0.8,
     sketches: int = 24,
+    least_yield: float = 0.001,
 ) -> DataFrame:
     """One row per document: its id, `class_id` (the smallest id of its near-copy group) and `kept` (whether it is that one).
 
@@ -149,8 +150,8 @@ def near_copies(
     words are compared without the case of A-Z. A text below five words is one shingle. Equal texts
     are joined first and count as one from then on. Each of the `sketches` keys of a text joins the two
     occurrence-labelled shingles that one hash function ranks lowest, in text order. Texts with a
-    common key are compared with one text drawn from that key's bucket, in rounds with a new draw
-    each, until a round links nothing new. So a bucket of any size costs a row per text and round.
+    common key are compared with two texts of that key's bucket, at first those with the most and the
+    least common keys, then two drawn anew in each round, until a round links less than `least_yield` of what it compared. So a bucket of any size costs two rows per text and round.
 
     Documents without words are each alone. A null id gets a null class and is kept. Rows that repeat
     an id are one document.
@@ -167,8 +168,10 @@ def near_copies(
     copies = sketched.select("doc", "content").join(first, "content").select("doc", "first")
     originals = sketched.join(first, "content").where("doc = first").dropDuplicates(["doc"])
     buckets = originals.select("doc", F.explode("keys").alias("key"))
-    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = saved(buckets.join(shared, "key"))
+    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = buckets.join(shared, "key")
+    # Texts that share keys with most others stand in the middle of their group.
+    members = saved(crowded.join(crowded.groupBy("doc").agg(F.sum("n").alias("company")), "doc").select("key", "doc", "company"))
     signatures = saved(originals.select("doc", "least").join(members.select("doc").distinct(), "doc", "left_semi"))
     coded = None
     classes = members.select("doc", F.col("doc").alias("class")).distinct()
@@ -176,10 +179,11 @@ def near_copies(
     draw = 0
     while True:
         placed = members.join(classes, "doc")
-        order = F.struct(F.xxhash64("doc", "key", F.lit(draw)), "doc", "class")
-        hubs = placed.groupBy("key").agg(F.min(order).alias("hub"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        drawn = F.xxhash64("doc", "key", F.lit(draw))
+        order = F.struct(F.col("company") if draw == 0 else drawn, drawn, "doc", "class")
+        hubs = placed.groupBy("key").agg(F.array(F.min(order), F.max(order)).alias("hubs"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         pairs = (
-            placed.join(hubs, "key")
+            placed.join(hubs, "key").withColumn("hub", F.explode("hubs"))
             .where("class != hub.class")
             .select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b"))
             .distinct()
@@ -190,7 +194,7 @@ def near_copies(
         pairs = saved(
             pairs.join(signatures.select(F.col("doc").alias("a"), F.col("least").alias("least_a")), "a")
             .join(signatures.select(F.col("doc").alias("b"), F.col("least").alias("least_b")), "b")
-            .where(alike >= int(sketches * (similarity - 0.3)))
+            .where(alike >= int(sketches * (similarity - 0.25)))
             .select("a", "b")
         )
         if coded is None:
@@ -204,14 +208,17 @@ def near_copies(
             .join(coded.select(F.col("doc").alias("b"), F.col("codes").alias("codes_b")), "b")
             .mapInArrow(lambda batches: _verified(batches, similarity), "a long, b long")
         )
-        if linked.isEmpty():
+        found = linked.count()
+        if not found:
             break
         links = linked if links is None else links.union(linked)
-        found = components(links, "a", "b")
+        grouped = components(links, "a", "b")
         classes = saved(
-            members.select("doc").distinct().join(found, F.col("doc") == F.col("node"), "left")
+            members.select("doc").distinct().join(grouped, F.col("doc") == F.col("node"), "left")
             .select("doc", F.coalesce("component", "doc").alias("class"))
         )
+        if draw and found < least_yield * pairs.count():
+            break
         draw += 1
     of_copies = copies.join(classes.withColumnRenamed("doc", "first"), "first", "left").groupBy("doc").agg(
         F.min(F.coalesce("class", "first")).alias("class_id")
