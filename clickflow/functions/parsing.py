@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of valid raw values.  Calendar validity is checked by the parser itself.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def parse_log_date(raw: Column) -> Column:
@@ -21,8 +21,8 @@ def parse_action_time(raw: Column) -> Column:
     return F.when(raw.rlike(ACTION_TIME_SHAPE), F.try_to_timestamp(raw, F.lit("yyyy-MM-dd H:mm:ss")))
 
 
-# A comma list whose parts, trimmed of spaces, are empty or decimal integers.
-ID_LIST_SHAPE = r"^ *([+-]?[0-9]+)? *(, *([+-]?[0-9]+)? *)*$"
+# A comma list whose parts, trimmed of white space, are empty or decimal integers.
+ID_LIST_SHAPE = r"^\s*([+-]?[0-9]+)?\s*(,\s*([+-]?[0-9]+)?\s*)*\z"
 
 
 def parse_id_list(raw: Column) -> Column:
@@ -32,7 +32,7 @@ def parse_id_list(raw: Column) -> Column:
     so the expression stays inside whole-stage code generation.  A part that is
     not a 64-bit integer becomes a null element (see ``id_list_is_valid``).
     """
-    parts = F.array_remove(F.split(F.regexp_replace(raw, " ", ""), ",", -1), "")
+    parts = F.array_remove(F.split(F.regexp_replace(raw, r"\s", ""), ",", -1), "")
     return parts.try_cast("array<bigint>")
 
 

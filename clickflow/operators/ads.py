@@ -106,20 +106,19 @@ def ad_click_trend(clicks: DataFrame) -> DataFrame:
 
 
 def batch_watermarks(clicks: DataFrame, delay_minutes: int = TREND_WATERMARK_MINUTES,
-                     earlier_latest=None) -> DataFrame:
+                     earlier: DataFrame | None = None) -> DataFrame:
     """(batch_id, watermark): latest click time of all earlier batches minus the delay.
 
-    ``earlier_latest`` is the latest click time of batches before these clicks
-    (stored by a stream); the first batch of all has no watermark.
+    ``earlier`` holds (batch_id, latest_us), the latest click in microseconds that a
+    stream stored for each batch before; the first batch of all has no watermark.
     """
-    per_batch = clicks.groupBy("batch_id").agg(F.max("click_time").alias("latest"))
-    scanned = exclusive_prefix(per_batch.withColumn("latest_us", F.unix_micros("latest")),
-                               "batch_id", "latest_us", "max", "earlier_us", BATCHES_PER_BLOCK)
-    earlier = F.timestamp_micros("earlier_us")
-    if earlier_latest is not None:
-        earlier = F.greatest(earlier, F.lit(earlier_latest).cast("timestamp"))
+    per_batch = clicks.groupBy("batch_id").agg(F.max(F.unix_micros("click_time")).alias("latest_us"))
+    if earlier is not None:
+        per_batch = per_batch.unionByName(earlier).groupBy("batch_id").agg(F.max("latest_us").alias("latest_us"))
+    scanned = exclusive_prefix(per_batch, "batch_id", "latest_us", "max", "earlier_us", BATCHES_PER_BLOCK)
+    latest = F.timestamp_micros("earlier_us")
     return scanned.select(
-        "batch_id", (earlier - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
+        "batch_id", (latest - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
 
 
 def on_time_clicks(clicks: DataFrame, marks: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Approximate distinct counts and percentiles with mergeable sketches.
 
-HyperLogLog++ and quantile summaries aggregate partially on every task and
+HyperLogLog and quantile summaries aggregate partially on every task and
 merge after the shuffle, so their memory does not grow with the data.
 """
 
@@ -9,41 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is below this are counted exactly.
-EXACT_BELOW = 1000
+# Base-2 logarithm of the buckets of a distinct-count sketch: a standard error below 1%.
+DISTINCT_BUCKETS = 14
 PERCENTILES = (0.5, 0.9, 0.99)
 PERCENTILE_ACCURACY = 10_000
 
 
-def distinct_estimate(df: DataFrame, keys: list, column: str, out: str, rsd: float = DISTINCT_RSD,
-                      exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``column`` values per group: HyperLogLog++, exact for small groups.
+def distinct_estimate(df: DataFrame, keys: list, column: str, out: str, buckets: int = DISTINCT_BUCKETS) -> DataFrame:
+    """Distinct ``column`` values per group, from one sketch per group in one pass.
 
-    A register collision costs a small group a whole unit (1 in 14 is 7%), so
-    groups whose sketch estimate is below ``exact_below`` are counted exactly in a
-    second pass over just those groups; larger groups keep the sketch, whose
-    relative standard error is ``rsd``.
+    The sketch lists the values of a small group and turns to hashed buckets as it grows.
     """
-    keys = list(keys)
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias("_sketch"))
-    small = sketch.where(F.col("_sketch") < exact_below).select(*keys)
-    exact = (df.join(small, keys, "left_semi").select(*keys, column).distinct()
-             .groupBy(*keys).agg(F.count(column).alias("_exact")))
-    return (sketch.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_sketch")).cast("double").alias(out)))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(column, buckets))
+    return df.groupBy(*keys).agg(F.coalesce(estimate, F.lit(0)).cast("double").alias(out))
 
 
-def approx_daily_ad_reach(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_ad_reach(clicks: DataFrame) -> DataFrame:
     """Estimated distinct users per (date, ad)."""
-    return distinct_estimate(clicks, ["date", "ad_id"], "user_id", "reach_estimate", rsd)
+    return distinct_estimate(clicks, ["date", "ad_id"], "user_id", "reach_estimate")
 
 
-def approx_hourly_active_users(actions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_hourly_active_users(actions: DataFrame) -> DataFrame:
     """Estimated distinct users per (date, hour) of action time."""
     hours = actions.select(F.to_date("action_time").alias("date"), F.hour("action_time").alias("hour"),
                            "user_id")
-    return distinct_estimate(hours, ["date", "hour"], "user_id", "users_estimate", rsd)
+    return distinct_estimate(hours, ["date", "hour"], "user_id", "users_estimate")
 
 
 def approx_visit_length_percentiles(sessions: DataFrame, percentiles=PERCENTILES,

@@ -23,14 +23,9 @@ def session_detail(actions: DataFrame, task_id: int) -> DataFrame:
         *[_joined(c) for c in ID_LIST_COLUMNS])
 
 
-def details_of_sessions(details: DataFrame, sessions: DataFrame, max_sessions: int | None = None) -> DataFrame:
+def details_of_sessions(details: DataFrame, sessions: DataFrame) -> DataFrame:
     """Detail rows of the given sessions, each action row as often as in the input.
 
-    ``sessions`` may repeat a session_id; a semi join never multiplies rows.  When
-    the caller knows the session list is bounded (a sample or a top-k), it is
-    broadcast.
+    ``sessions`` may repeat a session_id; a semi join never multiplies rows.
     """
-    ids = sessions.select("session_id")
-    if max_sessions is not None:
-        ids = F.broadcast(ids)
-    return details.join(ids, "session_id", "left_semi").select(*DETAIL_COLUMNS)
+    return details.join(sessions.select("session_id"), "session_id", "left_semi").select(*DETAIL_COLUMNS)

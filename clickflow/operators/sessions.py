@@ -57,10 +57,11 @@ def session_rollup_with_categories(actions: DataFrame) -> DataFrame:
 def enrich_sessions(sessions: DataFrame, users: DataFrame, keep=()) -> DataFrame:
     """Sessions of known users with age, profession, home city and sex.
 
-    ``users`` must hold one row per user_id.  An inner join drops sessions of
-    users absent from the dimension; AQE broadcasts the users when they are small
-    and splits the partitions of a hot user when they are not.  ``keep`` names
-    extra session columns to carry along.
+    An inner join drops sessions of users absent from the dimension.  Rows that
+    repeat a user_id are identical copies; they are joined as they are and the
+    sessions made unique afterwards.  So both sides of the join come straight from
+    a shuffle, and AQE can split the partition of a user with very many sessions.
+    ``keep`` names extra session columns to carry along.
     """
     profile = users.select("user_id", "age", "professional", "city", "sex")
-    return sessions.join(profile, "user_id", "inner").select(*ENRICHED_COLUMNS, *keep)
+    return sessions.join(profile, "user_id", "inner").dropDuplicates(["session_id"]).select(*ENRICHED_COLUMNS, *keep)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.config import new_run_dir, use_utc
@@ -18,12 +20,14 @@ def ingest_actions(spark: SparkSession, source_path: str, output_root: str) -> N
 
     The typed table is partitioned by date and written with dynamic partition
     overwrite: ingesting the same input again replaces the rows of those dates
-    and keeps all other dates.  Every input row lands in exactly one output.
+    and keeps all other dates.  Every input row lands in exactly one output.  Rejects
+    are kept by source path: ingesting another file leaves those of this one alone.
     """
     raw = spark.read.schema(USER_VISIT_ACTION).parquet(source_path)
-    (normalize_actions(raw).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    source = hashlib.sha256(source_path.encode()).hexdigest()[:16]
+    (normalize_actions(raw).hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(f"{output_root}/{TYPED_TABLE}"))
-    action_rejects(raw).write.mode("overwrite").parquet(f"{output_root}/{QUARANTINE_TABLE}")
+    action_rejects(raw).write.mode("overwrite").parquet(f"{output_root}/{QUARANTINE_TABLE}/source={source}")
 
 
 def read_typed_actions(spark: SparkSession, output_root: str) -> DataFrame:

@@ -3,8 +3,7 @@
 For a task, the cohort of sessions is selected once and persisted, then feeds
 the statistics row, the hourly sample, the top categories, their top sessions
 and the detail rows of the sampled and top sessions.  Every table is
-partitioned by task_id and written with dynamic partition overwrite, so a rerun
-replaces only that task's rows.  Raw rows that cannot be typed go to a
+kept in a folder per task_id, so a rerun replaces only that task's rows.  Raw rows that cannot be typed go to a
 quarantine table with their reason; it does not depend on the task and is
 written once per run.
 """
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.config import new_run_dir, use_utc
-from clickflow.operators.categories import TOP_CATEGORIES, TOP_SESSIONS
 from clickflow.operators.details import details_of_sessions
 from clickflow.operators.filters import TaskSpec
 from clickflow.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
@@ -54,24 +52,21 @@ def run_task(spark: SparkSession, base_dir: str, output_root: str, task_id: int,
         write_quarantine(spark, base_dir, output_root)
 
     cohort = task.cohort_with_categories.persist(StorageLevel.MEMORY_AND_DISK)
-    actions = task.cohort_actions.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_task_rows(task.aggr_stat, output_root, "session_aggr_stat")
+        write_task_rows(task.aggr_stat, output_root, "session_aggr_stat", task_id)
         sample = task.sample.persist(StorageLevel.MEMORY_AND_DISK)
         top_sessions = task.top_sessions.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_task_rows(sample, output_root, "session_random_extract")
-            write_task_rows(task.top_categories, output_root, "top10_category")
-            write_task_rows(top_sessions, output_root, "top10_category_session")
+            write_task_rows(sample, output_root, "session_random_extract", task_id)
+            write_task_rows(task.top_categories, output_root, "top10_category", task_id)
+            write_task_rows(top_sessions, output_root, "top10_category_session", task_id)
             chosen = sample.select("session_id").unionByName(top_sessions.select("session_id")).distinct()
-            details = details_of_sessions(task.details, chosen,
-                                          max_sessions=budget + TOP_CATEGORIES * TOP_SESSIONS)
-            write_task_rows(details, output_root, "session_detail")
+            details = details_of_sessions(task.details, chosen)
+            write_task_rows(details, output_root, "session_detail", task_id)
         finally:
             sample.unpersist()
             top_sessions.unpersist()
     finally:
-        actions.unpersist()
         cohort.unpersist()
 
 

@@ -66,7 +66,7 @@ def session_rollup(spark: SparkSession, base_dir: str, start_date=None, end_date
 
 def enrich_sessions(spark: SparkSession, base_dir: str, start_date=None, end_date=None) -> DataFrame:
     return add_profiles(session_rollup(spark, base_dir, start_date, end_date),
-                           scan_users(spark, base_dir))
+                           read_table(spark, base_dir, "user_info"))
 
 
 def _task(spark, base_dir, task_id, **kw) -> SessionTask:

@@ -21,7 +21,6 @@ from clickflow.operators.sessions import (CATEGORY_ACTIONS, ENRICHED_COLUMNS, en
 from clickflow.sources.actions import scan_actions
 from clickflow.sources.tables import read_table
 from clickflow.sources.tasks import task_specs
-from clickflow.sources.users import scan_users
 
 
 class SessionTask:
@@ -37,7 +36,7 @@ class SessionTask:
         self.budget = budget
         self.seed = seed
         self.raw_actions = read_table(spark, base_dir, "user_visit_action")
-        self.users = scan_users(read_table(spark, base_dir, "user_info"))
+        self.users = read_table(spark, base_dir, "user_info")
         self.specs = task_specs(read_table(spark, base_dir, "analysis_task"))
         self.spec = spec if spec is not None else load_task_spec(self.specs, task_id)
 

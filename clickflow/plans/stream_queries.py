@@ -13,19 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.config import new_run_dir
 from clickflow.operators.ads import BAN_THRESHOLD
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_table, table_path
 from clickflow.streaming.ad_click_job import AdClickJob
 from clickflow.streaming.fixed_bans import run_fixed_ban_totals
 
-LOG_FILE_GLOB = "ad_click_log.parquet"
-
 
 def streamed_job(spark: SparkSession, base_dir: str, threshold: int = BAN_THRESHOLD,
                  label: str = "ad-click-stream") -> AdClickJob:
     """Run the streaming job over the landed click log until it is consumed."""
     run = new_run_dir(spark, label)
     job = AdClickJob(spark, f"{run}/tables", threshold)
-    job.run_files(base_dir, f"{run}/checkpoint", glob=LOG_FILE_GLOB)
+    job.run_files(table_path(base_dir, "ad_click_log"), f"{run}/checkpoint")
     return job
 
 
@@ -84,7 +82,7 @@ def upsert_add(spark: SparkSession, base_dir: str, threshold: int = BAN_THRESHOL
 
 
 def replace_groups(spark: SparkSession, base_dir: str, threshold: int = BAN_THRESHOLD) -> DataFrame:
-    return backfilled_job(spark, base_dir, threshold).ad_province_top3()
+    return backfilled_job(spark, base_dir, threshold).ad_province_top3().drop("rank")
 
 
 def append_blacklist(spark: SparkSession, base_dir: str, threshold: int = BAN_THRESHOLD) -> DataFrame:
@@ -95,5 +93,4 @@ def fixed_ban_ad_stats(spark: SparkSession, base_dir: str, threshold: int = BAN_
     """Running totals with the ban list fixed up front: the final list of the ban loop."""
     bans = backfilled_job(spark, base_dir, threshold, label="ad-click-bans").ad_blacklist()
     run = new_run_dir(spark, "ad-click-fixed-bans")
-    return run_fixed_ban_totals(spark, base_dir, bans, f"{run}/tables", f"{run}/checkpoint",
-                                glob=LOG_FILE_GLOB)
+    return run_fixed_ban_totals(spark, table_path(base_dir, "ad_click_log"), bans, f"{run}/tables", f"{run}/checkpoint")

@@ -39,13 +39,13 @@ def write_epoch(df: DataFrame, root: str, table: str, epoch: int, partition_by:
     A table with a day column is laid out ``table/<day>=D/epoch=E``: the state of
     the days a batch touches is then found by listing only those day folders,
     however many epochs the run has.  Dynamic partition overwrite replaces just
-    the (day, epoch) folders of this epoch.  An epoch's rows are few, so they are
-    gathered by day first: one file per day and epoch.
+    the (day, epoch) folders of this epoch.  Rows are gathered by day first: a file
+    per day and epoch, or several for a day too large for one task.
     """
     if partition_by is None:
-        df.coalesce(1).write.mode("overwrite").parquet(epoch_path(root, table, epoch))
+        df.hint("rebalance").write.mode("overwrite").parquet(epoch_path(root, table, epoch))
         return
-    (df.withColumn(EPOCH, F.lit(epoch).cast("bigint")).repartition(partition_by).write
+    (df.withColumn(EPOCH, F.lit(epoch).cast("bigint")).hint("rebalance", partition_by).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by, EPOCH).parquet(f"{root}/{table}"))
 
@@ -69,12 +69,12 @@ def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
 
 
 def _day_folder(date_column: str, day) -> str:
-    return f"{date_column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}"
+    return f"{date_column}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
 
 
 def _read(spark: SparkSession, path: str, schema: str, dates: list | None = None,
           date_column: str = "date") -> DataFrame:
-    """The table at ``path``; with ``dates``, only those day folders are listed and read."""
+    """The table at ``path``; with ``dates`` (as text), only those day folders are listed and read."""
     if dates is not None:
         folders = _existing(spark, [f"{path}/{_day_folder(date_column, d)}" for d in dates])
         if not folders:
@@ -111,8 +111,8 @@ def write_snapshot(view: DataFrame, root: str, table: str, upto: int,
                    partition_by: str | None = None) -> None:
     """Store a table's view as of epoch ``upto`` in log form (every row tagged epoch ``upto``)."""
     rows = view.withColumn(EPOCH, F.lit(upto).cast("bigint"))
-    writer = (rows.repartition(partition_by).write.partitionBy(partition_by) if partition_by
-              else rows.coalesce(1).write)
+    writer = (rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by
+              else rows.hint("rebalance").write)
     writer.mode("overwrite").parquet(snapshot_path(root, table, upto))
 
 

@@ -36,14 +36,15 @@ def _int_parts(value: Column) -> Column:
 def task_specs(raw: DataFrame) -> DataFrame:
     """One row per task with typed parameters and a ``valid`` flag.
 
-    Lenient JSON (unquoted keys, single quotes) is accepted.  A null or unreadable
+    Lenient JSON (unquoted keys, single quotes) is accepted.  A null, empty or unreadable
     parameter text, or a date or age that does not parse, makes the task invalid,
     and then every parameter column is null.
     """
     parsed = raw.select("task_id", "task_type", "task_status", "task_param",
-                        F.from_json("task_param", _PARAM_SCHEMA, _JSON_OPTIONS).alias("p"))
+                        F.from_json("task_param", _PARAM_SCHEMA, _JSON_OPTIONS).alias("p"),
+                        (F.trim("task_param") != "").alias("has_text"))
     fields = parsed.select(
-        "task_id", "task_type", "task_status", "task_param", "p._unreadable",
+        "task_id", "task_type", "task_status", "task_param", "p._unreadable", "has_text",
         _first("startDate").alias("start_text"), _first("endDate").alias("end_text"),
         _first("startAge").alias("start_age_text"), _first("endAge").alias("end_age_text"),
         parse_log_date(_first("startDate")).alias("start_date"),
@@ -57,7 +58,7 @@ def task_specs(raw: DataFrame) -> DataFrame:
         _int_parts(_first("categoryIds")).alias("category_ids"),
         _int_parts(_first("targetPageFlow")).alias("target_page_flow"),
     )
-    valid = (F.col("task_param").isNotNull()
+    valid = (F.coalesce("has_text", F.lit(False))
              & F.col("_unreadable").isNull()
              & (F.col("start_text").isNull() | F.col("start_date").isNotNull())
              & (F.col("end_text").isNull() | F.col("end_date").isNotNull())

@@ -20,8 +20,6 @@ so retries and restarts from the checkpoint change nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,7 +43,7 @@ _USER_COUNT_DDL = "user_id bigint, ad_id bigint, click_count bigint, epoch bigin
 _AD_STAT_DDL = "province string, city string, ad_id bigint, click_count bigint, epoch bigint, date date"
 _TOP3_DDL = "province string, ad_id bigint, click_count bigint, rank int, epoch bigint, date date"
 _TREND_DDL = "minute timestamp, ad_id bigint, click_count bigint, epoch bigint, date date"
-_PROGRESS_DDL = "latest_click timestamp, epoch bigint"
+_PROGRESS_DDL = "batch_id bigint, latest_us bigint, epoch bigint"
 
 # Epochs between compactions of the state tables: one hour of 5-second triggers.
 COMPACT_EVERY = 720
@@ -85,7 +83,7 @@ class AdClickJob:
             "ad_click_trend": (_TREND_DDL, lambda log: et.latest(log, TREND_KEYS, ["click_count"]), "date"),
             "ad_click_trend_watermarked": (_TREND_DDL,
                                            lambda log: et.latest(log, TREND_KEYS, ["click_count"]), "date"),
-            "stream_progress": (_PROGRESS_DDL, lambda log: log.agg(F.max("latest_click").alias("latest_click")),
+            "stream_progress": (_PROGRESS_DDL, lambda log: log.groupBy("batch_id").agg(F.max("latest_us").alias("latest_us")),
                                 None),
         }
         for table, (ddl, view, partition_by) in state.items():
@@ -158,7 +156,7 @@ class AdClickJob:
                    .withColumns({"arrival_date": F.to_date("arrival_time"),
                                  "batch_id": batch_of(F.col("arrival_time"))})
                    .dropDuplicates(CLICK_IDENTITY))
-        span = flagged.agg(F.collect_set("arrival_date").alias("arrival_dates"),
+        span = flagged.agg(F.collect_set(F.col("arrival_date").cast("string")).alias("arrival_dates"),
                            F.min("batch_id").alias("first_batch"),
                            F.max("batch_id").alias("last_batch")).first().asDict()
         if span["first_batch"] is None:
@@ -186,9 +184,12 @@ class AdClickJob:
 
     def _update_tables(self, clicks: DataFrame, epoch: int) -> None:
         root, write = self.root, et.write_epoch
-        days = clicks.agg(F.collect_set("date").alias("dates"),
-                          F.collect_set(F.to_date("minute")).alias("minute_dates")).first()
-        dates, minute_dates = list(days["dates"]), list(days["minute_dates"])
+        # Days stay text and numbers here: click times may lie beyond the years that Python knows.
+        minute_date = F.to_date("minute")
+        days = clicks.agg(F.collect_set(F.col("date").cast("string")).alias("dates"),
+                          F.collect_set(F.struct(minute_date.cast("string"), F.unix_date(minute_date))).alias("minute_days"),
+                          F.min("batch_id").alias("first_batch")).first()
+        dates, minute_days = list(days["dates"]), {day: number for day, number in days["minute_days"]}
         prior_bans = et.first(self._log("ad_blacklist", _BLACKLIST_DDL, epoch), ["user_id"], ["ban_batch"])
         candidates = ads.kept_clicks(clicks, prior_bans)
         prior_counts = et.summed(self._log("ad_user_click_count", _USER_COUNT_DDL, epoch, dates),
@@ -215,33 +216,38 @@ class AdClickJob:
                 new_stat.unpersist()
                 prior_stat.unpersist()
 
-            prior_trend = et.latest(self._log("ad_click_trend", _TREND_DDL, epoch, minute_dates),
+            prior_trend = et.latest(self._log("ad_click_trend", _TREND_DDL, epoch, list(minute_days)),
                                     TREND_KEYS, ["click_count"])
             batch_trend = ads.minute_ad_counts(clicks).withColumn("date", F.to_date("minute"))
             write(self._add_to(batch_trend, prior_trend, TREND_KEYS), root, "ad_click_trend", epoch, "date")
-            self._update_watermarked_trend(clicks, epoch, minute_dates)
+            self._update_watermarked_trend(clicks, epoch, minute_days, days["first_batch"])
         finally:
             kept.unpersist()
             new_bans.unpersist()
 
-    def _update_watermarked_trend(self, clicks: DataFrame, epoch: int, minute_dates: list) -> None:
+    def _update_watermarked_trend(self, clicks: DataFrame, epoch: int, minute_days: dict, first_batch: int | None) -> None:
         """Trend of the clicks not behind the watermark of their 5-second batch.
 
         The watermark of a batch is the latest click time of all earlier batches
-        minus the delay: earlier epochs contribute the stored running maximum,
-        earlier batches of this epoch an exclusive prefix maximum.  Minutes behind
+        minus the delay: earlier epochs contribute the latest click stored for each
+        batch, so a batch that is spread over epochs has one watermark.  Minutes behind
         the watermark are final, so only days from the lowest watermark's day on
         are read back as state; older state is never touched again.
         """
         root, write = self.root, et.write_epoch
-        prior = self._log("stream_progress", _PROGRESS_DDL, epoch).agg(
-            F.max("latest_click").alias("t")).first()["t"]
-        marks = ads.batch_watermarks(clicks, ads.TREND_WATERMARK_MINUTES, prior).persist()
+        if first_batch is None:
+            return
+        # One row stands for all batches before this epoch's first.
+        earlier = (self._log("stream_progress", _PROGRESS_DDL, epoch)
+                   .groupBy(F.greatest("batch_id", F.lit(first_batch - 1)).alias("batch_id"))
+                   .agg(F.max("latest_us").alias("latest_us")))
+        marks = (ads.batch_watermarks(clicks, ads.TREND_WATERMARK_MINUTES, earlier)
+                 .where(F.col("batch_id") >= first_batch).persist())
         try:
-            bounds = marks.agg(F.min("watermark").alias("low")).first()
-            low = bounds["low"]
-            days = [d for d in minute_dates
-                    if low is None or d >= (low - dt.timedelta(minutes=1)).date()]
+            low = marks.agg(F.min(F.unix_date(F.to_date(F.col("watermark") - F.expr("INTERVAL 1 MINUTE"))))
+                            .alias("low"), F.count_if(F.col("watermark").isNull()).alias("unmarked")).first()
+            days = [day for day, number in minute_days.items()
+                    if low["low"] is None or low["unmarked"] or number is None or number >= low["low"]]
             log = self._log("ad_click_trend_watermarked", _TREND_DDL, epoch, days)
             counts = (ads.minute_ad_counts(ads.on_time_clicks(clicks, marks))
                       .withColumn("date", F.to_date("minute")))
@@ -249,9 +255,7 @@ class AdClickJob:
                   root, "ad_click_trend_watermarked", epoch, "date")
         finally:
             marks.unpersist()
-        latest = clicks.agg(F.max("click_time").alias("t")).first()["t"]
-        running = max([t for t in (prior, latest) if t is not None], default=None)
-        progress = self.spark.createDataFrame([(running,)], "latest_click timestamp")
+        progress = clicks.groupBy("batch_id").agg(F.max(F.unix_micros("click_time")).alias("latest_us"))
         write(progress, root, "stream_progress", epoch)
 
     @staticmethod

@@ -25,11 +25,11 @@ _STAT_DDL = "province string, city string, ad_id bigint, click_count bigint, epo
 def running_totals(records: DataFrame, ban_list: DataFrame) -> DataFrame:
     """Streaming totals per (date, province, city, ad) of clicks of users not on ``ban_list``.
 
-    Repeated deliveries share their arrival time, so a watermark on arrival time
-    bounds the de-duplication state.
+    Repeated deliveries are dropped by record identity.  A lagging partition or a
+    late file may bring records of any age, so identities are kept for good; the
+    state store holds one small row per record.
     """
-    clicks = (parse_ad_click_records(records).withWatermark("arrival_time", "10 minutes")
-              .dropDuplicates(CLICK_IDENTITY + ["arrival_time"]))
+    clicks = (parse_ad_click_records(records).dropDuplicates(CLICK_IDENTITY))
     allowed = clicks.join(ban_list.select("user_id"), "user_id", "left_anti")
     return allowed.groupBy(*STAT_KEYS).agg(F.count(F.lit(1)).alias("click_count"))
 

@@ -14,11 +14,16 @@ from clickflow.schemas import AD_CLICK_LOG
 
 def read_click_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Click records landed as Parquet files in ``folder``, with the declared schema."""
+    """Click records landed as Parquet files in ``folder`` (or as one file), with the declared schema.
+
+    A stream takes a single file only if a pattern names it, so the path's last letter
+    is written as a pattern that fits just itself.
+    """
+    folder = folder.rstrip("/")
     reader = spark.readStream.schema(AD_CLICK_LOG).option("pathGlobFilter", glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")
 
 
 def read_click_topics(spark: SparkSession, servers: str, topics: list[str]) -> DataFrame:

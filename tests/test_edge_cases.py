@@ -154,7 +154,7 @@ def test_pay_only_category_and_shared_top_session(spark):
     ranked = categories.top_sessions_per_category(
         categories.top_category_session_clicks(categories.session_category_clicks(events), top), 1)
     assert sorted((r.category_id, r.session_id) for r in ranked.collect()) == [(1, "s1"), (2, "s1")]
-    details = details_of_sessions(session_detail(acts, 1), ranked, max_sessions=100)
+    details = details_of_sessions(session_detail(acts, 1), ranked)
     assert details.count() == 3
     assert {r.order_category_ids for r in details.collect()} == {None, "1,1"}
 
