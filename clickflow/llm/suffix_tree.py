@@ -218,7 +218,7 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(F.expr(training), F.lit(False)).alias("trained"))
     learnt = learn(rows.where("trained"))
     model = docs.sparkSession.sparkContext.broadcast(learnt)
-    blocks = in_blocks(rows, "id")
+    blocks = in_blocks(rows, "id", per_partition=1)
 
     def words_of(table: pa.Table):
         for batch in table.combine_chunks().to_batches():
