@@ -150,8 +150,9 @@ def near_copies(
     words are compared without the case of A-Z. A text below five words is one shingle. Equal texts
     are joined first and count as one from then on. Each of the `sketches` keys of a text joins the two
     occurrence-labelled shingles that one hash function ranks lowest, in text order. Texts with a
-    common key are compared with two texts of that key's bucket, at first those with the most and the
-    least common keys, then two drawn anew in each round, until a round links less than `least_yield` of what it compared. So a bucket of any size costs two rows per text and round.
+    common key are compared with one text of that key's bucket: at first the one with the most common
+    keys, then one drawn anew in each round, until a round links less than `least_yield` of what it
+    compared. So a bucket of any size costs one row per text and round.
 
     Documents without words are each alone. A null id gets a null class and is kept. Rows that repeat
     an id are one document.
@@ -181,9 +182,9 @@ def near_copies(
         placed = members.join(classes, "doc")
         drawn = F.xxhash64("doc", "key", F.lit(draw))
         order = F.struct(F.col("company") if draw == 0 else drawn, drawn, "doc", "class")
-        hubs = placed.groupBy("key").agg(F.array(F.min(order), F.max(order)).alias("hubs"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        hubs = placed.groupBy("key").agg(F.max(order).alias("hub"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         pairs = (
-            placed.join(hubs, "key").withColumn("hub", F.explode("hubs"))
+            placed.join(hubs, "key")
             .where("class != hub.class")
             .select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b"))
             .distinct()
