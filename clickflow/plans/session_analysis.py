@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.config import new_run_dir, use_utc
-from clickflow.operators.details import details_of_sessions
 from clickflow.operators.filters import TaskSpec
 from clickflow.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
 from clickflow.plans.session_queries import DEFAULT_TASK_ID
@@ -61,7 +60,7 @@ def run_task(spark: SparkSession, base_dir: str, output_root: str, task_id: int,
             write_task_rows(task.top_categories, output_root, "top10_category", task_id)
             write_task_rows(top_sessions, output_root, "top10_category_session", task_id)
             chosen = sample.select("session_id").unionByName(top_sessions.select("session_id")).distinct()
-            details = details_of_sessions(task.details, chosen)
+            details = task.details_of(chosen)
             write_task_rows(details, output_root, "session_detail", task_id)
         finally:
             sample.unpersist()

@@ -109,10 +109,13 @@ class SessionTask:
     def details(self) -> DataFrame:
         return session_detail(self.cohort_actions, self.task_id)
 
+    def details_of(self, chosen: DataFrame) -> DataFrame:
+        """Detail rows of sessions chosen from the cohort, joined straight to the actions in range."""
+        return details_of_sessions(session_detail(self.actions, self.task_id), chosen)
+
     @cached_property
     def top_session_details(self) -> DataFrame:
-        return details_of_sessions(self.details, self.top_sessions,
-                                   max_sessions=cat.TOP_CATEGORIES * cat.TOP_SESSIONS)
+        return self.details_of(self.top_sessions)
 
     @cached_property
     def per_hour(self) -> DataFrame:
@@ -129,7 +132,7 @@ class SessionTask:
 
     @cached_property
     def sampled_details(self) -> DataFrame:
-        return details_of_sessions(self.details, self.sample, max_sessions=self.budget)
+        return self.details_of(self.sample)
 
     @cached_property
     def aggr_stat(self) -> DataFrame:
