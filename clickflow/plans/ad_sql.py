@@ -113,3 +113,6 @@ FROM record_flags GROUP BY 1"""
 FIXED_BAN_AD_STATS_SQL = _LOOP + """
 SELECT date, province, city, ad_id, count(*) AS click_count FROM clicks
 WHERE user_id NOT IN (SELECT user_id FROM bans) GROUP BY ALL"""
+
+# The ads that a province's group holds after it was last replaced.
+REPLACE_GROUPS_SQL = f"SELECT date, province, ad_id, click_count FROM ({PROVINCE_TOP_ADS_SQL.strip().rstrip(';')}) AS top"

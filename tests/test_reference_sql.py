@@ -50,7 +50,7 @@ STREAM_CASES = [
     ("ad_click_analysis", "RUNNING_AD_STATS"), ("running_province_top_ads", "PROVINCE_TOP_ADS"),
     ("ad_click_trend", "AD_CLICK_TREND"), ("ingest_ad_clicks", "PARSE_AD_CLICKS"),
     ("ad_click_stream", "AD_CLICK_STREAM"), ("ad_click_trend_watermarked", "AD_CLICK_TREND_WATERMARKED"), ("upsert_add", "DAILY_USER_AD_CLICKS"),
-    ("append_blacklist", "DYNAMIC_BLACKLIST"), ("replace_groups", "PROVINCE_TOP_ADS"),
+    ("append_blacklist", "DYNAMIC_BLACKLIST"), ("replace_groups", "REPLACE_GROUPS"),
     ("fixed_ban_ad_stats", "FIXED_BAN_AD_STATS"),
 ]
 
