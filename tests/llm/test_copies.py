@@ -105,3 +105,11 @@ def test_vectors_match_brute_force(spark):
         assert [found[i].n_links for i in ids] == close.sum(1).tolist()
         assert [found[i].component_id for i in ids] == component.tolist()
         assert all(found[i].n_links == 0 and found[i].kept for i in odd)
+
+
+def test_vectors_next_to_the_limit_are_measured_exactly(spark):
+    angle = np.arccos(0.9)
+    turned = {1: 0.0, 2: angle - 1e-7, 3: -angle - 1e-7}
+    frame = spark.createDataFrame([(i, [np.cos(a).item(), np.sin(a).item()]) for i, a in turned.items()], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(frame).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
