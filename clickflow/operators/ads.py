@@ -143,13 +143,12 @@ def ad_click_trend_watermarked(clicks: DataFrame,
     return ad_click_trend(watermarked_clicks(clicks, delay_minutes))
 
 
-def last_hour_trend(clicks: DataFrame, as_of, window_minutes: int = 60) -> DataFrame:
-    """Per-minute counts of the ``window_minutes`` before ``as_of``, of clicks arrived by then."""
+def last_hour_clicks(clicks: DataFrame, as_of, window_minutes: int = 60) -> DataFrame:
+    """Clicks whose minute lies in the ``window_minutes`` before ``as_of`` and that arrived by then."""
     as_of_col = F.lit(as_of).cast("timestamp")
     start = as_of_col - F.expr(f"INTERVAL {window_minutes} MINUTES")
-    known = clicks.where((F.col("arrival_time") < as_of_col) & (F.col("minute") >= start)
-                         & (F.col("minute") < as_of_col))
-    return ad_click_trend(known)
+    return clicks.where((F.col("arrival_time") < as_of_col) & (F.col("minute") >= start)
+                        & (F.col("minute") < as_of_col))
 
 
 def banned_before_batch(batches: DataFrame, bans: DataFrame) -> DataFrame:

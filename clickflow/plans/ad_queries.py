@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from clickflow.config import use_utc
 from clickflow.operators import ads
 from clickflow.operators import approx
+from clickflow.schemas import CLICK_IDENTITY
 from clickflow.sources import ad_clicks as source
 from clickflow.sources.tables import read_table
 
 BAN_THRESHOLD = ads.BAN_THRESHOLD
-# Refresh period of the last-hour trend, in seconds.
-TREND_REFRESH_SECONDS = 10
+# The moment, in UTC, that the last-hour trend looks back from unless told otherwise.
+TREND_MOMENT = "2026-03-16 20:00:00"
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,23 +78,14 @@ def ad_click_trend_watermarked(spark: SparkSession, base_dir: str,
     return ads.ad_click_trend_watermarked(parse_ad_clicks(spark, base_dir), delay_minutes)
 
 
-def default_trend_moment(records: DataFrame):
-    """The first refresh tick after the last arrival: a multiple of the refresh period."""
-    latest = records.agg(F.max(F.unix_seconds("arrival_time")).alias("s")).first()["s"]
-    if latest is None:
-        return None
-    tick = (latest // TREND_REFRESH_SECONDS + 1) * TREND_REFRESH_SECONDS
-    return F.timestamp_seconds(F.lit(tick))
+def last_hour_trend(spark: SparkSession, base_dir: str, as_of=TREND_MOMENT) -> DataFrame:
+    """The trend of the hour before ``as_of`` (UTC), from the clicks that had arrived by then.
 
-
-def last_hour_trend(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    records = _records(spark, base_dir)
-    if as_of is None:
-        as_of = default_trend_moment(records)
-    clicks = source.parse_ad_clicks(records)
-    if as_of is None:
-        return ads.ad_click_trend(clicks.where(F.lit(False)))
-    return ads.last_hour_trend(clicks, as_of)
+    Only records of that hour are compared for repeated deliveries.
+    """
+    arrived = _records(spark, base_dir).where(F.col("arrival_time") < F.lit(as_of).cast("timestamp"))
+    recent = ads.last_hour_clicks(source.parse_ad_click_records(arrived), as_of)
+    return ads.ad_click_trend(recent.dropDuplicates(CLICK_IDENTITY))
 
 
 def blacklist_snapshot(spark: SparkSession, base_dir: str, threshold: int = BAN_THRESHOLD) -> DataFrame:

@@ -61,7 +61,8 @@ SELECT CAST(minute AS DATE) AS date, strftime(minute, '%H') AS hour, strftime(mi
 FROM {source} GROUP BY ALL"""
 
 
-_LOOP = "WITH" + _ban_loop(q.BAN_THRESHOLD)
+KEPT_CLICKS_CTE = _ban_loop(q.BAN_THRESHOLD)
+_LOOP = "WITH" + KEPT_CLICKS_CTE
 _CLICK_COLUMNS = ("topic, kafka_partition, kafka_offset, arrival_time, batch_id, click_time, date, minute, "
                   "province, city, user_id, ad_id")
 
@@ -95,9 +96,7 @@ on_time AS (
 )""" + _trend_select("on_time")
 LAST_HOUR_TREND_SQL = "WITH" + CLICKS_CTE + f""",
 moment AS (
-  SELECT make_timestamp(CAST((floor(epoch(max(arrival_time))) // {q.TREND_REFRESH_SECONDS} + 1)
-                             * {q.TREND_REFRESH_SECONDS} AS BIGINT) * 1000000) AS as_of
-  FROM ad_click_log
+  SELECT TIMESTAMP '{q.TREND_MOMENT}' AS as_of
 ),
 known AS (
   SELECT c.* FROM clicks c, moment m

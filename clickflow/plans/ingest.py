@@ -31,8 +31,9 @@ def ingest_actions(spark: SparkSession, source_path: str, output_root: str) -> N
 
 
 def read_typed_actions(spark: SparkSession, output_root: str) -> DataFrame:
-    from clickflow.sources.actions import TYPED_ACTION_COLUMNS
-    return spark.read.parquet(f"{output_root}/{TYPED_TABLE}").select(*TYPED_ACTION_COLUMNS)
+    """The typed table; its schema is declared, so a table without rows reads as empty."""
+    typed = normalize_actions(spark.createDataFrame([], USER_VISIT_ACTION))
+    return spark.read.schema(typed.schema).parquet(f"{output_root}/{TYPED_TABLE}").select(*typed.columns)
 
 
 def ingest_visit_actions(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
