@@ -52,7 +52,13 @@ def _found(words: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def fit_severity(x: np.ndarray, grade: np.ndarray, words: np.ndarray, steps: int = 500, penalty: float = 1e-5) -> SeverityModel:
-    """Fits P(grade > k) = sigmoid(x @ weights - threshold k) by gradient ascent; thresholds rise by positive steps."""
+    """Fits P(grade > k) = sigmoid(x @ weights - threshold k) by gradient ascent; thresholds rise by positive steps.
+
+    Equal rows of one grade are merged and weighed by their number; most harmless texts hold no telling word.
+    """
+    total = max(1, len(grade))
+    merged, weight = np.unique(np.column_stack([x, grade]), axis=0, return_counts=True)
+    x, grade = merged[:, :-1].astype(np.float64), merged[:, -1].astype(np.int64)
     grades = int(grade.max(initial=0)) + 1
     weights, gaps = np.zeros(x.shape[1]), np.zeros(max(1, grades - 1))
     moment, spread = np.zeros(len(weights) + len(gaps)), np.zeros(len(weights) + len(gaps))
@@ -64,13 +70,13 @@ def fit_severity(x: np.ndarray, grade: np.ndarray, words: np.ndarray, steps: int
         above[:, -1] = 0
         chance = np.maximum(above[rows, grade] - above[rows, grade + 1], 1e-12)
         slope = above * (1 - above)
-        by_score = (slope[rows, grade] - slope[rows, grade + 1]) / chance
+        by_score = weight * (slope[rows, grade] - slope[rows, grade + 1]) / chance
         by_threshold = np.zeros((len(grade), len(thresholds) + 2))
-        by_threshold[rows, grade] = -slope[rows, grade] / chance
-        by_threshold[rows, grade + 1] += slope[rows, grade + 1] / chance
+        by_threshold[rows, grade] = -weight * slope[rows, grade] / chance
+        by_threshold[rows, grade + 1] += weight * slope[rows, grade + 1] / chance
         ahead = by_threshold[:, 1:-1].sum(0)[::-1].cumsum()[::-1]
         ahead[1:] *= np.exp(gaps[1:])
-        ascent = np.concatenate([x.T @ by_score, ahead]) / max(1, len(grade))
+        ascent = np.concatenate([x.T @ by_score, ahead]) / total
         ascent[: len(weights)] -= penalty * weights
         moment = 0.9 * moment + 0.1 * ascent
         spread = 0.99 * spread + 0.01 * ascent**2
