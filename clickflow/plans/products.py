@@ -22,17 +22,18 @@ def _first_task_of_type(spark: SparkSession, base_dir: str, task_type: str):
     return rows[0]["t"] if rows else None
 
 
-def page_flow_conversion(spark: SparkSession, base_dir: str, task_id: int | None = None) -> DataFrame:
+def page_flow_conversion(spark: SparkSession, base_dir: str, task_id: int | None = None,
+                         whole_site: bool = False) -> DataFrame:
     """Conversion along the target page flow of a page task (default: the first valid one).
 
-    The visits are all typed actions of the task's date range: page flows are a
-    property of the site, so the user filters of the task do not narrow them.
+    The visits are those of the task's cohort; with ``whole_site``, all visits of its date range.
     """
     if task_id is None:
         task_id = _first_task_of_type(spark, base_dir, PAGE_TASK_TYPE)
     task = SessionTask(spark, base_dir, -1 if task_id is None else task_id)
     flow = list(task.spec.target_page_flow or []) if task.usable else []
-    return pages.page_flow_conversion(task.actions, flow).select(
+    actions = task.actions if whole_site else task.cohort_actions
+    return pages.page_flow_conversion(actions, flow).select(
         F.lit(task_id).cast("bigint").alias("task_id"), "*")
 
 
