@@ -15,6 +15,7 @@ from clickflow.llm.words import lower_ascii, mix, run_hashes, text_blocks, word_
 _SEEDS = mix(np.arange(1001, 1129, dtype=np.uint64)) | np.uint64(1)
 _TOP = np.uint64(np.iinfo(np.uint64).max)
 _CELLS = 1 << 16
+_COLUMNS = 2048
 
 
 def _shingles(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,10 +87,13 @@ def _codes(batches: Iterator[pa.RecordBatch], id_column: str, text_column: str,
         for rows, data, offsets in text_blocks(batch, text_column):
             shingles, bounds = _shingles(rows, data, offsets, size)
             codes = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(2)
+            row = np.repeat(np.arange(len(rows)), np.diff(bounds))
+            labels = (_labelled(codes.astype(np.uint64), row) >> np.uint64(32)).astype(np.uint32) if len(codes) else codes
             yield pa.record_batch(
                 {
                     "doc": rows.column(id_column).cast(pa.int64()),
                     "codes": pa.array([codes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
+                    "labels": pa.array([labels[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
                 }
             )
 
@@ -135,6 +139,42 @@ def _verified(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[
         yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
+def _in_common(lefts: list[np.ndarray], rights: list[np.ndarray]) -> np.ndarray:
+    """How many labels each left and each right sequence have in common."""
+    sizes = np.array([len(x) for x in (*lefts, *rights)])
+    _, column, times = np.unique(np.concatenate([*lefts, *rights]), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)[times[column] > 1]
+    column = (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(lefts), len(rights)), np.float32)
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        some = slice(*np.searchsorted(column, (begin, begin + _COLUMNS)))
+        holds = np.zeros((len(sizes), min(_COLUMNS, int(column[-1]) + 1 - begin)), np.float32)
+        holds[row[some], column[some] - begin] = 1
+        common += holds[: len(lefts)] @ holds[len(lefts) :].T
+    return common
+
+
+def _apart(table: pa.Table, similarity: float) -> pa.Table:
+    """Pairs of texts with a common key, but of different classes, that share enough shingles in any order to be near copies."""
+    doc, own_class, key, part = (table.column(c).to_numpy() for c in ("doc", "class", "key", "part"))
+    one, two = (table.column(c)[0].as_py() for c in ("one", "two"))
+    labels = [np.frombuffer(x, np.uint32) for x in table.column("labels").to_pylist()]
+    sizes = np.array([len(x) for x in labels])
+    order = np.argsort(key, kind="stable")
+    found = [np.empty((0, 2), np.int64)]
+    for own in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+        lefts, rights = own[part[own] == one], own[part[own] == two]
+        apart = own_class[lefts][:, None] != own_class[rights][None, :]
+        if apart.any():
+            common = _in_common([labels[k] for k in lefts], [labels[k] for k in rights])
+            a, b = np.nonzero(apart & (common >= similarity * (sizes[lefts][:, None] + sizes[rights][None, :] - common)))
+            found.append(np.stack([doc[lefts[a]], doc[rights[b]]], 1))
+    pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def near_copies(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -143,6 +183,7 @@ def near_copies(
     similarity: float = 0.8,
     sketches: int = 24,
     least_yield: float = 0.001,
+    slice_rows: int = 1000,
 ) -> DataFrame:
     """One row per document: its id, `class_id` (the smallest id of its near-copy group) and `kept` (whether it is that one).
 
@@ -152,7 +193,9 @@ def near_copies(
     occurrence-labelled shingles that one hash function ranks lowest, in text order. Texts with a
     common key are compared with one text of that key's bucket: at first the one with the most common
     keys, then one drawn anew in each round, until a round links less than `least_yield` of what it
-    compared. So a bucket of any size costs one row per text and round.
+    compared. These rounds join most copies at one row per text. Then all texts of a bucket that are
+    still in different classes are compared with each other, so that no copy is left out; buckets of
+    more than `slice_rows` texts are compared by pairs of slices, in groups of their own.
 
     Documents without words are each alone. A null id gets a null class and is kept. Rows that repeat
     an id are one document.
@@ -174,7 +217,25 @@ def near_copies(
     # Texts that share keys with most others stand in the middle of their group.
     members = saved(crowded.join(crowded.groupBy("doc").agg(F.sum("n").alias("company")), "doc").select("key", "doc", "company"))
     signatures = saved(originals.select("doc", "least").join(members.select("doc").distinct(), "doc", "left_semi"))
-    coded = None
+    coded = saved(
+        texts.withColumnRenamed(id_column, "doc").join(signatures.select("doc"), "doc", "left_semi")
+        .mapInArrow(lambda batches: _codes(batches, "doc", text_column, shingle_words), "doc long, codes binary, labels binary")
+        .dropDuplicates(["doc"])
+    )
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        return saved(
+            pairs.join(coded.select(F.col("doc").alias("a"), F.col("codes").alias("codes_a")), "a")
+            .join(coded.select(F.col("doc").alias("b"), F.col("codes").alias("codes_b")), "b")
+            .mapInArrow(lambda batches: _verified(batches, similarity), "a long, b long")
+        )
+
+    def joined(links: DataFrame) -> DataFrame:
+        return saved(
+            members.select("doc").distinct().join(components(links, "a", "b"), F.col("doc") == F.col("node"), "left")
+            .select("doc", F.coalesce("component", "doc").alias("class"))
+        )
+
     classes = members.select("doc", F.col("doc").alias("class")).distinct()
     links = None
     draw = 0
@@ -189,38 +250,39 @@ def near_copies(
             .select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b"))
             .distinct()
         )
-        alike = sum(
+        agreeing = sum(
             (F.substring("least_a", 2 * j + 1, 2) == F.substring("least_b", 2 * j + 1, 2)).cast("int") for j in range(sketches)
         )
         pairs = saved(
             pairs.join(signatures.select(F.col("doc").alias("a"), F.col("least").alias("least_a")), "a")
             .join(signatures.select(F.col("doc").alias("b"), F.col("least").alias("least_b")), "b")
-            .where(alike >= int(sketches * (similarity - 0.25)))
+            .where(agreeing >= int(sketches * (similarity - 0.25)))
             .select("a", "b")
         )
-        if coded is None:
-            coded = saved(
-                texts.withColumnRenamed(id_column, "doc").join(signatures.select("doc"), "doc", "left_semi")
-                .mapInArrow(lambda batches: _codes(batches, "doc", text_column, shingle_words), "doc long, codes binary")
-                .dropDuplicates(["doc"])
-            )
-        linked = saved(
-            pairs.join(coded.select(F.col("doc").alias("a"), F.col("codes").alias("codes_a")), "a")
-            .join(coded.select(F.col("doc").alias("b"), F.col("codes").alias("codes_b")), "b")
-            .mapInArrow(lambda batches: _verified(batches, similarity), "a long, b long")
-        )
+        linked = alike(pairs)
         found = linked.count()
         if not found:
             break
         links = linked if links is None else links.union(linked)
-        grouped = components(links, "a", "b")
-        classes = saved(
-            members.select("doc").distinct().join(grouped, F.col("doc") == F.col("node"), "left")
-            .select("doc", F.coalesce("component", "doc").alias("class"))
-        )
+        classes = joined(links)
         if draw and found < least_yield * pairs.count():
             break
         draw += 1
+    placed = members.join(classes, "doc")
+    unfinished = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    groups = 1 + members.count() // slice_rows
+    apart = (
+        placed.join(unfinished.select("key", F.ceil(F.col("n") / slice_rows).cast("int").alias("slices")), "key")
+        .join(coded.select("doc", "labels"), "doc")
+        .withColumn("part", F.pmod(F.xxhash64("doc", "key"), "slices").cast("int"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other_part"))
+        .withColumns({"one": F.least("part", "other_part"), "two": F.greatest("part", "other_part")})
+        .withColumn("set", F.when(F.col("slices") > 1, F.col("key")).otherwise(F.pmod("key", F.lit(groups))))
+        .select("set", "one", "two", "part", "key", "doc", "class", "labels")
+        .groupBy("set", "one", "two").applyInArrow(lambda table: _apart(table, similarity), "a long, b long")
+    )
+    linked = alike(saved(apart.distinct()))
+    classes = joined(linked if links is None else links.union(linked))
     of_copies = copies.join(classes.withColumnRenamed("doc", "first"), "first", "left").groupBy("doc").agg(
         F.min(F.coalesce("class", "first")).alias("class_id")
     )

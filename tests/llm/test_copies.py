@@ -68,6 +68,19 @@ def test_near_copies_join_edits_and_leave_others(spark):
     assert near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_copies_are_found_among_many_texts_that_only_resemble_them(spark):
+    shared = _prose(50, 100)
+    texts, groups = {}, {}
+    for g in range(40):
+        own = _prose(400 + g, 20)
+        for c in range(2):
+            texts[10 * g + c] = f"{shared} {own} {_prose(500 + 2 * g + c, 1)}"
+            groups[10 * g + c] = 10 * g
+    frame = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], SCHEMA)
+    for slice_rows in (1000, 7):
+        assert {r.doc_id: r.class_id for r in near_copies(frame, sketches=4, slice_rows=slice_rows).collect()} == groups
+
+
 def test_leaks_need_question_and_answer(spark):
     items = [(i, f"{_prose(100 + i, 25).capitalize()}. {_prose(300 + i, 12).capitalize()}.") for i in range(20)] + [(90, None), (91, "...")]
     question = items[3][1].split(". ")[0]
