@@ -16,7 +16,6 @@ _ESCAPE = ord("\\")
 _ESCAPED = np.zeros(256, bool)
 _ESCAPED[[_ESCAPE, ord("<"), ord(">")]] = True
 _TURN = re.compile(rb"<turn ((?:[^\\<>]|\\.)*+)>((?:[^\\<>]|\\.)*+)</turn>\n", re.DOTALL)
-_PART_BYTES = 32 << 20
 
 FORMATTED = "conv_id long, part int, more boolean, formatted string, loss_spans array<long>"
 
@@ -54,7 +53,7 @@ def assemble(roles: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return out, bounds, np.stack([text_begins, text_ends], 1)
 
 
-def _formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _formatted(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     part = 0
 
@@ -89,6 +88,10 @@ def _formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not len(batch):
             continue
+        # Only the next turn shows that a conversation goes on, so a part waits for it.
+        if sum(b.nbytes for b in held) > part_bytes and held[-1].column("conv_id")[-1].as_py() == batch.column("conv_id")[0].as_py():
+            yield write(pa.Table.from_batches(held), True)
+            held = []
         last = batch.column("conv_id")[-1].as_py()
         same = batch.column("conv_id").to_pylist()
         begin = len(same)
@@ -100,14 +103,11 @@ def _formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         elif begin:
             yield write(pa.Table.from_batches([batch.slice(0, begin)]), False)
         held.append(batch.slice(begin))
-        if sum(b.nbytes for b in held) > _PART_BYTES:
-            yield write(pa.Table.from_batches(held), True)
-            held = []
     if held:
         yield write(pa.Table.from_batches(held), False)
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
+def format_conversations(turns: DataFrame, part_bytes: int = 32 << 20) -> DataFrame:
     r"""One training text per conversation, its turns in order, from rows of `conv_id`, `turn`, `role` and `text`.
 
     A turn reads `<turn ROLE>TEXT</turn>` and a line end. A backslash goes before every `\`, `<` and `>`
@@ -115,15 +115,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     byte (exclusive) of every assistant text in the formatted UTF-8, one pair after the other.
 
     Null roles and texts are empty. Rows with one turn number go by role, then text; all are kept. Rows
-    without a conversation id form one conversation. A conversation beyond some 32 MB comes in several
-    rows, numbered by `part`, all but the last with `more`; they follow each other in their partition.
+    without a conversation id form one conversation. A conversation beyond some `part_bytes` comes in
+    several rows, numbered by `part`, all but the last with `more`; they follow each other in their partition.
     """
     return (
         turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn"), "role", "text")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
         .select("conv_id", "role", "text")
-        .mapInArrow(_formatted, FORMATTED)
+        .mapInArrow(lambda batches: _formatted(batches, part_bytes), FORMATTED)
     )
 
 

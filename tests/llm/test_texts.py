@@ -97,3 +97,20 @@ def test_scores_follow_word_counts(spark):
         row = found[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in counts for w in tokens), total)
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
+
+
+def test_conversations_in_parts_keep_their_rows(spark):
+    # Made-up turns. Every conversation ends where an Arrow batch of two turns does.
+    turns = [(c, t, ("user", "assistant")[t % 2], f"text {c} {t}") for c in range(12) for t in range(2 + 2 * (c % 3))]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    whole = sorted(formatted_digests(format_conversations(frame)).collect())
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        parts = format_conversations(frame, part_bytes=1)
+        assert sorted((r.conv_id, r.part, r.more) for r in parts.collect()) == [
+            (c, p, p < c % 3) for c in range(12) for p in range(1 + c % 3)
+        ]
+        assert sorted(formatted_digests(parts).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
