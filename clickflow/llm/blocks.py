@@ -22,6 +22,11 @@ def in_blocks(docs: DataFrame, id_column: str, per_partition: int = 4) -> DataFr
     return docs.withColumn(BLOCK, F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int"))
 
 
+def block_number(docs: DataFrame, text_column: str, block_bytes: int) -> int:
+    """How many blocks of about block_bytes of text the documents fill."""
+    return 1 + (docs.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0) // block_bytes
+
+
 def ask(blocks: DataFrame, questions: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """What `questions` returns for each block."""
     return blocks.groupBy(BLOCK).applyInArrow(questions, schema)

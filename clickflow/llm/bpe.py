@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, models
 
-from clickflow.llm.words import text_blocks, word_hashes, word_spans
+from clickflow.llm.words import laid_out, text_blocks, word_hashes, word_spans
 
-_REMEMBERED = 300_000
+#: Words, fragments and bytes of results that are kept for texts to come.
+_REMEMBERED, _REMEMBERED_BYTES = 300_000, 16 << 20
+#: Text encoded at once.
+_ENCODED_BYTES = 2 << 20
 #: Below the first combining mark a text is in composed form, so that lower case is all there is to normalise.
 _MARKS = "\u0300"
 
@@ -62,6 +65,7 @@ class WordEncoder:
         self._joined = joined
         self._fragments: dict[str, list[int]] = {}
         self._words: dict[int, tuple[bytes, bytes]] = {}
+        self._held = 0
 
     def _split(self, word: str) -> list[str | int]:
         """The pieces that the vocabulary's rules make of a word; a special token is its number."""
@@ -109,12 +113,13 @@ class WordEncoder:
         return out
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All ids with each row's bounds in them, and all decoded bytes with each row's bounds in those."""
+        """The bytes of all ids with each row's bounds in them, and all decoded bytes with each row's bounds in those."""
         starts, ends, row_words = word_spans(data, offsets)
         hashes, first, place = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         keys = hashes.tolist()
-        if len(self._words) > _REMEMBERED:
+        if len(self._words) > _REMEMBERED or self._held > _REMEMBERED_BYTES:
             self._words.clear()
+            self._held = 0
         if len(self._fragments) > _REMEMBERED:
             self._fragments.clear()
         new = [k for k, key in enumerate(keys) if key not in self._words]
@@ -123,25 +128,14 @@ class WordEncoder:
         words = [text[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
         written = self._written
         for k, ids in zip(new, self._encode(words) if words else [], strict=True):
-            self._words[keys[k]] = array("I", ids).tobytes(), b"".join([written[i] for i in ids])
+            self._words[keys[k]] = known = array("I", ids).tobytes(), b"".join([written[i] for i in ids])
+            self._held += len(known[0]) + len(known[1])
         known = [self._words[key] for key in keys]
-        numbers = np.frombuffer(b"".join([ids for ids, _ in known]), np.uint32)
-        decoded = np.frombuffer(b"".join([d for _, d in known]), np.uint8)
-        flat, bounds = _gather(numbers, [len(ids) // 4 for ids, _ in known], place, row_words)
-        text, text_bounds = _gather(decoded, [len(d) for _, d in known], place, row_words)
+        ids, bounds = laid_out(pa.array([ids for ids, _ in known], pa.large_binary()), place, row_words)
+        text, text_bounds = laid_out(pa.array([d for _, d in known], pa.large_binary()), place, row_words)
         filled = np.diff(text_bounds) > 0
         text = np.delete(text, text_bounds[:-1][filled])
-        return flat, bounds, text, text_bounds - np.concatenate(([0], np.cumsum(filled)))
-
-
-def _gather(values: np.ndarray, sizes: list[int], place: np.ndarray, row_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of each word's entry, word after word, and the rows' bounds in them."""
-    sizes = np.array(sizes, np.int64)
-    begins = np.cumsum(sizes) - sizes
-    own = sizes[place]
-    upto = np.concatenate(([0], np.cumsum(own)))
-    at = np.repeat(begins[place] - upto[:-1], own) + np.arange(upto[-1])
-    return values[at], upto[row_words]
+        return ids, bounds, text, text_bounds - np.concatenate(([0], np.cumsum(filled)))
 
 
 def encode_and_decode(
@@ -161,11 +155,11 @@ def encode_and_decode(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(vocabulary.value)
         for batch in batches:
-            for rows, data, offsets in text_blocks(batch, text_column, 6 << 20):
+            for rows, data, offsets in text_blocks(batch, text_column, _ENCODED_BYTES):
                 ids, id_bounds, decoded, decoded_bounds = encoder.encode(data, offsets)
                 added = [
                     pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
-                    for kind, values, bounds in ((pa.binary(), ids.view(np.uint8), 4 * id_bounds), (pa.string(), decoded, decoded_bounds))
+                    for kind, values, bounds in ((pa.binary(), ids, id_bounds), (pa.string(), decoded, decoded_bounds))
                 ]
                 yield pa.record_batch([*rows.columns, *added], names=schema.names)
 

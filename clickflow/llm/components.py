@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.config import checkpoint_root
+
 
 def saved(frame: DataFrame) -> DataFrame:
     """The frame written to the checkpoint folder, so that lost executors don't take it along.
 
-    The folder is `spark.checkpoint.dir`; only a session without one gets a temporary folder.
+    The folder is `spark.checkpoint.dir`; a session without one uses a folder of its warehouse.
     """
     spark: SparkSession = frame.sparkSession
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoint-"))
+        context.setCheckpointDir(checkpoint_root(spark))
     return frame.checkpoint()
 
 

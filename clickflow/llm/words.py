@@ -62,6 +62,31 @@ def text_blocks(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) ->
         row = end
 
 
+def bundles(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.Table]:
+    """All rows again in tables of about max_bytes of text, or one longer row."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        for rows, data, _ in text_blocks(batch, column, max_bytes):
+            if held and size + len(data) > max_bytes:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+            held.append(rows)
+            size += len(data)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def laid_out(entries: pa.Array | pa.ChunkedArray, places: np.ndarray | pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the binary entries at `places` in a row, and where those before each bound among the places end."""
+    taken = entries.cast(pa.large_binary()).take(pa.array(places) if isinstance(places, np.ndarray) else places)
+    taken = taken.combine_chunks() if isinstance(taken, pa.ChunkedArray) else taken
+    if not len(taken):
+        return np.empty(0, np.uint8), np.zeros(len(bounds), np.int64)
+    offsets = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset : taken.offset + len(taken) + 1]
+    return np.frombuffer(taken.buffers()[2] or b"", np.uint8), offsets[bounds]
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return _LOWER[data]

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.config import new_run_dir
 from clickflow.llm.bpe import encode_and_decode
 from clickflow.llm.contamination import benchmark_leaks
 from clickflow.llm.near_copies import near_copies
@@ -58,10 +57,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents table.
 
     What each stage returns is written below `spark.checkpoint.dir` and read again, so a lost executor
-    costs no more than the stage at work. Only a session without that setting gets a temporary folder.
+    costs no more than the stage at work. A session without that setting uses a folder of its warehouse.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-")
-    folder = f"{shared}/corpus-{uuid.uuid4().hex}"
+    folder = new_run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
