@@ -1,9 +1,10 @@
 """Byte-level BPE ids of whole texts: the corpus's distinct words are encoded once and their ids dealt back.
 
 Texts are cut into words where they lie, a few megabytes of documents at a time. Such a block keeps, for
-every position, only the number of the word that stands there, and sends each of its distinct words once.
-Equal words of all blocks meet, are encoded together, and their ids return to the blocks, which lay them
-out by position. No text is shuffled, and a word that every document holds costs one row for each block.
+every position, only the number of the word that stands there, and sends each of its distinct words once,
+dealt into parts by hash. Equal words of all blocks meet in their part, are encoded once, and their ids
+return to the blocks, which lay them out by position. No text is shuffled, and a word that every document
+holds is sent once for each block.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -25,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.llm.blocks import BLOCK, answer, ask
-from clickflow.llm.words import bundles, laid_out
+from clickflow.llm.blocks import BLOCK, answer, ask, block_number
+from clickflow.llm.words import bundles, laid_out, word_hashes
 
 #: Where texts are cut into words, each of which is encoded by itself.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
+#: Into how many parts the distinct words are dealt at most; a block sends a row to each of them.
+MOST_PARTS = 4096
 _PLANES = np.dtype("<u4").itemsize
 
 
@@ -83,21 +87,35 @@ def _blocks(docs: DataFrame, text_column: str, block_bytes: int) -> DataFrame:
     return docs.mapInArrow(packed, f"{BLOCK} long, documents binary, positions binary, words binary")
 
 
+def _dealt(words: pa.StringArray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words' order by part and then by letters, and each part's bounds in it. Equal words have equal parts."""
+    letters = words.cast(pa.large_binary())
+    offsets = np.frombuffer(letters.buffers()[1], np.int64)[letters.offset : letters.offset + len(letters) + 1]
+    part = word_hashes(np.frombuffer(letters.buffers()[2] or b"", np.uint8), offsets[:-1], offsets[1:]) % np.uint64(parts)
+    order = pc.sort_indices(pa.table({"part": part, "word": words}), [("part", "ascending"), ("word", "ascending")]).to_numpy()
+    return order, np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+
+
 def _encoded_words(asked: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Every asked word's ids. Equal words stand together, so each distinct one is encoded once."""
+    """The ids of every asked word. A part's words come to one task, which encodes each distinct one once."""
     known = asked.sparkSession.sparkContext.broadcast(ranks)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=known.value, special_tokens={}).encode_ordinary
-        last, last_ids = None, b""
+        current, ids = None, {}
         for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids = [last_ids if word == last else array("I", encode(word)).tobytes() for word in words.dictionary.to_pylist()]
-            if ids:
-                last, last_ids = words[-1].as_py(), ids[words.indices[-1].as_py()]
-            yield pa.RecordBatch.from_arrays([batch.column(BLOCK), batch.column("number"), pa.array(ids, pa.binary()).take(words.indices)], [BLOCK, "number", "ids"])
+            answers = []
+            for part, stored in zip(batch.column("part").to_pylist(), batch.column("words"), strict=True):
+                if part != current:
+                    current, ids = part, {}
+                words = _read(stored.as_py())["word"].to_pylist()
+                for word in words:
+                    if word not in ids:
+                        ids[word] = array("I", encode(word)).tobytes()
+                answers.append(_stored(pa.table({"ids": pa.array([ids[word] for word in words], pa.binary())})))
+            yield pa.RecordBatch.from_arrays([batch.column(BLOCK), batch.column("part"), pa.array(answers, pa.binary())], [BLOCK, "part", "ids"])
 
-    return asked.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, f"{BLOCK} long, number int, ids binary")
+    return asked.repartition("part").sortWithinPartitions("part").mapInArrow(encoded, f"{BLOCK} long, part int, ids binary")
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text", ids_column: str = "token_ids", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -109,26 +127,31 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "t
     when a lost task is run again, as stored tables do; if not, the job fails instead of mixing texts.
     """
     docs = docs.drop(ids_column)
+    parts = min(MOST_PARTS, block_number(docs, text_column, block_bytes))
     blocks = _blocks(docs, text_column, block_bytes)
     kept = T.StructType([field for field in docs.schema if field.name != text_column])
 
     def questions(block: pa.Table) -> pa.Table:
         words = _read(block["words"][0].as_py())["word"].combine_chunks()
-        n = len(words)
-        return pa.table({BLOCK: pa.array(np.full(n, block[BLOCK][0].as_py())), "number": pa.array(np.arange(n, dtype=np.int32)), "word": words})
+        order, bounds = _dealt(words, parts)
+        filled = np.flatnonzero(np.diff(bounds))
+        sent = [_stored(pa.table({"word": words.take(pa.array(order[bounds[part] : bounds[part + 1]]))})) for part in filled]
+        return pa.table({BLOCK: pa.array(np.full(len(sent), block[BLOCK][0].as_py())), "part": filled.astype(np.int32), "words": pa.array(sent, pa.binary())})
 
     def use(block: pa.Table, answers: pa.Table) -> pa.Table:
         documents, positions = _read(block["documents"][0].as_py()), _positions(block["positions"][0].as_py())
-        words = int(positions.max()) + 1 if len(positions) else 0
-        if answers.num_rows != words:
+        order, _ = _dealt(_read(block["words"][0].as_py())["word"].combine_chunks(), parts)
+        ids = pa.chunked_array([_read(part.as_py())["ids"].combine_chunks() for part in answers.sort_by("part")["ids"]], pa.binary())
+        if len(ids) != len(order):
             raise RuntimeError("the documents changed while they were encoded: store them as a table first")
-        answers = answers.sort_by("number")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
         bounds = np.concatenate(([0], documents["upto__"].to_numpy()))
-        data, offsets = laid_out(answers["ids"], positions, bounds)
-        ids = pa.ListArray.from_arrays(pa.array((offsets // 4).astype(np.int32)), pa.array(data.view(np.int32)))
-        return documents.drop_columns(["upto__"]).append_column(ids_column, ids)
+        data, offsets = laid_out(ids, place[positions], bounds)
+        lists = pa.ListArray.from_arrays(pa.array((offsets // 4).astype(np.int32)), pa.array(data.view(np.int32)))
+        return documents.drop_columns(["upto__"]).append_column(ids_column, lists)
 
-    asked = ask(blocks, questions, f"{BLOCK} long, number int, word string")
+    asked = ask(blocks, questions, f"{BLOCK} long, part int, words binary")
     return answer(blocks, _encoded_words(asked, ranks), use, T.StructType([*kept]).add(ids_column, T.ArrayType(T.IntegerType())))
 
 
