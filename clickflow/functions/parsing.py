@@ -21,8 +21,9 @@ def parse_action_time(raw: Column) -> Column:
     return F.when(raw.rlike(ACTION_TIME_SHAPE), F.try_to_timestamp(raw, F.lit("yyyy-MM-dd H:mm:ss")))
 
 
-# A comma list whose parts, trimmed of white space, are empty or decimal integers.
-ID_LIST_SHAPE = r"^\s*([+-]?[0-9]+)?\s*(,\s*([+-]?[0-9]+)?\s*)*\z"
+# What no comma list of integers holds: another character, or white space inside a number.  Searching for one
+# place, not matching the whole list, takes lists of any length.
+NOT_IN_ID_LIST = r"[^0-9+,\s-]|[0-9+-]\s+[0-9+-]"
 
 
 def parse_id_list(raw: Column) -> Column:
@@ -37,13 +38,13 @@ def parse_id_list(raw: Column) -> Column:
 
 
 def id_list_is_valid(raw: Column, parsed: Column) -> Column:
-    """True when the list is null, or it has the list shape and every part fits 64 bits.
+    """True when the list is null, or every part is an integer of at most 64 bits or empty.
 
-    A part that overflows is a null element; joining with and without a null
+    A part that is none is a null element; joining with and without a null
     replacement differs exactly then (no lambda, so code generation is kept).
     """
     fits = F.array_join(parsed, ",") == F.array_join(parsed, ",", "?")
-    return raw.isNull() | (raw.rlike(ID_LIST_SHAPE) & fits)
+    return raw.isNull() | (~raw.rlike(NOT_IN_ID_LIST) & fits)
 
 
 def split_choices(raw: Column) -> Column:

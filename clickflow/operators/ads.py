@@ -23,29 +23,31 @@ TREND_WATERMARK_MINUTES = 60
 BATCHES_PER_BLOCK = 86400 // BATCH_SECONDS
 
 
-def ban_batches(clicks: DataFrame, threshold: int = BAN_THRESHOLD,
-                prior_counts: DataFrame | None = None) -> DataFrame:
-    """(user_id, ban_batch): the first batch in which a (date, ad) count exceeds ``threshold``.
-
-    Clicks are first counted per (user, date, ad, batch), so the running-sum window
-    sees at most one row per batch of a user's day on an ad, however hot the user.
-    ``prior_counts`` (date, user_id, ad_id, click_count) seeds the running sums with
-    clicks already counted in earlier batches.
+def batch_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per user, day, ad and 5-second batch."""
+    return clicks.groupBy("date", "user_id", "ad_id", "batch_id").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def first_batch_over(counts: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """(user_id, ban_batch): the first batch in which a running (date, ad) count exceeds ``threshold``.
+
+    ``counts`` holds clicks per batch as ``batch_counts`` gives them; several rows may count for one batch.
     """
-    per_batch = clicks.groupBy("user_id", "date", "ad_id", "batch_id").agg(
-        F.count(F.lit(1)).alias("n"))
     running = Window.partitionBy("user_id", "date", "ad_id").orderBy("batch_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("n").over(running)
-    if prior_counts is not None:
-        per_batch = per_batch.join(
-            prior_counts.select("user_id", "date", "ad_id", F.col("click_count").alias("prior")),
-            ["user_id", "date", "ad_id"], "left")
-        total = total + F.coalesce(F.col("prior"), F.lit(0))
-    return (per_batch.withColumn("running", total).where(F.col("running") > threshold)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumn("running", F.sum("click_count").over(running)).where(F.col("running") > threshold)
             .groupBy("user_id").agg(F.min("batch_id").alias("ban_batch")))
 
 
+def ban_batches(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """(user_id, ban_batch) over all ``clicks``.
+
+    Clicks are first counted per batch, so the running-sum window sees at most one row
+    per batch of a user's day on an ad, however hot the user.
+    """
+    return first_batch_over(batch_counts(clicks), threshold)
+
+
 def kept_clicks(clicks: DataFrame, bans: DataFrame) -> DataFrame:
     """Clicks of users never banned, and of banned users up to their ban batch."""
     joined = clicks.join(bans.select("user_id", "ban_batch"), "user_id", "left")
@@ -85,6 +87,20 @@ def province_top_ads(province_clicks: DataFrame, n: int = TOP_ADS) -> DataFrame:
             .select("date", "province", "ad_id", "click_count", "rank"))
 
 
+def changed_top_ads(totals: DataFrame, n: int = TOP_ADS) -> DataFrame:
+    """The top ads of every (date, province) in which some total is marked as ``changed``.
+
+    A group without clicks keeps one row with a zero count, which replaces what was stored for it.
+    """
+    group = Window.partitionBy("date", "province")
+    per_ad = totals.groupBy("date", "province", "ad_id").agg(F.sum("click_count").cast("bigint").alias("click_count"),
+                                                             F.bool_or("changed").alias("changed"))
+    rank = F.row_number().over(group.orderBy(F.desc("click_count"), F.asc("ad_id")))
+    return (per_ad.withColumns({"rank": rank, "changed": F.bool_or("changed").over(group)})
+            .where(F.col("changed") & (F.col("rank") <= n) & ((F.col("click_count") > 0) | (F.col("rank") == 1)))
+            .drop("changed"))
+
+
 def minute_parts(minute: Column) -> list[Column]:
     """date, two-digit hour and two-digit minute of a minute timestamp (session zone UTC)."""
     return [F.to_date(minute).alias("date"), F.date_format(minute, "HH").alias("hour"),

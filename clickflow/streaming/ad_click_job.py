@@ -4,22 +4,26 @@ Every micro-batch is processed by one ``foreachBatch`` function, in this order:
 
 1. records whose identity an earlier epoch already stored are dropped
    (repeated deliveries), the rest are split into valid clicks and rejects;
-2. clicks of users banned in an earlier 5-second batch are dropped;
-3. the ban loop runs over the epoch's batches in closed form, seeded with the
-   stored per-user daily counts, and bans users whose count on one ad in one
-   day exceeds the threshold; their clicks after the ban batch are dropped;
-4. the kept clicks update ad_user_click_count (add), ad_stat (replace totals),
-   ad_province_top3 (replace touched groups) and all valid clicks update
-   ad_click_trend (replace minute totals).
-
-A micro-batch may hold many 5-second batches (a backfill) or part of one; the
-result is the same as processing the 5-second batches one by one.  All state is
-read from earlier epochs of the sink tables (``clickflow.sinks.epoch_tables``),
-so retries and restarts from the checkpoint change nothing.
+2. the ban loop runs in closed form over the click counts per 5-second batch of
+   all users in the micro-batch, stored ones included, and bans users whose count
+   on one ad in one day exceeds the threshold;
+3. clicks up to their user's ban batch are kept and update ad_user_click_count
+   (add), ad_stat (replace totals) and ad_province_top3 (replace touched groups);
+   all valid clicks update ad_click_trend.
+
+A lagging partition may deliver clicks of an earlier 5-second batch late.  Counts
+only grow, so this can only ban a user earlier than before; clicks that were kept
+after the new ban batch are then taken back from the totals.  So the tables depend on
+the records received, not on their order or on how they are cut into micro-batches.
+
+All state is read from the version that the epoch before left
+(``clickflow.sinks.stream_tables``), so retries and restarts change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,243 +31,210 @@ from pyspark.sql.streaming import StreamingQuery
 from clickflow.config import use_utc
 from clickflow.operators import ads
 from clickflow.schemas import CLICK_IDENTITY
-from clickflow.sinks import epoch_tables as et
-from clickflow.sources.ad_clicks import (CLICK_COLUMNS, RAW_CLICK_COLUMNS, batch_of, click_stage,
+from clickflow.sinks import stream_tables as st
+from clickflow.sources.ad_clicks import (BATCH_SECONDS, CLICK_COLUMNS, RAW_CLICK_COLUMNS, batch_of, click_stage,
                                          typed_clicks)
 from clickflow.streaming.sources import read_click_files
 
-_CLICKS_DDL = ("topic string, kafka_partition int, kafka_offset bigint, arrival_time timestamp, "
-               "batch_id bigint, click_time timestamp, date date, minute timestamp, province string, "
-               "city string, user_id bigint, ad_id bigint, epoch bigint, arrival_date date")
-_QUARANTINE_DDL = ("topic string, kafka_partition int, kafka_offset bigint, arrival_time timestamp, "
-                   "line string, reason string, batch_id bigint, epoch bigint, arrival_date date")
-_BATCH_RECORDS_DDL = "batch_id bigint, record_count bigint, valid_count bigint, epoch bigint"
-_BLACKLIST_DDL = "user_id bigint, ban_batch bigint, epoch bigint"
-_USER_COUNT_DDL = "user_id bigint, ad_id bigint, click_count bigint, epoch bigint, date date"
-_AD_STAT_DDL = "province string, city string, ad_id bigint, click_count bigint, epoch bigint, date date"
-_TOP3_DDL = "province string, ad_id bigint, click_count bigint, rank int, epoch bigint, date date"
-_TREND_DDL = "minute timestamp, ad_id bigint, click_count bigint, epoch bigint, date date"
-_PROGRESS_DDL = "batch_id bigint, latest_us bigint, epoch bigint"
-
-# Epochs between compactions of the state tables: one hour of 5-second triggers.
-COMPACT_EVERY = 720
-
 STAT_KEYS = ["date", "province", "city", "ad_id"]
 USER_KEYS = ["date", "user_id", "ad_id"]
-TREND_KEYS = ["date", "minute", "ad_id"]
+TREND_KEYS = ["minute", "ad_id"]
+
+_IDENTITY = "topic string, kafka_partition int, kafka_offset bigint, arrival_time timestamp"
+_TREND = st.StreamTable("minute timestamp, ad_id bigint, click_count bigint", st.summed(*TREND_KEYS), "minute")
+TABLES = {
+    "clicks": st.StreamTable(f"{_IDENTITY}, batch_id bigint, click_time timestamp, date date, minute timestamp, "
+                             "province string, city string, user_id bigint, ad_id bigint", st.kept, "arrival_time"),
+    "quarantine": st.StreamTable(f"{_IDENTITY}, line string, reason string, batch_id bigint", st.kept, "arrival_time"),
+    "batch_records": st.StreamTable("batch_id bigint, record_count bigint, valid_count bigint", st.kept),
+    "user_batch_clicks": st.StreamTable("date date, user_id bigint, ad_id bigint, batch_id bigint, click_count bigint",
+                                        st.summed(*USER_KEYS, "batch_id"), "date"),
+    "ad_blacklist": st.StreamTable("user_id bigint, ban_batch bigint", st.least("user_id", value="ban_batch")),
+    "ad_user_click_count": st.StreamTable("date date, user_id bigint, ad_id bigint, click_count bigint",
+                                          st.summed(*USER_KEYS), "date"),
+    "ad_stat": st.StreamTable("date date, province string, city string, ad_id bigint, click_count bigint",
+                              st.latest(*STAT_KEYS), "date"),
+    "ad_province_top3": st.StreamTable("date date, province string, ad_id bigint, click_count bigint, rank int",
+                                       st.groups("date", "province"), "date"),
+    "ad_click_trend": _TREND,
+    "ad_click_trend_watermarked": _TREND,
+    "stream_progress": st.StreamTable("batch_id bigint, latest_us bigint",
+                                      lambda log: log.groupBy("batch_id").agg(F.max("latest_us").alias("latest_us"))),
+}
+# Tables that the job can be asked for, beside the clicks and rejects it always stores.
+OUTPUTS = ("batch_records", "ad_blacklist", "ad_user_click_count", "ad_stat", "ad_province_top3", "ad_click_trend",
+           "ad_click_trend_watermarked")
+_BANNED_OUTPUTS = {"ad_blacklist", "ad_user_click_count", "ad_stat", "ad_province_top3"}
 
 
 class AdClickJob:
-    """Sink tables under ``root`` and the per-epoch function that maintains them."""
+    """Sink tables under ``root`` and the per-epoch function that maintains them.
+
+    ``outputs`` names the tables to keep; a run asked for fewer does less.
+    """
 
     def __init__(self, spark: SparkSession, root: str, threshold: int = ads.BAN_THRESHOLD,
-                 compact_every: int | None = COMPACT_EVERY):
+                 outputs: Iterable[str] = OUTPUTS, fold_after: int = st.FOLD_AFTER):
         use_utc(spark)
         self.spark = spark
-        self.root = root.rstrip("/")
         self.threshold = threshold
-        self.compact_every = compact_every
-        marks = et.read_epochs(spark, self.root, f"{et.SNAPSHOTS}/_marks", "table string, epoch bigint")
-        self.snapshots: dict[str, list[int]] = {}
-        for row in marks.orderBy("epoch").collect():
-            self.snapshots.setdefault(row["table"], []).append(int(row["epoch"]))
-
-    # ---- stored state -------------------------------------------------------------
-    def _log(self, table: str, ddl: str, before=None, dates=None, date_column="date") -> DataFrame:
-        return et.read_epochs(self.spark, self.root, table, ddl, before, dates, date_column,
-                              self.snapshots.get(table))
-
-    def compact(self, upto: int) -> None:
-        """Fold the state tables' epochs up to ``upto`` into snapshots (repeatable)."""
-        state = {
-            "ad_blacklist": (_BLACKLIST_DDL, lambda log: et.first(log, ["user_id"], ["ban_batch"]), None),
-            "ad_user_click_count": (_USER_COUNT_DDL,
-                                    lambda log: et.summed(log, USER_KEYS, "click_count"), "date"),
-            "ad_stat": (_AD_STAT_DDL, lambda log: et.latest(log, STAT_KEYS, ["click_count"]), "date"),
-            "ad_click_trend": (_TREND_DDL, lambda log: et.latest(log, TREND_KEYS, ["click_count"]), "date"),
-            "ad_click_trend_watermarked": (_TREND_DDL,
-                                           lambda log: et.latest(log, TREND_KEYS, ["click_count"]), "date"),
-            "stream_progress": (_PROGRESS_DDL, lambda log: log.groupBy("batch_id").agg(F.max("latest_us").alias("latest_us")),
-                                None),
-        }
-        for table, (ddl, view, partition_by) in state.items():
-            et.write_snapshot(view(self._log(table, ddl, upto + 1)), self.root, table, upto, partition_by)
-        marks = self.spark.createDataFrame([(t,) for t in state], "table string")
-        et.write_epoch(marks, self.root, f"{et.SNAPSHOTS}/_marks", upto)
-        for table in state:
-            self.snapshots.setdefault(table, []).append(upto)
+        self.outputs = set(outputs)
+        self.tables = st.StreamTables(spark, root, TABLES, fold_after)
 
+    # ---- stored tables ------------------------------------------------------------
     def clicks(self) -> DataFrame:
         """The ingested clicks: one row per valid record identity."""
-        return self._log("clicks", _CLICKS_DDL).select(*CLICK_COLUMNS)
+        return self.tables.read("clicks").select(*CLICK_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._log("quarantine", _QUARANTINE_DDL).select(*RAW_CLICK_COLUMNS, "reason")
+        return self.tables.read("quarantine").select(*RAW_CLICK_COLUMNS, "reason")
 
     def batch_records(self) -> DataFrame:
         """Record identities and valid ones per 5-second batch, summed over epochs."""
-        return (self._log("batch_records", _BATCH_RECORDS_DDL).groupBy("batch_id")
+        return (self.tables.read("batch_records").groupBy("batch_id")
                 .agg(F.sum("record_count").cast("bigint").alias("record_count"),
                      F.sum("valid_count").cast("bigint").alias("valid_count")))
 
     def ad_blacklist(self) -> DataFrame:
-        return et.first(self._log("ad_blacklist", _BLACKLIST_DDL), ["user_id"], ["ban_batch"])
+        return self.tables.read("ad_blacklist")
+
+    def _counts(self, table: str) -> DataFrame:
+        """Totals that are left; those taken back in full are stored as zeros."""
+        return self.tables.read(table).where(F.col("click_count") > 0)
 
     def ad_user_click_count(self) -> DataFrame:
-        return et.summed(self._log("ad_user_click_count", _USER_COUNT_DDL), USER_KEYS, "click_count")
+        return self._counts("ad_user_click_count")
 
     def ad_stat(self) -> DataFrame:
-        return et.latest(self._log("ad_stat", _AD_STAT_DDL), STAT_KEYS, ["click_count"])
+        return self._counts("ad_stat")
 
     def ad_province_top3(self) -> DataFrame:
-        return et.groups(self._log("ad_province_top3", _TOP3_DDL), ["date", "province"],
-                         ["date", "province", "ad_id", "click_count", "rank"])
+        return self._counts("ad_province_top3")
 
     def ad_click_trend(self) -> DataFrame:
-        return ads.trend_rows(et.latest(self._log("ad_click_trend", _TREND_DDL), TREND_KEYS,
-                                        ["click_count"]).drop("date"))
+        return ads.trend_rows(self._counts("ad_click_trend"))
 
     def ad_click_trend_watermarked(self) -> DataFrame:
         """The minute trend without the clicks that arrived behind the watermark."""
-        return ads.trend_rows(et.latest(self._log("ad_click_trend_watermarked", _TREND_DDL), TREND_KEYS,
-                                        ["click_count"]).drop("date"))
+        return ads.trend_rows(self._counts("ad_click_trend_watermarked"))
 
     # ---- one epoch ----------------------------------------------------------------
     def process_batch(self, records: DataFrame, epoch: int) -> None:
         """Apply one micro-batch of raw records; re-applying the same epoch changes nothing."""
-        epoch = int(epoch)
+        self.tables.begin(int(epoch))
         records = records.persist()
         try:
-            self._process(records, epoch)
+            self._process(records)
         finally:
             records.unpersist()
-        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
-            self.compact(epoch)
 
-    def _stored_identities(self, table: str, ddl: str, epoch: int, span) -> DataFrame:
-        """Identities stored by earlier epochs for the same arrival days and batches.
-
-        Copies of a record share its arrival time, hence its day and 5-second batch;
-        the day prunes partitions and the batch range prunes files by their statistics.
-        """
-        log = self._log(table, ddl, epoch, span["arrival_dates"], "arrival_date")
-        return (log.where(F.col("batch_id").between(span["first_batch"], span["last_batch"]))
-                .select(*CLICK_IDENTITY))
-
-    def _process(self, records: DataFrame, epoch: int) -> None:
-        root, write = self.root, et.write_epoch
-        flagged = (click_stage(records)
-                   .withColumns({"arrival_date": F.to_date("arrival_time"),
-                                 "batch_id": batch_of(F.col("arrival_time"))})
+    def _process(self, records: DataFrame) -> None:
+        flagged = (click_stage(records).withColumn("batch_id", batch_of(F.col("arrival_time")))
                    .dropDuplicates(CLICK_IDENTITY))
-        span = flagged.agg(F.collect_set(F.col("arrival_date").cast("string")).alias("arrival_dates"),
-                           F.min("batch_id").alias("first_batch"),
-                           F.max("batch_id").alias("last_batch")).first().asDict()
-        if span["first_batch"] is None:
+        span = flagged.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"),
+                           F.collect_set(st.day_folder(F.col("arrival_time"))).alias("days")).first()
+        if span["first"] is None:
+            self.tables.commit()
             return
-        seen = (self._stored_identities("clicks", _CLICKS_DDL, epoch, span)
-                .unionByName(self._stored_identities("quarantine", _QUARANTINE_DDL, epoch, span)))
-        fresh = flagged.join(seen, CLICK_IDENTITY, "left_anti").persist()
+        # Copies of a record share its arrival time: only those days are read, and files by their batch range.
+        seen = [self.tables.read(table, span["days"]).where(F.col("batch_id").between(span["first"], span["last"]))
+                .select(*CLICK_IDENTITY) for table in ("clicks", "quarantine")]
+        fresh = flagged.join(seen[0].unionByName(seen[1]), CLICK_IDENTITY, "left_anti").persist()
+        clicks = typed_clicks(fresh).persist()
         try:
-            write(fresh.where(F.col("reason").isNotNull())
-                  .select(*RAW_CLICK_COLUMNS, "reason", "batch_id", "arrival_date"),
-                  root, "quarantine", epoch, "arrival_date")
-            write(fresh.groupBy("batch_id")
-                  .agg(F.count(F.lit(1)).alias("record_count"),
-                       F.count_if(F.col("reason").isNull()).alias("valid_count")),
-                  root, "batch_records", epoch)
-            clicks = typed_clicks(fresh).persist()
-            try:
-                write(clicks.withColumn("arrival_date", F.to_date("arrival_time")), root, "clicks",
-                      epoch, "arrival_date")
-                self._update_tables(clicks, epoch)
-            finally:
-                clicks.unpersist()
+            self.tables.write(fresh.where(F.col("reason").isNotNull()), "quarantine")
+            self.tables.write(clicks, "clicks")
+            if "batch_records" in self.outputs:
+                counts = F.count(F.lit(1)).alias("record_count"), F.count_if(F.col("reason").isNull()).alias("valid_count")
+                self.tables.write(fresh.groupBy("batch_id").agg(*counts), "batch_records")
+            self._update_tables(clicks, span)
         finally:
+            clicks.unpersist()
             fresh.unpersist()
-
-    def _update_tables(self, clicks: DataFrame, epoch: int) -> None:
-        root, write = self.root, et.write_epoch
-        # Days stay text and numbers here: click times may lie beyond the years that Python knows.
-        minute_date = F.to_date("minute")
-        days = clicks.agg(F.collect_set(F.col("date").cast("string")).alias("dates"),
-                          F.collect_set(F.struct(minute_date.cast("string"), F.unix_date(minute_date))).alias("minute_days"),
-                          F.min("batch_id").alias("first_batch")).first()
-        dates, minute_days = list(days["dates"]), {day: number for day, number in days["minute_days"]}
-        prior_bans = et.first(self._log("ad_blacklist", _BLACKLIST_DDL, epoch), ["user_id"], ["ban_batch"])
-        candidates = ads.kept_clicks(clicks, prior_bans)
-        prior_counts = et.summed(self._log("ad_user_click_count", _USER_COUNT_DDL, epoch, dates),
-                                 USER_KEYS, "click_count")
-        new_bans = (ads.ban_batches(candidates, self.threshold, prior_counts)
-                    .join(prior_bans, "user_id", "left_anti")).persist()
-        kept = ads.kept_clicks(candidates, new_bans).persist()
+        self.tables.commit(last_batch=max(span["last"], self.tables.notes.get("last_batch", span["last"])))
+
+    def _update_tables(self, clicks: DataFrame, span) -> None:
+        if self.outputs & _BANNED_OUTPUTS:
+            self._update_kept_totals(clicks)
+        if "ad_click_trend" in self.outputs:
+            self.tables.write(ads.minute_ad_counts(clicks), "ad_click_trend")
+        if "ad_click_trend_watermarked" in self.outputs:
+            self._update_watermarked_trend(clicks, span["first"])
+
+    def _moved_bans(self, clicks: DataFrame, bans: DataFrame) -> DataFrame:
+        """(user_id, ban_batch, earlier_ban): users whom this epoch's clicks ban, or ban earlier than known."""
+        counts = ads.batch_counts(clicks)
+        touched = counts.select(*USER_KEYS).distinct()
+        stored = self.tables.read("user_batch_clicks", st.day_folders(clicks, "date"))
+        stored = stored.join(touched, [stored[key].eqNullSafe(touched[key]) for key in USER_KEYS], "left_semi")
+        self.tables.write(counts, "user_batch_clicks")
+        found = ads.first_batch_over(stored.unionByName(counts), self.threshold)
+        return (found.join(bans.withColumnRenamed("ban_batch", "earlier_ban"), "user_id", "left")
+                .where(F.col("earlier_ban").isNull() | (F.col("ban_batch") < F.col("earlier_ban"))))
+
+    def _taken_back(self, moved: DataFrame, first_ban: int | None) -> DataFrame | None:
+        """Stored clicks that were kept and lie behind the new ban batch of their user."""
+        last = self.tables.notes.get("last_batch")
+        if first_ban is None or last is None or last <= first_ban:
+            return None
+        first_day, last_day = (batch * BATCH_SECONDS // 86400 for batch in (first_ban, last))
+        days = {str(day % st.DAY_FOLDERS) for day in range(first_day, min(last_day, first_day + st.DAY_FOLDERS) + 1)}
+        return (self.tables.read("clicks", sorted(days)).where(F.col("batch_id") > first_ban).join(moved, "user_id")
+                .where((F.col("batch_id") > F.col("ban_batch"))
+                       & (F.col("earlier_ban").isNull() | (F.col("batch_id") <= F.col("earlier_ban")))))
+
+    def _update_kept_totals(self, clicks: DataFrame) -> None:
+        bans = self.tables.read("ad_blacklist")
+        moved = self._moved_bans(clicks, bans).persist()
         try:
-            write(new_bans, root, "ad_blacklist", epoch)
-            write(ads.daily_user_ad_clicks(kept), root, "ad_user_click_count", epoch, "date")
-
-            prior_stat = et.latest(self._log("ad_stat", _AD_STAT_DDL, epoch, dates), STAT_KEYS,
-                                   ["click_count"]).persist()
-            new_stat = self._add_to(ads.running_ad_stats(kept), prior_stat, STAT_KEYS).persist()
+            self.tables.write(moved, "ad_blacklist")
+            now = bans.join(moved, "user_id", "left_anti").unionByName(moved.select("user_id", "ban_batch"))
+            columns = [*STAT_KEYS, "user_id"]
+            changes = ads.kept_clicks(clicks, now).select(*columns, F.lit(1).alias("click_count"))
+            taken = self._taken_back(moved, moved.agg(F.min("ban_batch")).first()[0])
+            if taken is not None:
+                changes = changes.unionByName(taken.select(*columns, F.lit(-1).alias("click_count")))
+            changes = st.summed(*columns)(changes).persist()
             try:
-                write(new_stat, root, "ad_stat", epoch, "date")
-                current = (prior_stat.join(new_stat.select(*STAT_KEYS), STAT_KEYS, "left_anti")
-                           .unionByName(new_stat))
-                touched = kept.select("date", "province").distinct()
-                top = ads.province_top_ads(ads.province_ad_clicks(
-                    current.join(touched, ["date", "province"], "left_semi")))
-                write(top, root, "ad_province_top3", epoch, "date")
+                if "ad_user_click_count" in self.outputs:
+                    self.tables.write(st.summed(*USER_KEYS)(changes), "ad_user_click_count")
+                if self.outputs & {"ad_stat", "ad_province_top3"}:
+                    self._update_ad_totals(changes)
             finally:
-                new_stat.unpersist()
-                prior_stat.unpersist()
-
-            prior_trend = et.latest(self._log("ad_click_trend", _TREND_DDL, epoch, list(minute_days)),
-                                    TREND_KEYS, ["click_count"])
-            batch_trend = ads.minute_ad_counts(clicks).withColumn("date", F.to_date("minute"))
-            write(self._add_to(batch_trend, prior_trend, TREND_KEYS), root, "ad_click_trend", epoch, "date")
-            self._update_watermarked_trend(clicks, epoch, minute_days, days["first_batch"])
+                changes.unpersist()
+        finally:
+            moved.unpersist()
+
+    def _update_ad_totals(self, changes: DataFrame) -> None:
+        """New totals of the changed keys, and the top ads of every (date, province) with a change."""
+        stored = self.tables.read("ad_stat", st.day_folders(changes, "date"))
+        both = (stored.withColumn("changed", F.lit(False))
+                .unionByName(changes.select(*STAT_KEYS, "click_count", F.lit(True).alias("changed"))))
+        totals = both.groupBy(*STAT_KEYS).agg(F.sum("click_count").cast("bigint").alias("click_count"),
+                                              F.bool_or("changed").alias("changed")).persist()
+        try:
+            self.tables.write(totals.where("changed"), "ad_stat")
+            if "ad_province_top3" in self.outputs:
+                self.tables.write(ads.changed_top_ads(totals), "ad_province_top3")
         finally:
-            kept.unpersist()
-            new_bans.unpersist()
+            totals.unpersist()
 
-    def _update_watermarked_trend(self, clicks: DataFrame, epoch: int, minute_days: dict, first_batch: int | None) -> None:
+    def _update_watermarked_trend(self, clicks: DataFrame, first_batch: int) -> None:
         """Trend of the clicks not behind the watermark of their 5-second batch.
 
         The watermark of a batch is the latest click time of all earlier batches
         minus the delay: earlier epochs contribute the latest click stored for each
-        batch, so a batch that is spread over epochs has one watermark.  Minutes behind
-        the watermark are final, so only days from the lowest watermark's day on
-        are read back as state; older state is never touched again.
+        batch, so a batch that is spread over epochs has one watermark.  Counts are
+        added to the stored ones, so no minute behind the watermark is read again.
         """
-        root, write = self.root, et.write_epoch
-        if first_batch is None:
-            return
         # One row stands for all batches before this epoch's first.
-        earlier = (self._log("stream_progress", _PROGRESS_DDL, epoch)
+        earlier = (self.tables.read("stream_progress")
                    .groupBy(F.greatest("batch_id", F.lit(first_batch - 1)).alias("batch_id"))
                    .agg(F.max("latest_us").alias("latest_us")))
-        marks = (ads.batch_watermarks(clicks, ads.TREND_WATERMARK_MINUTES, earlier)
-                 .where(F.col("batch_id") >= first_batch).persist())
-        try:
-            low = marks.agg(F.min(F.unix_date(F.to_date(F.col("watermark") - F.expr("INTERVAL 1 MINUTE"))))
-                            .alias("low"), F.count_if(F.col("watermark").isNull()).alias("unmarked")).first()
-            days = [day for day, number in minute_days.items()
-                    if low["low"] is None or low["unmarked"] or number is None or number >= low["low"]]
-            log = self._log("ad_click_trend_watermarked", _TREND_DDL, epoch, days)
-            counts = (ads.minute_ad_counts(ads.on_time_clicks(clicks, marks))
-                      .withColumn("date", F.to_date("minute")))
-            write(self._add_to(counts, et.latest(log, TREND_KEYS, ["click_count"]), TREND_KEYS),
-                  root, "ad_click_trend_watermarked", epoch, "date")
-        finally:
-            marks.unpersist()
+        marks = ads.batch_watermarks(clicks, ads.TREND_WATERMARK_MINUTES, earlier).where(F.col("batch_id") >= first_batch)
+        self.tables.write(ads.minute_ad_counts(ads.on_time_clicks(clicks, marks)), "ad_click_trend_watermarked")
         progress = clicks.groupBy("batch_id").agg(F.max(F.unix_micros("click_time")).alias("latest_us"))
-        write(progress, root, "stream_progress", epoch)
-
-    @staticmethod
-    def _add_to(delta: DataFrame, prior: DataFrame, keys: list[str]) -> DataFrame:
-        """New totals of the keys in ``delta``: stored total plus this epoch's count."""
-        return (delta.join(prior.withColumnRenamed("click_count", "_prior"), keys, "left")
-                .select(*keys, (F.col("click_count") + F.coalesce(F.col("_prior"), F.lit(0)))
-                        .alias("click_count")))
+        self.tables.write(progress, "stream_progress")
 
     # ---- running it ---------------------------------------------------------------
     def start(self, records: DataFrame, checkpoint: str, trigger_seconds: int | None = 5,

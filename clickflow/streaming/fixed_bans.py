@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from clickflow.config import use_utc
 from clickflow.schemas import CLICK_IDENTITY
-from clickflow.sinks import epoch_tables as et
+from clickflow.sinks import stream_tables as st
 from clickflow.sources.ad_clicks import parse_ad_click_records
 from clickflow.streaming.sources import read_click_files
 
 STAT_KEYS = ["date", "province", "city", "ad_id"]
-_STAT_DDL = "province string, city string, ad_id bigint, click_count bigint, epoch bigint, date date"
+_TABLES = {"ad_stat": st.StreamTable("date date, province string, city string, ad_id bigint, click_count bigint",
+                                     st.latest(*STAT_KEYS), "date")}
 
 
 def running_totals(records: DataFrame, ban_list: DataFrame) -> DataFrame:
@@ -38,12 +39,15 @@ def run_fixed_ban_totals(spark: SparkSession, folder: str, ban_list: DataFrame,
                          checkpoint: str, glob: str = "*.parquet") -> DataFrame:
     """Consume the landed records now and return the stored totals (latest per key)."""
     use_utc(spark)
+    tables = st.StreamTables(spark, root, _TABLES)
 
     def store(batch: DataFrame, epoch: int) -> None:
-        et.write_epoch(batch, root, "ad_stat", int(epoch), "date")
+        tables.begin(int(epoch))
+        tables.write(batch, "ad_stat")
+        tables.commit()
 
     totals = running_totals(read_click_files(spark, folder, glob), ban_list)
     query = (totals.writeStream.outputMode("update").foreachBatch(store)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return et.latest(et.read_epochs(spark, root, "ad_stat", _STAT_DDL), STAT_KEYS, ["click_count"])
+    return tables.read("ad_stat")

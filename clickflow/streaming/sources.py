@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.schemas import AD_CLICK_LOG
+from clickflow.sources.ad_clicks import batch_of
 
 
 def read_click_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -26,6 +27,16 @@ def read_click_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")
 
 
+def arrival_parts(records: DataFrame, parts: int) -> list[DataFrame]:
+    """The records cut into ``parts`` contiguous spans of arrival time, each of whole 5-second batches."""
+    batch = batch_of(F.col("arrival_time"))
+    first, last = records.agg(F.min(batch), F.max(batch)).first()
+    if first is None:
+        return [records]
+    cuts = [first + (last + 1 - first) * k // parts for k in range(parts + 1)]
+    return [records.where((batch >= low) & (batch < high)) for low, high in zip(cuts, cuts[1:])]
+
+
 def read_click_topics(spark: SparkSession, servers: str, topics: list[str]) -> DataFrame:
     """Click records from Kafka, shaped like the landed files (needs the Kafka connector)."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)

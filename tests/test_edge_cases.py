@@ -76,6 +76,17 @@ def test_raw_text_rules(spark):
     assert reasons == {"c": "action_time", "d": "action_time", "e": "list", "f": "date", "g": "user_id"}
 
 
+def test_id_lists_of_any_length_and_odd_parts(spark):
+    many = ",".join(map(str, range(100_000)))
+    lists = {"long": many, "long_bad": many + ",x" + many, "signs": "+5,-6", "spaced": "\t7 , 8 ,,", "blank": " , ", "split": "1 2", "sign": "-",
+             "signed_twice": "+-1", "far_sign": "- 1", "huge": "9" * 20, "decimal": "1.5", "empty": ""}
+    raw = actions_df(spark, [action(name, "2026-03-02 10:00:00", orders=text) for name, text in lists.items()])
+    typed = {r.session_id: r.order_category_ids for r in normalize_actions(raw).collect()}
+    assert typed.pop("long") == list(range(100_000))
+    assert typed == {"signs": [5, -6], "spaced": [7, 8], "blank": [], "empty": []}
+    assert {r.reason for r in action_rejects(raw).collect()} == {"list"}
+
+
 def test_rollup_sets_are_true_sorted_sets(spark):
     raw = actions_df(spark, [
         action("s", "2026-03-02 10:00:00", click=12, user=5),
@@ -263,7 +274,7 @@ def test_rank_change_replaces_only_touched_group(spark, tmp_path):
     assert rows == {("P", 4): (6, 1), ("P", 1): (5, 2), ("P", 2): (4, 3), ("Q", 9): (1, 1)}
 
 
-def test_compaction_keeps_every_table(spark, sf0001, tmp_path):
+def test_folding_keeps_every_table(spark, sf0001, tmp_path):
     from clickflow.sources.tables import read_table
     records = read_table(spark, sf0001, "ad_click_log")
     secs = F.unix_seconds("arrival_time")
@@ -271,13 +282,14 @@ def test_compaction_keeps_every_table(spark, sf0001, tmp_path):
     step = (bounds[1] - bounds[0]) // 15 * 5 or 5
     edges = [bounds[0] // 5 * 5 + i * step for i in range(3)] + [bounds[1] + 5]
     parts = [records.where((secs >= a) & (secs < b)) for a, b in zip(edges, edges[1:])]
-    plain = AdClickJob(spark, str(tmp_path / "plain"), compact_every=None)
-    folded = AdClickJob(spark, str(tmp_path / "folded"), compact_every=1)
+    plain = AdClickJob(spark, str(tmp_path / "plain"))
+    folded = AdClickJob(spark, str(tmp_path / "folded"), fold_after=2)
     for epoch, part in enumerate(parts):
         plain.process_batch(part, epoch)
         folded.process_batch(part, epoch)
-    reopened = AdClickJob(spark, str(tmp_path / "folded"), compact_every=1)
-    assert reopened.snapshots["ad_stat"] == [1, 2]
+    reopened = AdClickJob(spark, str(tmp_path / "folded"))
+    folders = [len(live) for days in reopened.tables.live.values() for live in days.values()]
+    assert max(folders) == 2 < max(len(live) for days in plain.tables.live.values() for live in days.values())
     for table in ["ad_stat", "ad_user_click_count", "ad_blacklist", "ad_province_top3",
                   "ad_click_trend", "ad_click_trend_watermarked"]:
         assert sorted(getattr(plain, table)().collect()) == sorted(getattr(reopened, table)().collect()), table
