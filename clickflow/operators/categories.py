@@ -9,7 +9,6 @@ TOP_CATEGORIES = 10
 TOP_SESSIONS = 10
 
 
-
 def _empty_ids():
     return F.array().cast("array<bigint>")
 
@@ -19,7 +18,7 @@ def cohort_actions(actions: DataFrame, cohort: DataFrame) -> DataFrame:
     return actions.join(cohort.select("session_id"), "session_id", "left_semi").select(*actions.columns)
 
 
-def category_events(actions: DataFrame) -> DataFrame:
+def category_events(actions: DataFrame, time_column: str = "action_time") -> DataFrame:
     """One row per click, order or payment of a category.
 
     A click gives one row; each element of an order or payment list gives a row,
@@ -35,7 +34,7 @@ def category_events(actions: DataFrame) -> DataFrame:
                      lambda e: e["category_id"].isNotNull())
     kinds = F.concat(click, tagged("order", F.col("order_category_ids")),
                      tagged("pay", F.col("pay_category_ids")))
-    return actions.select("session_id", "action_time", F.inline(kinds))
+    return actions.select("session_id", time_column, F.inline(kinds))
 
 
 def touched_categories(events: DataFrame) -> DataFrame:

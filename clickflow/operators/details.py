@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.schemas import ID_LIST_COLUMNS
@@ -15,7 +15,7 @@ def _joined(name: str):
     return F.array_join(F.transform(F.col(name), lambda x: x.cast("string")), ",").alias(name)
 
 
-def session_detail(actions: DataFrame, task_id: int) -> DataFrame:
+def session_detail(actions: DataFrame, task_id: int | Column) -> DataFrame:
     """Actions as detail rows: id lists joined with commas, date and city_id left out."""
     return actions.select(
         F.lit(task_id).cast("bigint").alias("task_id"), "user_id", "session_id", "page_id",

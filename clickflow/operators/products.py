@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TOP_PRODUCTS = 3
+UNKNOWN_AREA = "unknown"
 
 _JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
@@ -19,17 +20,21 @@ def product_catalogue(products: DataFrame) -> DataFrame:
         F.when(code == 0, F.lit("self")).when(code == 1, F.lit("third_party")).alias("product_status"))
 
 
-def area_top_products(actions: DataFrame, catalogue: DataFrame, task_id: int,
+def area_top_products(actions: DataFrame, cities: DataFrame, catalogue: DataFrame, task_id: int,
                       n: int = TOP_PRODUCTS) -> DataFrame:
-    """The n most clicked products per area (the action's city_id), ties by product_id.
+    """The n most clicked products per sales area of the city a click came from, ties by product_id.
 
-    Products missing from the catalogue keep a null name and status.
+    Clicks from no city, an unlisted one or one without an area form the area ``unknown``.  Products
+    missing from the catalogue keep a null name and status.
     """
-    clicks = (actions.where(F.col("click_product_id").isNotNull() & F.col("city_id").isNotNull())
-              .groupBy(F.col("city_id").alias("area_id"), F.col("click_product_id").alias("product_id"))
-              .agg(F.count(F.lit(1)).alias("click_count")))
-    w = Window.partitionBy("area_id").orderBy(F.desc("click_count"), F.asc("product_id"))
+    per_city = (actions.where(F.col("click_product_id").isNotNull())
+                .groupBy("city_id", F.col("click_product_id").alias("product_id"))
+                .agg(F.count(F.lit(1)).alias("city_clicks")))
+    clicks = (per_city.join(cities.select("city_id", "area"), "city_id", "left")
+              .groupBy(F.coalesce("area", F.lit(UNKNOWN_AREA)).alias("area"), "product_id")
+              .agg(F.sum("city_clicks").alias("click_count")))
+    w = Window.partitionBy("area").orderBy(F.desc("click_count"), F.asc("product_id"))
     top = clicks.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return (top.join(catalogue, "product_id", "left")
-            .select(F.lit(task_id).cast("bigint").alias("task_id"), "area_id", "product_id",
+            .select(F.lit(task_id).cast("bigint").alias("task_id"), "area", "product_id",
                     "product_name", "product_status", "click_count", "rank"))

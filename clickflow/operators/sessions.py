@@ -10,58 +10,32 @@ SESSION_COLUMNS = ["session_id", "user_id", "search_keywords", "click_category_i
 ENRICHED_COLUMNS = SESSION_COLUMNS + ["age", "professional", "city", "sex"]
 
 
-CATEGORY_ACTIONS = "category_actions"
-
-
-def _rollup_columns():
-    return [
-        F.min("user_id").alias("user_id"),
-        F.sort_array(F.collect_set("search_keyword")).alias("search_keywords"),
-        F.sort_array(F.collect_set("click_category_id")).alias("click_category_ids"),
-        F.min("action_time").alias("start_time"),
-        (F.unix_seconds(F.max("action_time")) - F.unix_seconds(F.min("action_time")))
-        .alias("visit_length"),
-        F.count(F.lit(1)).alias("step_length"),
-    ]
-
-
 def session_rollup(actions: DataFrame) -> DataFrame:
     """One row per session_id of typed actions.
 
     A session is every given row sharing session_id (no inactivity gap).  Keywords
     and clicked categories are distinct sorted sets; visit_length is latest minus
     earliest action time in seconds; step_length counts rows, repeats included.
-    The aggregation is partial (map-side) and a session holds a bounded number of
-    actions, so the sets stay small.
+    The aggregation is partial (map-side), so a session of very many actions
+    reaches its task as a few rows.
     """
-    return actions.groupBy("session_id").agg(*_rollup_columns())
-
-
-def session_rollup_with_categories(actions: DataFrame) -> DataFrame:
-    """``session_rollup`` plus the session's category-bearing actions as a list.
-
-    ``category_actions`` holds (action_time, click_category_id, order_category_ids,
-    pay_category_ids) of every action that clicked, ordered or paid, repeats kept.
-    Category drill-downs of a cohort then read it from the cohort's sessions
-    instead of scanning and joining the actions a second time.  A session is
-    bounded in length, so the list is too.
-    """
-    touches = (F.col("click_category_id").isNotNull() | (F.size("order_category_ids") > 0)
-               | (F.size("pay_category_ids") > 0))
-    entry = F.when(touches, F.struct("action_time", "click_category_id", "order_category_ids",
-                                     "pay_category_ids"))
-    return actions.groupBy("session_id").agg(*_rollup_columns(),
-                                             F.collect_list(entry).alias(CATEGORY_ACTIONS))
+    return actions.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.sort_array(F.collect_set("search_keyword")).alias("search_keywords"),
+        F.sort_array(F.collect_set("click_category_id")).alias("click_category_ids"),
+        F.min("action_time").alias("start_time"),
+        (F.unix_seconds(F.max("action_time")) - F.unix_seconds(F.min("action_time")))
+        .alias("visit_length"),
+        F.count(F.lit(1)).alias("step_length"))
 
 
-def enrich_sessions(sessions: DataFrame, users: DataFrame, keep=()) -> DataFrame:
+def enrich_sessions(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Sessions of known users with age, profession, home city and sex.
 
     An inner join drops sessions of users absent from the dimension.  Rows that
     repeat a user_id are identical copies; they are joined as they are and the
     sessions made unique afterwards.  So both sides of the join come straight from
     a shuffle, and AQE can split the partition of a user with very many sessions.
-    ``keep`` names extra session columns to carry along.
     """
     profile = users.select("user_id", "age", "professional", "city", "sex")
-    return sessions.join(profile, "user_id", "inner").dropDuplicates(["session_id"]).select(*ENRICHED_COLUMNS, *keep)
+    return sessions.join(profile, "user_id", "inner").dropDuplicates(["session_id"]).select(*ENRICHED_COLUMNS)

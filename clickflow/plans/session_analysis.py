@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.config import new_run_dir, use_utc
+from clickflow.operators import task_cohorts as many
+from clickflow.operators.details import session_detail
 from clickflow.operators.filters import TaskSpec
 from clickflow.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
 from clickflow.plans.session_queries import DEFAULT_TASK_ID
 from clickflow.plans.session_task import SessionTask
-from clickflow.sinks.task_tables import RESULT_TABLES, read_task_table, write_task_rows
-from clickflow.sources.actions import action_rejects
+from clickflow.sinks.task_tables import RESULT_TABLES, read_task_table, write_rows_of_tasks, write_task_rows
+from clickflow.sources.actions import action_rejects, normalize_actions
 from clickflow.sources.tables import read_table
 from clickflow.sources.tasks import SPEC_COLUMNS, task_specs
 
@@ -50,7 +52,7 @@ def run_task(spark: SparkSession, base_dir: str, output_root: str, task_id: int,
     if quarantine:
         write_quarantine(spark, base_dir, output_root)
 
-    cohort = task.cohort_with_categories.persist(StorageLevel.MEMORY_AND_DISK)
+    cohort = task.cohort.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_task_rows(task.aggr_stat, output_root, "session_aggr_stat", task_id)
         sample = task.sample.persist(StorageLevel.MEMORY_AND_DISK)
@@ -96,19 +98,43 @@ def session_tasks(spark: SparkSession, base_dir: str):
 
 def run_all_tasks(spark: SparkSession, base_dir: str, output_root: str,
                   budget: int = DEFAULT_BUDGET, seed: str = DEFAULT_SEED) -> list[int]:
-    """Run every valid session task; report the invalid ones.  Returns the task ids run.
+    """Compute and store the results of every valid session task together; report the invalid ones.
 
-    Tasks are independent: each writes only its own task_id partitions, so the
-    order of the runs does not matter and a failed task can simply be rerun.
+    The typed actions are stored once and feed all tasks, however many there are.  Each
+    task's rows are those that ``run_task`` writes.  Returns the task ids.
     """
     valid, invalid = session_tasks(spark, base_dir)
     report = spark.createDataFrame([(s.task_id, "unreadable parameters") for s in invalid],
                                    "task_id bigint, reason string")
     report.write.mode("overwrite").parquet(f"{output_root}/{INVALID_TASKS_TABLE}")
     write_quarantine(spark, base_dir, output_root)
-    for spec in valid:
-        run_task(spark, base_dir, output_root, spec.task_id, budget, seed, spec=spec, quarantine=False)
-    return [s.task_id for s in valid]
+    ids = [s.task_id for s in valid]
+    if not ids:
+        return ids
+    specs = task_specs(read_table(spark, base_dir, "analysis_task")).where((F.col("task_type") == "session") & F.col("valid"))
+    stored = new_run_dir(spark, "typed-actions")
+    normalize_actions(read_table(spark, base_dir, "user_visit_action")).write.partitionBy("date").parquet(stored)
+    actions = spark.read.parquet(stored)
+    days = many.task_days(specs, actions)
+    users = read_table(spark, base_dir, "user_info")
+    cohorts = many.task_cohorts(many.daily_sessions(actions), days, users, specs).persist(StorageLevel.DISK_ONLY)
+    counted = many.cohort_categories(many.session_categories(actions), days, cohorts).persist(StorageLevel.DISK_ONLY)
+    try:
+        top = many.top_categories_by_task(counted)
+        tables = {"session_aggr_stat": many.aggr_stats(cohorts, specs),
+                  "session_random_extract": many.hourly_samples(cohorts, budget, seed),
+                  "top10_category": top,
+                  "top10_category_session": many.top_sessions_by_task(counted, top)}
+        for name, rows in tables.items():
+            write_rows_of_tasks(rows, output_root, name, ids)
+        chosen = [read_task_table(spark, output_root, name).where(F.col("task_id").isin(ids)).select("task_id", "session_id")
+                  for name in ("session_random_extract", "top10_category_session")]
+        details = session_detail(many.chosen_actions(actions, days, chosen[0].unionByName(chosen[1])), F.col("task_id"))
+        write_rows_of_tasks(details, output_root, "session_detail", ids)
+    finally:
+        counted.unpersist()
+        cohorts.unpersist()
+    return ids
 
 
 def session_analysis_all_tasks(spark: SparkSession, base_dir: str, output_root: str | None = None,

@@ -47,6 +47,15 @@ ANALYSIS_TASK = T.StructType([
     T.StructField("task_param", T.StringType()),
 ])
 
+# Further requests, for pages and products only; no task_id occurs in both task tables.
+REPORT_TASK = ANALYSIS_TASK
+
+CITY_INFO = T.StructType([
+    T.StructField("city_id", T.LongType()),
+    T.StructField("city_name", T.StringType()),
+    T.StructField("area", T.StringType()),
+])
+
 AD_CLICK_LOG = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("kafka_partition", T.IntegerType()),
@@ -60,6 +69,8 @@ RAW_SCHEMAS = {
     "user_info": USER_INFO,
     "product_info": PRODUCT_INFO,
     "analysis_task": ANALYSIS_TASK,
+    "report_task": REPORT_TASK,
+    "city_info": CITY_INFO,
     "ad_click_log": AD_CLICK_LOG,
 }
 

@@ -19,5 +19,14 @@ def write_task_rows(df: DataFrame, root: str, table: str, task_id: int) -> None:
     df.drop("task_id").write.mode("overwrite").parquet(f"{root}/{table}/task_id={int(task_id)}")
 
 
+def write_rows_of_tasks(df: DataFrame, root: str, table: str, task_ids: list[int]) -> None:
+    """Replace the rows of all given tasks, a few hundred at most; those without new rows are emptied."""
+    (df.hint("rebalance", "task_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("task_id").parquet(f"{root}/{table}"))
+    filled = {row["task_id"] for row in df.select("task_id").distinct().collect()}
+    for task_id in set(task_ids) - filled:
+        write_task_rows(df.limit(0), root, table, task_id)
+
+
 def read_task_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}").withColumn("task_id", F.col("task_id").cast("bigint"))

@@ -315,9 +315,9 @@ def test_page_flow_against_brute_force(spark):
 
 def test_area_top_products_against_brute_force(spark):
     from clickflow.operators.products import area_top_products, product_catalogue
-    from clickflow.schemas import PRODUCT_INFO
+    from clickflow.schemas import CITY_INFO, PRODUCT_INFO
     rows = []
-    clicks = [(7, 11), (7, 11), (7, 12), (7, 13), (7, 14), (8, 11)]
+    clicks = [(7, 11), (9, 11), (7, 12), (7, 13), (7, 14), (8, 11), (None, 11), (5, 12), (5, 11)]
     for i, (city, product) in enumerate(clicks):
         r = list(action(f"s{i}", "2026-03-02 10:00:00", click=1))
         r[7], r[12] = product, city
@@ -326,7 +326,14 @@ def test_area_top_products_against_brute_force(spark):
     catalogue = product_catalogue(spark.createDataFrame(
         [(11, "a", '{"product_status": 1}'), (12, "b", "{'product_status': 0}"), (13, "c", '{"product_st')],
         PRODUCT_INFO))
-    got = [(r.area_id, r.product_id, r.click_count, r.rank, r.product_status)
-           for r in area_top_products(acts, catalogue, 1).orderBy("area_id", "rank").collect()]
-    assert got == [(7, 11, 2, 1, "third_party"), (7, 12, 1, 2, "self"), (7, 13, 1, 3, None),
-                   (8, 11, 1, 1, "third_party")]
+    cities = spark.createDataFrame([(7, "x", "North"), (9, "y", "North"), (8, "z", "South"), (5, "w", None)], CITY_INFO)
+    got = [(r.area, r.product_id, r.click_count, r.rank, r.product_status)
+           for r in area_top_products(acts, cities, catalogue, 1).orderBy("area", "rank").collect()]
+    assert got == [("North", 11, 2, 1, "third_party"), ("North", 12, 1, 2, "self"), ("North", 13, 1, 3, None),
+                   ("South", 11, 1, 1, "third_party"), ("unknown", 11, 2, 1, "third_party"), ("unknown", 12, 1, 2, "self")]
+
+
+def test_page_and_product_tasks_of_both_tables_have_rows(spark, sf001):
+    from clickflow.plans import products
+    assert products.area_top_products(spark, sf001).where("area <> 'unknown'").count() > 0
+    assert products.page_flow_conversion(spark, sf001).where("base_count > 0").count() > 0
