@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,42 @@ def _runs(words: np.ndarray) -> np.ndarray:
     return distinct(run_hashes(words, min(_RUN, len(words)))) if len(words) else np.empty(0, np.uint64)
 
 
+@dataclass(frozen=True)
+class Benchmark:
+    """What BM25 needs to know of all items together: their number, mean length, and how many hold each word."""
+
+    items: int
+    mean_length: float
+    terms: np.ndarray
+    spread: np.ndarray
+
+    def holding(self, terms: np.ndarray) -> np.ndarray:
+        """How many items hold each of some words of the benchmark."""
+        return self.spread[np.searchsorted(self.terms, terms)]
+
+
+def benchmark_statistics(items: DataFrame) -> Benchmark:
+    """The statistics of a table with a column `text`. Its distinct words come to the Spark driver."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_blocks(batch, "text"):
+                words, bounds = plain_words(data, offsets)
+                held = np.unique(np.stack([np.repeat(np.arange(len(rows), dtype=np.uint64), np.diff(bounds)), words]), axis=1)[1]
+                terms, spread = np.unique(held, return_counts=True)
+                # The row without a term has the number of items and of all their words.
+                yield pa.RecordBatch.from_pydict(
+                    {"term": pa.array([None, *terms.view(np.int64).tolist()], pa.int64()), "items": pa.array([len(rows), *spread.tolist()], pa.int64()), "words": pa.array([len(words)] + [0] * len(terms), pa.int64())}
+                )
+
+    found = items.select("text").mapInArrow(counted, "term long, items long, words long").groupBy("term").agg(F.sum("items").alias("items"), F.sum("words").alias("words")).toArrow()
+    whole, own = found.filter(pc.is_null(found["term"])), found.filter(pc.is_valid(found["term"]))
+    number, words = (whole[name][0].as_py() if len(whole) else 0 for name in ("items", "words"))
+    terms, spread = own["term"].to_numpy().view(np.uint64), own["items"].to_numpy()
+    order = np.argsort(terms)
+    return Benchmark(number, words / max(1, number), terms[order], spread[order])
+
+
 class ItemIndex:
     """An inverted index of benchmark items whose entries are BM25 shares of an item's score against itself.
 
@@ -30,8 +68,11 @@ class ItemIndex:
     blocks, each with its highest entry.
     """
 
-    def __init__(self, items: pa.Table):
-        """Takes `item` (long) and `text`; the answer is the text's last sentence, the question what precedes it."""
+    def __init__(self, items: pa.Table, benchmark: Benchmark):
+        """Takes `item` (long) and `text` of some items, and the statistics of all of them.
+
+        The answer is an item's last sentence, the question what precedes it.
+        """
         self.items = items.column("item").to_numpy()
         texts = items.column("text").to_pylist()
         parts = []
@@ -56,8 +97,9 @@ class ItemIndex:
         self.begins = np.append(begins, len(words))
         self._starts = np.zeros(1 << 20, bool)
         self._starts[self.terms >> np.uint64(44)] = True
-        rarity = np.repeat(np.log1p((len(parts) - spread + 0.5) / (spread + 0.5)), spread)
-        size = self.lengths[self.owner] / max(1.0, self.lengths.mean() if len(parts) else 1.0)
+        holding = benchmark.holding(self.terms)
+        rarity = np.repeat(np.log1p((benchmark.items - holding + 0.5) / (holding + 0.5)), spread)
+        size = self.lengths[self.owner] / max(1.0, benchmark.mean_length)
         entry = rarity * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * size))
         self.entry = entry / np.bincount(self.owner, entry, minlength=len(parts))[self.owner]
         self.highest = np.maximum.reduceat(self.entry, self.begins[:-1]) if len(words) else np.empty(0)
@@ -217,19 +259,21 @@ def benchmark_leaks(
     don't count. Returns the document's id, `item_id`, `question_overlap` and `answer_overlap`.
 
     Indexes go to the executors with at most `items_per_index` items each; a larger benchmark is
-    dealt over several, each with its own statistics. Null and empty texts hold nothing; null ids are
+    dealt over several, which share the statistics of all items, so its size changes no result. Null and empty texts hold nothing; null ids are
     left out, as are items without words.
     """
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text")).where(
         "item is not null and text rlike '[\\\\p{L}\\\\p{N}]'"
     )
-    parts = -(-items.count() // items_per_index)
+    items = items.dropDuplicates(["item", "text"])
+    statistics = benchmark_statistics(items)
+    parts = -(-statistics.items // items_per_index)
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")).where("doc is not null")
     context = docs.sparkSession.sparkContext
 
     def searched(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).dropDuplicates(["item", "text"]).orderBy("item", "text")
-        index = context.broadcast(ItemIndex(own.toArrow()))
+        own = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).orderBy("item", "text")
+        index = context.broadcast(ItemIndex(own.toArrow(), statistics))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

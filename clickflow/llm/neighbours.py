@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,15 +43,22 @@ def _cells(codes: np.ndarray, tables: int, projections: int, width: float) -> np
     return (cells >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def _by_size(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, those with vectors of one size at a time."""
+    sizes = batch.column(column).value_lengths()
+    for size in sizes.unique():
+        yield batch.filter(pc.equal(sizes, size))
+
+
 def _coded(batches: Iterator[pa.RecordBatch], tables: int, projections: int, width: float) -> Iterator[pa.RecordBatch]:
     """Each vector's `code`, its components at length 1 in 16 bits each, and its `cells`."""
-    for batch in batches:
-        if len(batch):
+    for whole in batches:
+        for batch in _by_size(whole, "vector"):
             codes = np.rint(_unit(_matrix(batch.column("vector"))) * _STEPS)
             cells = _cells(codes, tables, projections, width)
             yield pa.record_batch(
                 {
-                    "node": batch.column("node"), "copies": batch.column("copies"),
+                    "node": batch.column("node"), "copies": batch.column("copies"), "size": pa.array(np.full(len(batch), codes.shape[1], np.int32)),
                     "code": pa.array([row.tobytes() for row in codes.astype("<i2")], pa.binary()),
                     "cells": pa.ListArray.from_arrays(np.arange(0, cells.size + 1, tables, dtype=np.int32), cells.ravel()),
                 }
@@ -122,8 +130,8 @@ def _compared(table: pa.Table, similarity: float, tables: int, projections: int,
 
 def _measured(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """The pairs whose vectors, in double precision, are as similar as asked."""
-    for batch in batches:
-        if len(batch):
+    for whole in batches:
+        for batch in _by_size(whole, "vector"):
             one, two = (_unit(_matrix(batch.column(c))) for c in ("vector", "other_vector"))
             close = pa.array((one * two).sum(1) >= similarity)
             yield batch.select(["node", "copies", "other", "other_copies"]).filter(close)
@@ -149,40 +157,39 @@ def near_vectors(
     than `slice_rows` vectors are compared by pairs of slices, in groups of their own.
 
     `component_id` is the smallest id that links lead to, `kept` whether it is the row's own. Vectors
-    that are null, zero, of another length than most, or hold a null or a component that isn't finite,
-    link with nothing. A null id gives one row without links that is kept. Rows that repeat an id are
+    that are null, zero, or hold a null or a component that isn't finite link with nothing; vectors of
+    different lengths don't link with each other. A null id gives one row without links that is kept. Rows that repeat an id are
     one vector; if their vectors differ, the least in order counts.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     sound = rows.where(
         "id is not null and exists(vector, x -> x != 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
-    common = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    one_each = sound.where(F.size("vector") == (common["size"] if common else 0)).groupBy("id").agg(F.min("vector").alias("vector"))
+    one_each = sound.groupBy("id").agg(F.min("vector").alias("vector"))
     same = saved(one_each.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
     members = one_each.join(same, "vector").select("id", "node", "copies")
 
     hashing = (tables, projections, width)
-    coded = saved(same.mapInArrow(lambda batches: _coded(batches, *hashing), "node long, copies long, code binary, cells array<int>"))
-    dealt = coded.select("node", F.posexplode("cells").alias("place", "cell"))
+    coded = saved(same.mapInArrow(lambda batches: _coded(batches, *hashing), "node long, copies long, size int, code binary, cells array<int>"))
+    dealt = coded.select("node", "size", F.posexplode("cells").alias("place", "cell"))
     crowded = saved(
-        dealt.groupBy("place", "cell").count().where("count > 1")
-        .select("place", "cell", F.ceil(F.col("count") / slice_rows).cast("int").alias("slices"))
+        dealt.groupBy("size", "place", "cell").count().where("count > 1")
+        .select("size", "place", "cell", F.ceil(F.col("count") / slice_rows).cast("int").alias("slices"))
     )
     # Only ids look for company; a code then travels to the cells where there is some.
-    shared = dealt.join(crowded, ["place", "cell"]).groupBy("node").agg(F.collect_list(F.struct("place", "cell", "slices")).alias("shared"))
+    shared = dealt.join(crowded, ["size", "place", "cell"]).groupBy("node").agg(F.collect_list(F.struct("place", "cell", "slices")).alias("shared"))
     groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other_part")
     paired = (
-        coded.join(shared, "node").select("node", "copies", "code", F.inline("shared"))
+        coded.join(shared, "node").select("node", "copies", "size", "code", F.inline("shared"))
         .withColumn("part", F.pmod(F.xxhash64("node", "cell"), "slices").cast("int"))
         .select("*", other)
         .withColumns({"one": F.least("part", "other_part"), "two": F.greatest("part", "other_part")})
         .withColumn("set", F.when(F.col("slices") > 1, F.col("cell")).otherwise(F.pmod("cell", F.lit(groups))))
-        .select("set", "place", "one", "two", "part", "cell", "node", "copies", "code")
+        .select("size", "set", "place", "one", "two", "part", "cell", "node", "copies", "code")
     )
     compared = saved(
-        paired.groupBy("set", "place", "one", "two").applyInArrow(
+        paired.groupBy("size", "set", "place", "one", "two").applyInArrow(
             lambda table: _compared(table, similarity, *hashing), "node long, links long, other long, sure boolean"
         )
     )

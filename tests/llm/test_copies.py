@@ -126,3 +126,21 @@ def test_vectors_next_to_the_limit_are_measured_exactly(spark):
     frame = spark.createDataFrame([(i, [np.cos(a).item(), np.sin(a).item()]) for i, a in turned.items()], "vec_id long, embedding array<double>")
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(frame).collect()}
     assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0, 0.0]), (4, [0.0, 3.0, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [5.0]), (7, [2.0]), (8, [1.0, 0.0, 0.0, 0.0])]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (1, 6), 7: (1, 6), 8: (0, 8)}
+
+
+def test_leaks_do_not_depend_on_how_items_are_dealt(spark):
+    # Made-up benchmark items, each a question and an answer.
+    draw = random.Random(5)
+    words = [f"w{k}" for k in range(300)]
+    items = [(k, " ".join(draw.choices(words, k=12)) + "? " + " ".join(draw.choices(words, k=8))) for k in range(60)]
+    docs = [(k, " ".join(draw.choices(words, k=30)) + " " + text + " " + " ".join(draw.choices(words, k=30))) for k, text in items[::3]]
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole, dealt = (sorted(benchmark_leaks(*tables, items_per_index=n).collect()) for n in (1000, 7))
+    assert whole == dealt
+    assert {(r.doc_id, r.item_id) for r in whole} >= {(k, k) for k, _ in docs}

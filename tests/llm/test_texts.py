@@ -53,6 +53,19 @@ def test_pages_give_their_article(spark):
     assert found == {1: text, 2: text, 3: "", 4: "", 5: "plain <text"}
 
 
+def test_class_names_never_empty_a_page(spark):
+    pages = {
+        "<div class='has-sidebar'><article><p>One</p></article><div class='sidebar'>Menu</div></div>": "One",
+        "<main class='no-comments'><p>Two</p><div class='comments'><p>First!</p></div></main>": "Two",
+        "<div class='header-less'><p>Three</p></div>": "Three",
+        "<article><p>Four</p></article><div id='comments'><article class='comment'><p>Nice</p></article></div>": "Four",
+        "<article><p>Five" + "<div><b>x" * 20_000: "Five" + "\n\nx" * 20_000,
+    }
+    frame = spark.createDataFrame([(k, f"http://h{k}.example/", page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_main_text(frame).collect()}
+    assert found == dict(enumerate(pages.values()))
+
+
 def _labelled(bad_word, seed, rows=240):
     draw = random.Random(seed)
     plain = ["river", "stone", "walks", "under", "quiet", "light", "house", "green", "seven", "paper"]
