@@ -32,7 +32,9 @@ from clickflow.llm.words import bundles, laid_out, word_hashes
 
 #: Where texts are cut into words, each of which is encoded by itself.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
+#: Ids decoded at once, or those of one longer text.
+_DECODED_IDS = 1 << 20
 #: Into how many parts the distinct words are dealt at most; a block sends a row to each of them.
 MOST_PARTS = 4096
 _PLANES = np.dtype("<u4").itemsize
@@ -168,12 +170,17 @@ def decode_ids(frame: DataFrame, ranks: dict[bytes, int], ids_column: str = "tok
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = pa.array(table.value, pa.large_binary())
-        for batch in batches:
-            lists = batch.column(ids_column)
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            data, offsets = laid_out(token_bytes, lists.flatten(), np.concatenate(([0], np.cumsum(sizes))))
-            texts = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], [*batch.schema.names, bytes_column])
+        for whole in batches:
+            upto = np.cumsum(whole.column(ids_column).value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            row = 0
+            while row < len(whole):
+                end = max(row + 1, int(np.searchsorted(upto, (upto[row - 1] if row else 0) + _DECODED_IDS, "right")))
+                batch = whole.slice(row, end - row)
+                bounds = np.concatenate(([0], upto[row:end] - (upto[row - 1] if row else 0)))
+                data, offsets = laid_out(token_bytes, batch.column(ids_column).flatten(), bounds)
+                texts = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], [*batch.schema.names, bytes_column])
+                row = end
 
     return frame.mapInArrow(decoded, T.StructType([*frame.schema]).add(bytes_column, "binary"))
 
