@@ -120,15 +120,40 @@ def _encoded_words(asked: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return asked.repartition("part").sortWithinPartitions("part").mapInArrow(encoded, f"{BLOCK} long, part int, ids binary")
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text", ids_column: str = "token_ids", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _token_table(ranks: dict[bytes, int]) -> pa.Array:
+    """Every token's bytes at the place of its id."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, number in ranks.items():
+        tokens[number] = token
+    return pa.array(tokens, pa.large_binary())
+
+
+def _with_bytes(whole: pa.RecordBatch, tokens: pa.Array, ids_column: str, bytes_column: str) -> Iterator[pa.RecordBatch]:
+    """The rows with the bytes of their ids, about a million ids at a time."""
+    upto = np.concatenate(([0], np.cumsum(whole.column(ids_column).value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
+    row = 0
+    while row < len(whole):
+        end = max(row + 1, int(np.searchsorted(upto, upto[row] + _DECODED_IDS, "right")) - 1)
+        batch = whole.slice(row, end - row)
+        data, offsets = laid_out(tokens, batch.column(ids_column).flatten(), upto[row : end + 1] - upto[row])
+        texts = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], [*batch.schema.names, bytes_column])
+        row = end
+
+
+def encode_texts(
+    docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text", ids_column: str = "token_ids", bytes_column: str | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The documents with their token ids (an array of int) in place of their texts, which `decode_ids` gives back.
 
+    With `bytes_column`, the same tasks also decode the ids into a column of that name.
     Texts are whole and of any length, as long as one fits into a task; strings of special tokens are
     ordinary text. Null and empty texts have no ids. Repeated rows stay repeated, other columns stay as
     they are, and one named like the ids is replaced. `docs` must give the same rows in the same order
     when a lost task is run again, as stored tables do; if not, the job fails instead of mixing texts.
     """
-    docs = docs.drop(ids_column)
+    docs = docs.drop(ids_column, *([bytes_column] if bytes_column else []))
+    table = docs.sparkSession.sparkContext.broadcast(_token_table(ranks)) if bytes_column else None
     parts = min(MOST_PARTS, block_number(docs, text_column, block_bytes))
     blocks = _blocks(docs, text_column, block_bytes)
     kept = T.StructType([field for field in docs.schema if field.name != text_column])
@@ -151,10 +176,15 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "t
         bounds = np.concatenate(([0], documents["upto__"].to_numpy()))
         data, offsets = laid_out(ids, place[positions], bounds)
         lists = pa.ListArray.from_arrays(pa.array((offsets // 4).astype(np.int32)), pa.array(data.view(np.int32)))
-        return documents.drop_columns(["upto__"]).append_column(ids_column, lists)
+        encoded = documents.drop_columns(["upto__"]).append_column(ids_column, lists)
+        if table is None:
+            return encoded
+        batches = encoded.combine_chunks().to_batches()
+        return pa.Table.from_batches([part for batch in batches for part in _with_bytes(batch, table.value, ids_column, bytes_column)])
 
     asked = ask(blocks, questions, f"{BLOCK} long, part int, words binary")
-    return answer(blocks, _encoded_words(asked, ranks), use, T.StructType([*kept]).add(ids_column, T.ArrayType(T.IntegerType())))
+    schema = T.StructType([*kept]).add(ids_column, T.ArrayType(T.IntegerType()))
+    return answer(blocks, _encoded_words(asked, ranks), use, schema.add(bytes_column, "binary") if bytes_column else schema)
 
 
 def decode_ids(frame: DataFrame, ranks: dict[bytes, int], ids_column: str = "token_ids", bytes_column: str = "decoded") -> DataFrame:
@@ -162,25 +192,12 @@ def decode_ids(frame: DataFrame, ranks: dict[bytes, int], ids_column: str = "tok
 
     The table of token bytes has one row for each entry of the vocabulary, so every task holds it whole.
     """
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, number in ranks.items():
-        tokens[number] = token
-    table = frame.sparkSession.sparkContext.broadcast(tokens)
+    table = frame.sparkSession.sparkContext.broadcast(_token_table(ranks))
     frame = frame.drop(bytes_column)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = pa.array(table.value, pa.large_binary())
-        for whole in batches:
-            upto = np.cumsum(whole.column(ids_column).value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            row = 0
-            while row < len(whole):
-                end = max(row + 1, int(np.searchsorted(upto, (upto[row - 1] if row else 0) + _DECODED_IDS, "right")))
-                batch = whole.slice(row, end - row)
-                bounds = np.concatenate(([0], upto[row:end] - (upto[row - 1] if row else 0)))
-                data, offsets = laid_out(token_bytes, batch.column(ids_column).flatten(), bounds)
-                texts = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-                yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], [*batch.schema.names, bytes_column])
-                row = end
+        for batch in batches:
+            yield from _with_bytes(batch, table.value, ids_column, bytes_column)
 
     return frame.mapInArrow(decoded, T.StructType([*frame.schema]).add(bytes_column, "binary"))
 
@@ -189,7 +206,7 @@ def document_word_ids(spark: SparkSession, folder: str, rank_file: str | None =
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, ranks, bytes_column="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
