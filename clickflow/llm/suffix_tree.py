@@ -1,280 +1,267 @@
-"""Language-model scores: a probabilistic suffix tree predicts each word's class, corpus counts the word in it."""
+"""Language-model scores by a probabilistic suffix tree over the words of a corpus.
+
+The tree grows one word of context at a time. A context is extended only where it is frequent and where what
+follows it diverges from what its own suffix predicts. Its nodes grow with the corpus, so no task holds them all:
+documents lie in blocks of a few megabytes, a block sends each of its distinct word runs once, packed into parts
+by hash, and gets back the counts of those that the tree keeps.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.blocks import BLOCK, answer, ask, in_blocks
-from clickflow.llm.words import lower_ascii, mix, text_blocks, word_hashes, word_spans
-
-_DEPTH = 2
-_CLASSES = 126
-_END = 127
-_DISCOUNT = 0.5
-
-
-class _Table(NamedTuple):
-    """An open-addressing hash table from 64-bit keys (never 0) to numbers."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @staticmethod
-    def of(keys: np.ndarray, values: np.ndarray) -> _Table:
-        size = 1 << max(4, int(np.ceil(np.log2(4 * max(1, len(keys))))))
-        slots, stored = np.zeros(size, np.uint64), np.zeros(size, np.float32)
-        at = (mix(keys) & np.uint64(size - 1)).astype(np.int64)
-        left = np.arange(len(keys))
-        while len(left):
-            free = left[slots[at[left]] == 0]
-            slots[at[free]] = keys[free]
-            placed = slots[at[left]] == keys[left]
-            stored[at[left[placed]]] = values[left[placed]]
-            left = left[~placed]
-            at[left] = (at[left] + 1) & (size - 1)
-        return _Table(slots, stored)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's value, or 0, and whether it is there."""
-        at = (mix(keys) & np.uint64(len(self.keys) - 1)).astype(np.int64)
-        slot = self.keys[at]
-        found = slot == keys
-        values = np.where(found, self.values[at], np.float32(0))
-        left = np.flatnonzero(~found & (slot != 0))
-        at = at[left]
-        while len(left):
-            at = (at + 1) & (len(self.keys) - 1)
-            slot = self.keys[at]
-            hit = slot == keys[left]
-            found[left[hit]] = True
-            values[left[hit]] = self.values[at[hit]]
-            on = ~hit & (slot != 0)
-            left, at = left[on], at[on]
-        return values, found
-
-
-class SuffixTree(NamedTuple):
-    """Log10 probabilities of a class after each retained context, and the weight that each leaves to its parent."""
-
-    first: np.ndarray
-    classes: list[_Table]
-    escapes: list[_Table]
-
-
-def word_classes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Each word's class, from 1: by all of a word up to three bytes, else by the last two, which tell languages apart."""
-    sizes = ends - starts
-    code = data[ends - 1].astype(np.uint64) | data[np.maximum(ends - 2, starts)].astype(np.uint64) << np.uint64(8)
-    code |= np.where(sizes <= 3, data[starts], 0).astype(np.uint64) << np.uint64(16)
-    code |= np.minimum(sizes, 4).astype(np.uint64) << np.uint64(24)
-    return (mix(code) % np.uint64(_CLASSES)).astype(np.uint8) + np.uint8(1)
-
-
-def _in_context(classes: np.ndarray, row_words: np.ndarray) -> np.ndarray:
-    """Keys of every token's class with those before it. A row's tokens are its words and an end; before it stand ends."""
-    rows = len(row_words) - 1
-    stream = np.full(len(classes) + rows * (_DEPTH + 1), _END, np.uint64)
-    row = np.repeat(np.arange(rows), np.diff(row_words))
-    stream[np.arange(len(classes)) + row * (_DEPTH + 1) + _DEPTH] = classes
-    keys = stream.copy()
-    for back in range(1, _DEPTH + 1):
-        keys[back:] |= stream[:-back] << np.uint64(8 * back)
-    is_token = np.ones(len(stream), bool)
-    is_token[(row_words[:-1] + np.arange(rows) * (_DEPTH + 1))[:, None] + np.arange(_DEPTH)] = False
-    return keys[is_token]
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words with their class, and, with class 0, of classes in context."""
-    for batch in batches:
-        for _, data, offsets in text_blocks(batch, "text", 8 << 20):
-            data = lower_ascii(data)
-            starts, ends, row_words = word_spans(data, offsets)
-            classes = word_classes(data, starts, ends)
-            keys, counts = _grouped(_in_context(classes, row_words), None)
-            words = word_hashes(data, starts, ends)
-            order = np.argsort(words)
-            words = words[order]
-            begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(words)), bool), words[1:] != words[:-1])))
-            yield pa.record_batch(
-                {
-                    "class": np.concatenate([np.zeros(len(keys), np.int32), classes[order][begins].astype(np.int32)]),
-                    "key": np.concatenate([keys, words[begins]]).view(np.int64),
-                    "count": np.concatenate([counts, np.diff(np.append(begins, len(words)))]),
-                }
+from clickflow.llm.blocks import BLOCK, answer, ask, block_number
+from clickflow.llm.components import saved
+from clickflow.llm.words import bundles, distinct, lower_ascii, mix, text_blocks, word_hashes, word_spans
+
+#: A context of so many words at most.
+DEPTH = 2
+DISCOUNT = 0.5
+_BLOCK_BYTES = 8 << 20
+_MOST_PARTS = 4096
+#: Stands for the end of a text, and before its first word.
+_END = np.uint64(1)
+#: A run's key has its context in the upper 36 bits and its last word in the others.
+_WORD_BITS = np.uint64(28)
+#: Expected counts travel as whole numbers: so many steps for a factor of ten, from 10 ** -16 up.
+_STEPS, _LOWEST = 16, 16
+
+
+def packed(keys: np.ndarray, *numbers: np.ndarray) -> bytes:
+    """Ascending 64-bit keys and whole numbers for each, compressed byte by byte of equal weight."""
+    columns = np.stack([np.diff(keys, prepend=np.uint64(0)), *(n.astype(np.uint64) for n in numbers)])
+    return zstandard.compress(columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes())
+
+
+def unpacked(stored: bytes, numbers: int) -> np.ndarray:
+    """A row of keys and a row for each column of numbers."""
+    planes = np.frombuffer(zstandard.decompress(stored), np.uint8).reshape(numbers + 1, 8, -1)
+    columns = planes.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    columns[0] = np.cumsum(columns[0], dtype=np.uint64)
+    return columns
+
+
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, or -1. Keys ascend."""
+    if not len(keys):
+        return np.full(len(wanted), -1.0)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at].astype(np.float64), -1.0)
+
+
+def _stored_blocks(docs: DataFrame, id_type: str) -> DataFrame:
+    """A row for each block: its documents without their texts, its distinct words, and all tokens as places among these."""
+
+    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for ordinal, rows in enumerate(bundles(batches, "text", _BLOCK_BYTES)):
+            tokens, sizes = [np.array([_END])], []
+            for batch in rows.to_batches():
+                for _, data, offsets in text_blocks(batch, "text"):
+                    data = lower_ascii(data)
+                    starts, ends, bounds = word_spans(data, offsets)
+                    tokens.append(np.insert(word_hashes(data, starts, ends), bounds[1:], _END))
+                    sizes.append(np.diff(bounds) + 1)
+            words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+            own = rows.select(["id", "trained"]).combine_chunks()
+            documents = pa.StructArray.from_arrays([own["id"].combine_chunks(), own["trained"].combine_chunks(), pa.array(np.concatenate(sizes))], ["id", "trained", "n_tokens"])
+            planes = places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([first + ordinal], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
+                    pa.array([packed(words)], pa.binary()), pa.array([zstandard.compress(planes.tobytes())], pa.binary()),
+                ],
+                [BLOCK, "documents", "words", "places"],
             )
 
+    return docs.mapInArrow(stored, f"{BLOCK} long, documents array<struct<id: {id_type}, trained: boolean, n_tokens: long>>, words binary, places binary")
+
+
+class _Block:
+    """A block's tokens with what the tree's answers so far say about them."""
+
+    def __init__(self, block: pa.Table):
+        self.number = block[BLOCK][0].as_py()
+        self.documents = block["documents"].combine_chunks().flatten()
+        self.words = unpacked(block["words"][0].as_py(), 0)[0]
+        planes = np.frombuffer(zstandard.decompress(block["places"][0].as_py()), np.uint8).reshape(4, -1)
+        self.places = np.ascontiguousarray(planes.T).view(np.uint32)[:, 0].astype(np.int64)
+        self.sizes = self.documents.field("n_tokens").to_numpy()
+        # The first token only stands before the first text.
+        self.trained = np.append(False, np.repeat(self.documents.field("trained").to_numpy(zero_copy_only=False), self.sizes))
+
+    def learn(self, answers: pa.Table, tokens: int, words: int, asking: int = DEPTH + 1) -> None:
+        """Sets each token's probability after the longest retained context, as far as the tree has grown.
+
+        While contexts of `asking` words are asked for, also sets these, how often each occurs, and the runs' keys.
+        """
+        runs = {level: [unpacked(stored.as_py(), 1) for stored in self._of(answers, level, "runs")] for level in range(DEPTH + 1)}
+        known = {level: np.concatenate(parts, axis=1) if parts else np.empty((2, 0), np.uint64) for level, parts in runs.items()}
+        known = {level: own[:, np.argsort(own[0])] for level, own in known.items()}
+        token = self.words[self.places]
+        self.counts = np.maximum(_found(*known[0], self.words), 0)[self.places]
+        self.base = (self.counts + 0.5) / (tokens + 0.5 * (words + 1))
+        self.chance, seen, keys, open_ = self.base, self.counts, token, np.ones(len(token), bool)
+        last = mix(token) >> (np.uint64(64) - _WORD_BITS)
+        for level in range(1, DEPTH + 1):
+            # What came before each token, and how often.
+            self.context = np.append(np.uint64(0), mix(keys[:-1]) >> _WORD_BITS)
+            self.around = np.append(0.0, seen[:-1])
+            self.open = open_ & (self.around > 0)
+            if level > 1:
+                self.open[1:] &= token[:-1] != _END
+            self.kept_before = seen > 0
+            self.keys = keys = self.context << _WORD_BITS | last
+            if level == asking:
+                break
+            own = self._of(answers, level, "context").to_numpy().view(np.uint64)
+            order = np.argsort(own)
+            taken = _found(own[order], self._of(answers, level, "taken").to_numpy()[order], self.context)
+            open_ = self.open & (taken >= 0)
+            seen = np.where(self.open, np.maximum(_found(*known[level], keys), 0), 0)
+            around = np.maximum(self.around, 1)
+            blended = np.maximum(seen - DISCOUNT, 0) / around + (1 - taken / around) * self.chance
+            self.chance = np.where(open_, blended, self.chance)
 
-def _grouped(keys: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys with the sums of their counts, or with how often they occur."""
-    if counts is None:
-        keys = np.sort(keys)
-    else:
+    @staticmethod
+    def _of(answers: pa.Table, level: int, column: str) -> pa.ChunkedArray:
+        return answers.filter(pc.equal(answers["level"], level))[column].drop_null()
+
+    def asked(self, keys: np.ndarray, counts: np.ndarray, expected: np.ndarray, contexts: np.ndarray, parts: int) -> pa.Table:
+        """Questions about ascending keys, one row for each part; the first row also asks for the contexts."""
+        part = (mix(keys) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        filled, begins = np.unique(part[order], return_index=True)
+        if not len(filled):
+            filled, begins = np.zeros(1, np.int32), np.zeros(1, int)
+        sent = [packed(keys[own], counts[own], expected[own]) for own in np.split(order, begins[1:])]
+        return pa.table(
+            {
+                BLOCK: pa.array(np.full(len(sent), self.number)), "part": filled, "runs": pa.array(sent, pa.binary()),
+                "contexts": pa.array([contexts.view(np.int64)] + [None] * (len(sent) - 1), pa.list_(pa.int64())),
+            }
+        )
+
+
+_QUESTIONS = f"{BLOCK} long, part int, runs binary, contexts array<long>"
+_COUNTS = f"{BLOCK} long, runs binary, contexts array<long>, context long, seen long, different long, divergence double"
+
+
+def _counted(asked: DataFrame, least: int, in_context: bool) -> DataFrame:
+    """Answers to the blocks with the runs seen `least` times, and for each context a part of its sums."""
+
+    def summed(part: pa.Table) -> pa.Table:
+        own = [unpacked(stored.as_py(), 2) for stored in part["runs"]]
+        keys, counts, expected = np.concatenate(own, axis=1)
         order = np.argsort(keys)
-        keys = keys[order]
-    begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
-    if counts is None:
-        return keys[begins], np.diff(np.append(begins, len(keys)))
-    return keys[begins], np.add.reduceat(counts[order], begins) if len(keys) else counts
-
-
-def grow_tree(keys: np.ndarray, counts: np.ndarray, least_context: float, least_class: float, divergence: float = 4.0) -> SuffixTree:
-    """Grows the tree from counts of classes with `_DEPTH` classes before them, one more class of context at a time.
-
-    A context is retained if it occurs `least_context` times and its next classes diverge from what its
-    parent predicts: their log-likelihood ratio must reach `divergence` for each class. Classes seen
-    less than `least_class` times after it are left to the parent, as are discounts.
-    """
-    own, seen = _grouped(keys & np.uint64(0xFF), counts)
-    first = np.zeros(256)
-    first[1 : _END + 1] = 0.5
-    first[own.astype(int)] += seen
-    tree = SuffixTree(np.log10(np.maximum(first, 1e-300) / first.sum()), [], [])
-    for depth in range(1, _DEPTH + 1):
-        own, times = _grouped(keys & np.uint64((1 << 8 * (depth + 1)) - 1), counts)
-        context = own >> np.uint64(8)
-        begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(own)), bool), context[1:] != context[:-1])))
-        total = np.repeat(np.add.reduceat(times, begins), np.diff(np.append(begins, len(own)))) if len(own) else times
-        kept = (total >= least_context) & (times >= least_class)
-        own, context, times, total = own[kept], context[kept], times[kept], total[kept]
-        if not len(own):
-            break
-        begins = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
-        spread = np.diff(np.append(begins, len(own)))
-        parent = 10 ** log_chances(tree, own)
-        escape = 1 - np.add.reduceat(times - _DISCOUNT, begins) / total[begins]
-        chance = (times - _DISCOUNT) / total + np.repeat(escape, spread) * parent
-        ratio = np.add.reduceat(times * np.log(chance / parent), begins)
-        telling = ratio >= divergence * spread
-        rows = np.repeat(telling, spread)
-        tree.classes.append(_Table.of(own[rows], np.log10(chance[rows])))
-        tree.escapes.append(_Table.of(context[begins][telling] + np.uint64(1 << 56), np.log10(escape[telling])))
-    return tree
-
-
-def log_chances(tree: SuffixTree, keys: np.ndarray) -> np.ndarray:
-    """Each class's log10 probability after the longest retained suffix of the classes before it."""
-    out = np.zeros(len(keys), np.float64)
-    left = np.arange(len(keys))
-    for depth in range(len(tree.classes), 0, -1):
-        own = keys[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
-        value, found = tree.classes[depth - 1].find(own)
-        out[left] += value
-        left, own = left[~found], own[~found]
-        out[left] += tree.escapes[depth - 1].find((own >> np.uint64(8)) + np.uint64(1 << 56))[0]
-    out[left] += tree.first[(keys[left] & np.uint64(0xFF)).astype(np.int64)]
-    return out
-
-
-class Learnt(NamedTuple):
-    """The tree, the log10 of each class's smoothed count of words, and the corpus's texts, tokens and distinct tokens."""
-
-    tree: SuffixTree
-    class_sizes: np.ndarray
-    texts: int
-    tokens: int
-    distinct: int
-
-
-def learn(training: DataFrame, least_context: int = 50, least_class: int = 2) -> Learnt:
-    """Learns from all texts (column `text`).
-
-    The tree has at most 127 classes in contexts of two, about two million counts, whatever the corpus;
-    words are counted on the executors and only their number by class comes back.
-    """
-    by_word = training.select("text").mapInArrow(_counted, "class int, key long, count long").groupBy("class", "key").agg(F.sum("count").alias("count"))
-    rows = (
-        by_word.groupBy("class", F.when(F.col("class") == 0, F.col("key")).alias("key"))
-        .agg(F.sum("count").alias("count"), F.count("*").alias("distinct")).toArrow()
-    )
-    kind, counts, different = (rows.column(c).to_numpy() for c in ("class", "count", "distinct"))
-    context = kind == 0
-    keys = rows.column("key").fill_null(0).to_numpy()[context].view(np.uint64)
-    sizes = np.full(256, 0.5)
-    sizes[kind[~context]] += counts[~context] + 0.5 * different[~context]
-    texts = int(counts[context][keys & np.uint64(0xFF) == _END].sum())
-    tree = grow_tree(keys, counts[context], least_context, least_class)
-    return Learnt(tree, np.log10(sizes), texts, int(counts[context].sum()), int(different[~context].sum()) + (texts > 0))
-
-
-def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        begins = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)])
+        totals = np.add.reduceat(counts[order], begins) if len(keys) else counts
+        kept = totals >= least
+        keys, totals, expected = keys[order][begins][kept], totals[kept], expected[order][begins][kept]
+        answers = []
+        for asked_keys, _, _ in own:
+            found = _found(keys, totals, asked_keys)
+            answers.append(packed(asked_keys[found > 0], found[found > 0]))
+        seen, likely = totals.astype(np.float64), 10.0 ** (expected.astype(np.float64) / _STEPS - _LOWEST)
+        divergence = seen * np.log(seen / likely) - seen + likely
+        context = keys >> _WORD_BITS if in_context else np.zeros(len(keys), np.uint64)
+        first = np.flatnonzero(np.append(True, context[1:] != context[:-1])[: len(context)])
+        sums = [np.add.reduceat(x, first) if len(first) else x for x in (totals.astype(np.int64), np.ones(len(keys), np.int64), divergence)]
+        blank, more = [None] * len(first), [None] * len(own)
+        return pa.table(
+            {
+                BLOCK: pa.array(part[BLOCK].to_pylist() + blank, pa.int64()), "runs": pa.array(answers + blank, pa.binary()),
+                "contexts": pa.concat_arrays([part["contexts"].combine_chunks().cast(pa.list_(pa.int64())), pa.array(blank, pa.list_(pa.int64()))]),
+                "context": pa.array(more + context[first].astype(np.int64).tolist(), pa.int64()), "seen": pa.array(more + sums[0].tolist(), pa.int64()),
+                "different": pa.array(more + sums[1].tolist(), pa.int64()), "divergence": pa.array(more + sums[2].tolist(), pa.float64()),
+            }
+        )
+
+    return saved(asked.groupBy("part").applyInArrow(summed, _COUNTS))
+
+
+def score_texts(
+    docs: DataFrame, training: str, id_column: str = "doc_id", text_column: str = "text", least_context: int = 20, least_next: int = 2, divergence: float = 2.0
+) -> DataFrame:
     """Scores all texts by a model of those for which the SQL condition `training` holds.
 
     Tokens are words (runs of characters other than the space and the ASCII controls 9 to 13, A-Z in
-    lower case) and one end per text. The suffix tree gives the probability of a token's class after the
-    longest retained context of classes, the corpus's counts that of the word within its class. Half a
-    count goes to each word, and to all unseen words of a class together.
+    lower case) and one end per text. A context of one or two words is retained if it occurs `least_context`
+    times, its own suffix is retained, and the words seen `least_next` times after it differ from what the
+    suffix predicts: their deviance must reach `divergence` for each. A token's probability comes from the
+    longest retained context; what is discounted there goes to the next shorter one, at last to word counts.
+    Word counts are exact up to equal 64-bit hashes, contexts up to equal hashes of 36 bits.
 
     Returns the id, `trained`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`,
-    `base_score` (log10 probability by word counts alone, smoothed in the same way) and `score`. Null
-    texts are empty; a null condition counts as false. Every row gives a row.
+    `base_score` (log10 probability by smoothed word counts alone) and `score`. Null texts are empty; a null
+    condition counts as false. Every row gives a row, repeated ones too. A text of any length is scored whole
+    by one task, which holds about 100 bytes for each of its words.
     """
+    kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(F.expr(training), F.lit(False)).alias("trained"))
-    learnt = learn(rows.where("trained"))
-    model = docs.sparkSession.sparkContext.broadcast(learnt)
-    blocks = in_blocks(rows, "id", per_partition=1)
-
-    def words_of(table: pa.Table):
-        for batch in table.combine_chunks().to_batches():
-            for own, data, offsets in text_blocks(batch, "text"):
-                data = lower_ascii(data)
-                starts, ends, row_words = word_spans(data, offsets)
-                yield own, row_words, word_hashes(data, starts, ends), word_classes(data, starts, ends)
-
-    def counts_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, trained = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for own, row_words, words, _ in words_of(table):
-            keys.append(words)
-            trained.append(np.repeat(own.column("trained").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(row_words)))
-        return _grouped(np.concatenate(keys), np.concatenate(trained))
-
-    def ask_counts(table: pa.Table) -> pa.Table:
-        keys, counts = counts_of(table)
-        return pa.table({"key": keys.view(np.int64), BLOCK: np.full(len(keys), table.column(BLOCK)[0].as_py(), np.int32), "count": counts})
-
-    by_key = Window.partitionBy("key")
-    answers = (
-        ask(blocks, ask_counts, f"key long, {BLOCK} int, count long")
-        .withColumns({"total": F.sum("count").over(by_key), "askers": F.count("*").over(by_key)})
-        .where("askers > 1 and total > count").select("key", BLOCK, "total")
-    )
-
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known = model.value
-        keys, counts = counts_of(table)
-        counts[np.searchsorted(keys, answers.column("key").to_numpy().view(np.uint64))] = answers.column("total").to_numpy()
-        base_size = np.log10(known.tokens + 0.5 * (known.distinct + 1))
-        out = []
-        for own, row_words, words, classes in words_of(table):
-            first = row_words[:-1] + np.arange(len(own))
-            ends = row_words[1:] + np.arange(len(own))
-            inner = np.ones(len(words) + len(own), bool)
-            inner[ends] = False
-            seen = np.full(len(inner), known.texts)
-            seen[inner] = counts[np.searchsorted(keys, words)]
-            count = np.log10(seen + 0.5)
-            chance = log_chances(known.tree, _in_context(classes, row_words))
-            chance[inner] += count[inner] - known.class_sizes[classes]
-            sums = {"n_known": (seen > 0).astype(np.int64), "base_score": count - base_size, "score": chance}
-            out.append(
-                pa.table(
-                    {"id": own.column("id"), "trained": own.column("trained"), "n_tokens": np.diff(row_words) + 1}
-                    | {name: np.add.reduceat(values, first) for name, values in sums.items()}
-                )
-            )
-        return pa.concat_tables(out)
+    number = block_number(rows, "text", _BLOCK_BYTES)
+    parts = min(_MOST_PARTS, number)
+    blocks = saved(_stored_blocks(rows, kind))
+
+    def word_questions(table: pa.Table) -> pa.Table:
+        own = _Block(table)
+        counts = np.bincount(own.places[own.trained], minlength=len(own.words))
+        return own.asked(own.words, counts, np.full(len(counts), _STEPS * _LOWEST), np.empty(0, np.uint64), parts)
+
+    counted = _counted(ask(blocks, word_questions, _QUESTIONS), 1, in_context=False)
+    tokens, words = (n or 0 for n in counted.agg(F.sum("seen"), F.sum("different")).first())
+    columns = [BLOCK, "level", "runs", "context", "taken"]
+
+    def runs_of(counts: DataFrame, level: int) -> DataFrame:
+        return counts.where(f"{BLOCK} is not null").select(BLOCK, F.lit(level).alias("level"), "runs", F.lit(None).cast("long").alias("context"), F.lit(None).cast("double").alias("taken"))
+
+    def run_questions(level: int):
+        def questions(table: pa.Table, known: pa.Table) -> pa.Table:
+            own = _Block(table)
+            own.learn(known, tokens, words, level)
+            frequent = own.open & (own.around >= least_context)
+            at = np.flatnonzero(frequent & own.kept_before & (own.counts >= least_next))
+            keys, first, which = np.unique(own.keys[at], return_index=True, return_inverse=True)
+            counts = np.bincount(which, weights=own.trained[at], minlength=len(keys))
+            expected = np.log10(np.maximum(own.around * own.chance, 1e-15))[at][first]
+            return own.asked(keys, counts, np.rint(_STEPS * (expected + _LOWEST)), distinct(own.context[frequent]), parts)
+
+        return questions
+
+    answers = runs_of(counted, 0)
+    for level in range(1, DEPTH + 1):
+        counted = _counted(answer(blocks, answers, run_questions(level), _QUESTIONS), least_next, in_context=True)
+        retained = (
+            counted.where("context is not null").groupBy("context")
+            .agg(F.sum("seen").alias("seen"), F.sum("different").alias("different"), F.sum("divergence").alias("divergence"))
+            .where(F.col("divergence") >= divergence * F.col("different"))
+            .select("context", (F.col("seen") - DISCOUNT * F.col("different")).alias("taken"))
+        )
+        contexts = counted.select(BLOCK, F.explode("contexts").alias("context")).join(retained, "context")
+        answers = answers.unionByName(runs_of(counted, level)).unionByName(
+            contexts.select(BLOCK, F.lit(level).alias("level"), F.lit(None).cast("binary").alias("runs"), "context", "taken").select(columns)
+        )
+
+    def score(table: pa.Table, known: pa.Table) -> pa.Table:
+        own = _Block(table)
+        own.learn(known, tokens, words)
+        first = np.cumsum(own.sizes) - own.sizes
+        sums = {"n_known": (own.counts > 0).astype(np.int64), "base_score": np.log10(own.base), "score": np.log10(own.chance)}
+        return pa.table(
+            {"id": own.documents.field("id"), "trained": own.documents.field("trained"), "n_tokens": own.sizes}
+            | {name: np.add.reduceat(values[1:], first) for name, values in sums.items()}
+        )
 
-    kind = docs.schema[id_column].dataType.simpleString()
     scored = answer(blocks, answers, score, f"id {kind}, trained boolean, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(
-        F.col("id").alias(id_column), "trained", "n_tokens", "n_known", F.lit(learnt.tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    return scored.select(F.col("id").alias(id_column), "trained", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

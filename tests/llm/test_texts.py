@@ -112,6 +112,64 @@ def test_scores_follow_word_counts(spark):
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
 
 
+def plain_tree_score(training, text, least_context, least_next, divergence):
+    """The log10 probability of a text by a suffix tree over tuples of words."""
+    runs = Counter()
+    for own in training:
+        tokens = ["\n", *own.split(), "\n"]
+        runs.update(tuple(tokens[at - size : at + 1]) for at in range(1, len(tokens)) for size in range(3) if at >= size)
+    words = {run: n for run, n in runs.items() if len(run) == 1}
+    total = sum(words.values())
+
+    def chance(context, word):
+        if not context:
+            return (words.get((word,), 0) + 0.5) / (total + 0.5 * (len(words) + 1))
+        shorter = chance(context[1:], word)
+        around = runs[context]
+        if around < least_context or len(context) == 2 and not following(context[1:]):
+            return shorter
+        after = following(context)
+        if not after:
+            return shorter
+        return max(after.get(word, 0) - 0.5, 0) / around + (0.5 * len(after) + around - sum(after.values())) / around * shorter
+
+    def following(context):
+        if context not in known:
+            after = {run[-1]: n for run, n in runs.items() if run[:-1] == context and n >= least_next and words[run[-1:]] >= least_next}
+            if len(context) == 2:
+                after = {word: n for word, n in after.items() if word in following(context[1:])}
+            likely = {word: runs[context] * chance(context[1:], word) for word in after}
+            deviance = sum(n * math.log(n / likely[word]) - n + likely[word] for word, n in after.items())
+            known[context] = after if runs[context] >= least_context and deviance >= divergence * len(after) else {}
+        return known[context]
+
+    known = {}
+    tokens = ["\n", *text.split(), "\n"]
+    return sum(math.log10(chance(tuple(tokens[max(0, at - 2) : at]), tokens[at])) for at in range(1, len(tokens)))
+
+
+def test_scores_equal_a_plain_suffix_tree(spark):
+    # Made-up texts in which some words depend on the two before them.
+    draw = random.Random(5)
+    texts = []
+    for _ in range(400):
+        words = []
+        for _ in range(draw.randrange(30)):
+            follows = {("a", "b"): "c", ("c", "b"): "d"}.get(tuple(words[-2:]))
+            words.append(follows if follows and draw.random() < 0.8 else draw.choice("aaabbbcdefgh"))
+        texts.append(" ".join(words))
+    frame = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    found = {r.id: r.score for r in score_texts(frame, "id >= 60", "id", least_context=30, least_next=3, divergence=1.0).collect()}
+    for i in range(60):
+        assert math.isclose(found[i], plain_tree_score(texts[60:], texts[i], 30, 3, 1.0), rel_tol=1e-3), i
+
+
+def test_empty_corpora_have_no_scores(spark):
+    assert score_texts(spark.createDataFrame([], "doc_id long, text string"), "true").collect() == []
+    row = score_texts(spark.createDataFrame([(None, "a b"), (None, "a b")], "doc_id long, text string"), "null").collect()[0]
+    assert (row.trained, row.n_tokens, row.n_known, row.train_tokens) == (False, 3, 0, 0)
+
+
 def test_conversations_in_parts_keep_their_rows(spark):
     # Made-up turns. Every conversation ends where an Arrow batch of two turns does.
     turns = [(c, t, ("user", "assistant")[t % 2], f"text {c} {t}") for c in range(12) for t in range(2 + 2 * (c % 3))]
