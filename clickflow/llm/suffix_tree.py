@@ -25,8 +25,12 @@ from clickflow.llm.words import bundles, distinct, lower_ascii, mix, text_blocks
 #: A context of so many words at most.
 DEPTH = 2
 DISCOUNT = 0.5
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 16 << 20
 _MOST_PARTS = 4096
+#: A context's runs go to one part, those of a frequent one to a part for each so many occurrences.
+_SHARE = 1 << 18
+#: So many retained contexts are sent to all tasks; more are joined by shuffling.
+_BROADCAST_CONTEXTS = 500_000
 #: Stands for the end of a text, and before its first word.
 _END = np.uint64(1)
 #: A run's key has its context in the upper 36 bits and its last word in the others.
@@ -85,6 +89,20 @@ def _stored_blocks(docs: DataFrame, id_type: str) -> DataFrame:
     return docs.mapInArrow(stored, f"{BLOCK} long, documents array<struct<id: {id_type}, trained: boolean, n_tokens: long>>, words binary, places binary")
 
 
+def _in_place(blocks: DataFrame, number: int) -> DataFrame:
+    """The blocks, saved by their number, so that answers come to them and they are never shuffled again.
+
+    Spark forgets how saved rows are dealt if it may change the plan while it runs.
+    """
+    conf = blocks.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return saved(blocks.repartition(max(min(2 * number, 20_000), int(conf.get("spark.sql.shuffle.partitions"))), BLOCK))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 class _Block:
     """A block's tokens with what the tree's answers so far say about them."""
 
@@ -98,6 +116,10 @@ class _Block:
         # The first token only stands before the first text.
         self.trained = np.append(False, np.repeat(self.documents.field("trained").to_numpy(zero_copy_only=False), self.sizes))
 
+    def own_counts(self) -> np.ndarray:
+        """How often each distinct word stands in the block's training texts."""
+        return np.bincount(self.places[self.trained], minlength=len(self.words))
+
     def learn(self, answers: pa.Table, tokens: int, words: int, asking: int = DEPTH + 1) -> None:
         """Sets each token's probability after the longest retained context, as far as the tree has grown.
 
@@ -107,7 +129,8 @@ class _Block:
         known = {level: np.concatenate(parts, axis=1) if parts else np.empty((2, 0), np.uint64) for level, parts in runs.items()}
         known = {level: own[:, np.argsort(own[0])] for level, own in known.items()}
         token = self.words[self.places]
-        self.counts = np.maximum(_found(*known[0], self.words), 0)[self.places]
+        # No answer about a word means that no other block has learnt from it.
+        self.counts = np.maximum(_found(*known[0], self.words), self.own_counts())[self.places]
         self.base = (self.counts + 0.5) / (tokens + 0.5 * (words + 1))
         self.chance, seen, keys, open_ = self.base, self.counts, token, np.ones(len(token), bool)
         last = mix(token) >> (np.uint64(64) - _WORD_BITS)
@@ -135,9 +158,9 @@ class _Block:
     def _of(answers: pa.Table, level: int, column: str) -> pa.ChunkedArray:
         return answers.filter(pc.equal(answers["level"], level))[column].drop_null()
 
-    def asked(self, keys: np.ndarray, counts: np.ndarray, expected: np.ndarray, contexts: np.ndarray, parts: int) -> pa.Table:
-        """Questions about ascending keys, one row for each part; the first row also asks for the contexts."""
-        part = (mix(keys) % np.uint64(parts)).astype(np.int32)
+    def asked(self, keys: np.ndarray, groups: np.ndarray, counts: np.ndarray, expected: np.ndarray, contexts: np.ndarray, parts: int) -> pa.Table:
+        """Questions about ascending keys, one row for each part, with whole groups; the first row also asks for the contexts."""
+        part = (mix(groups) % np.uint64(parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         filled, begins = np.unique(part[order], return_index=True)
         if not len(filled):
@@ -167,9 +190,10 @@ def _counted(asked: DataFrame, least: int, in_context: bool) -> DataFrame:
         kept = totals >= least
         keys, totals, expected = keys[order][begins][kept], totals[kept], expected[order][begins][kept]
         answers = []
-        for asked_keys, _, _ in own:
+        for asked_keys, own_counts, _ in own:
             found = _found(keys, totals, asked_keys)
-            answers.append(packed(asked_keys[found > 0], found[found > 0]))
+            news = found > (0 if in_context else own_counts)
+            answers.append(packed(asked_keys[news], found[news]))
         seen, likely = totals.astype(np.float64), 10.0 ** (expected.astype(np.float64) / _STEPS - _LOWEST)
         divergence = seen * np.log(seen / likely) - seen + likely
         context = keys >> _WORD_BITS if in_context else np.zeros(len(keys), np.uint64)
@@ -209,12 +233,12 @@ def score_texts(
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(F.expr(training), F.lit(False)).alias("trained"))
     number = block_number(rows, "text", _BLOCK_BYTES)
     parts = min(_MOST_PARTS, number)
-    blocks = saved(_stored_blocks(rows, kind))
+    blocks = _in_place(_stored_blocks(rows, kind), number)
 
     def word_questions(table: pa.Table) -> pa.Table:
         own = _Block(table)
-        counts = np.bincount(own.places[own.trained], minlength=len(own.words))
-        return own.asked(own.words, counts, np.full(len(counts), _STEPS * _LOWEST), np.empty(0, np.uint64), parts)
+        counts = own.own_counts()
+        return own.asked(own.words, own.words, counts, np.full(len(counts), _STEPS * _LOWEST), np.empty(0, np.uint64), parts)
 
     counted = _counted(ask(blocks, word_questions, _QUESTIONS), 1, in_context=False)
     tokens, words = (n or 0 for n in counted.agg(F.sum("seen"), F.sum("different")).first())
@@ -232,7 +256,8 @@ def score_texts(
             keys, first, which = np.unique(own.keys[at], return_index=True, return_inverse=True)
             counts = np.bincount(which, weights=own.trained[at], minlength=len(keys))
             expected = np.log10(np.maximum(own.around * own.chance, 1e-15))[at][first]
-            return own.asked(keys, counts, np.rint(_STEPS * (expected + _LOWEST)), distinct(own.context[frequent]), parts)
+            groups = (keys >> _WORD_BITS) + (keys % (1 + own.around[at][first] // _SHARE).astype(np.uint64) << np.uint64(40))
+            return own.asked(keys, groups, counts, np.rint(_STEPS * (expected + _LOWEST)), distinct(own.context[frequent]), parts)
 
         return questions
 
@@ -245,6 +270,9 @@ def score_texts(
             .where(F.col("divergence") >= divergence * F.col("different"))
             .select("context", (F.col("seen") - DISCOUNT * F.col("different")).alias("taken"))
         )
+        retained = saved(retained)
+        if retained.count() <= _BROADCAST_CONTEXTS:
+            retained = F.broadcast(retained)
         contexts = counted.select(BLOCK, F.explode("contexts").alias("context")).join(retained, "context")
         answers = answers.unionByName(runs_of(counted, level)).unionByName(
             contexts.select(BLOCK, F.lit(level).alias("level"), F.lit(None).cast("binary").alias("runs"), "context", "taken").select(columns)
