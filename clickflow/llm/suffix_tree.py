@@ -31,6 +31,8 @@ _MOST_PARTS = 4096
 _SHARE = 1 << 18
 #: So many retained contexts are sent to all tasks; more are joined by shuffling.
 _BROADCAST_CONTEXTS = 500_000
+#: So many keys are looked up at a time, to save memory.
+_LOOKED_UP = 1 << 18
 #: Stands for the end of a text, and before its first word.
 _END = np.uint64(1)
 #: A run's key has its context in the upper 36 bits and its last word in the others.
@@ -57,8 +59,13 @@ def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarr
     """The value of each wanted key, or -1. Keys ascend."""
     if not len(keys):
         return np.full(len(wanted), -1.0)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at].astype(np.float64), -1.0)
+    out = np.full(len(wanted), -1.0)
+    for begin in range(0, len(wanted), _LOOKED_UP):
+        part = wanted[begin : begin + _LOOKED_UP]
+        at = np.minimum(np.searchsorted(keys, part), len(keys) - 1)
+        hit = keys[at] == part
+        out[begin : begin + _LOOKED_UP][hit] = values[at[hit]]
+    return out
 
 
 def _stored_blocks(docs: DataFrame, id_type: str) -> DataFrame:
@@ -111,7 +118,7 @@ class _Block:
         self.documents = block["documents"].combine_chunks().flatten()
         self.words = unpacked(block["words"][0].as_py(), 0)[0]
         planes = np.frombuffer(zstandard.decompress(block["places"][0].as_py()), np.uint8).reshape(4, -1)
-        self.places = np.ascontiguousarray(planes.T).view(np.uint32)[:, 0].astype(np.int64)
+        self.places = np.ascontiguousarray(planes.T).view(np.int32)[:, 0]
         self.sizes = self.documents.field("n_tokens").to_numpy()
         # The first token only stands before the first text.
         self.trained = np.append(False, np.repeat(self.documents.field("trained").to_numpy(zero_copy_only=False), self.sizes))
@@ -147,12 +154,16 @@ class _Block:
                 break
             own = self._of(answers, level, "context").to_numpy().view(np.uint64)
             order = np.argsort(own)
-            taken = _found(own[order], self._of(answers, level, "taken").to_numpy()[order], self.context)
-            open_ = self.open & (taken >= 0)
-            seen = np.where(self.open, np.maximum(_found(*known[level], keys), 0), 0)
-            around = np.maximum(self.around, 1)
-            blended = np.maximum(seen - DISCOUNT, 0) / around + (1 - taken / around) * self.chance
-            self.chance = np.where(open_, blended, self.chance)
+            at = np.flatnonzero(self.open)
+            taken = _found(own[order], self._of(answers, level, "taken").to_numpy()[order], self.context[at])
+            seen = np.zeros(len(keys))
+            seen[at] = np.maximum(_found(*known[level], keys[at]), 0)
+            at, taken = at[taken >= 0], taken[taken >= 0]
+            open_ = np.zeros(len(keys), bool)
+            open_[at] = True
+            around = self.around[at]
+            self.chance = self.chance.copy() if level == 1 else self.chance
+            self.chance[at] = np.maximum(seen[at] - DISCOUNT, 0) / around + (1 - taken / around) * self.chance[at]
 
     @staticmethod
     def _of(answers: pa.Table, level: int, column: str) -> pa.ChunkedArray:
