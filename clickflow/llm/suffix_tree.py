@@ -238,7 +238,7 @@ def score_texts(
     Returns the id, `trained`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`,
     `base_score` (log10 probability by smoothed word counts alone) and `score`. Null texts are empty; a null
     condition counts as false. Every row gives a row, repeated ones too. A text of any length is scored whole
-    by one task, which holds about 100 bytes for each of its words.
+    by one task, which holds about 200 bytes for each of its words.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(F.expr(training), F.lit(False)).alias("trained"))
