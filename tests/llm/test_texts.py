@@ -13,7 +13,7 @@ from clickflow.llm.chat import format_conversations, formatted_digests
 from clickflow.llm.quality import fit_quality, score_quality
 from clickflow.llm.suffix_tree import score_texts
 from clickflow.llm.toxicity import learn_severity, score_severity
-from clickflow.llm.wrappers import extract_main_text
+from clickflow.llm.wrappers import align, extract_main_text, fold
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [None, "", " \n", "<|endoftext|>a<|startoftext|>", "Ünï ΣΑΣ é ẞ İx", "don't I'll x'S 12a3", "　a b\u0085c", "日本語 😀😀", "</w> a</w>b", "\x00a\x01", "é ́x", "ab" * 40_000]
@@ -66,6 +66,28 @@ def test_class_names_never_empty_a_page(spark):
     assert found == dict(enumerate(pages.values()))
 
 
+def test_wrappers_find_the_article_by_what_a_host_varies(spark):
+    # Made-up pages without telling tags or names. The last one has a short text and much beside it.
+    pages, texts = [], []
+    for k in range(12):
+        own = [f"Title {k}", *(f"Paragraph {k} {n} " + "word " * 60 for n in range(1 if k == 11 else 2 + k % 4))]
+        texts.append("\n\n".join(x.strip() for x in own))
+        quote = "<blockquote>Said once</blockquote>" if k == 5 else ""
+        texts[-1] += "\n\nSaid once" if k == 5 else ""
+        beside = "".join(f"<li>Link {k} {n}</li>" for n in range(80 if k == 11 else 2))
+        pages.append(f"<body><div><section><h1>{own[0]}</h1>{''.join(f'<p>{x}</p>' for x in own[1:])}{quote}<div>Tell a friend</div></section><ul>{beside}</ul></div></body>")
+    frame = spark.createDataFrame([(k, "http://h.example/", page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    for parts in (1, 5):
+        found = {r.page_id: r.text for r in extract_main_text(frame.repartition(parts)).collect()}
+        assert found == dict(enumerate(texts))
+
+
+def test_wrappers_mark_optional_and_repeated_slots():
+    one = fold([("h1", "", 1, "a"), ("p", "", 1, "b"), ("p", "", 2, "c"), ("div", "", 1, "d")])
+    two = fold([("h1", "", 1, "x"), ("p", "", 1, "b"), ("ul", "", 1, "e"), ("div", "", 1, "d")])
+    assert align(one, two) == [("h1", "", 2, ""), ("p", "+", 4, ""), ("ul", "?", 1, "e"), ("div", "", 2, "d")]
+
+
 def _labelled(bad_word, seed, rows=240):
     draw = random.Random(seed)
     plain = ["river", "stone", "walks", "under", "quiet", "light", "house", "green", "seven", "paper"]
