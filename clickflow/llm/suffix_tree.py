@@ -3,7 +3,8 @@
 The tree grows one word of context at a time. A context is extended only where it is frequent and where what
 follows it diverges from what its own suffix predicts. Its nodes grow with the corpus, so no task holds them all:
 documents lie in blocks of a few megabytes, a block sends each of its distinct word runs once, packed into parts
-by hash, and gets back the counts of those that the tree keeps.
+by hash, and gets back the counts of those that the tree keeps. As a block can tell again what it asked, answers
+name runs by their places among the questions.
 """
 
 from __future__ import annotations
@@ -113,7 +114,8 @@ def _in_place(blocks: DataFrame, number: int) -> DataFrame:
 class _Block:
     """A block's tokens with what the tree's answers so far say about them."""
 
-    def __init__(self, block: pa.Table):
+    def __init__(self, block: pa.Table, parts: int, least_context: int, least_next: int):
+        self.parts, self.least_context, self.least_next = parts, least_context, least_next
         self.number = block[BLOCK][0].as_py()
         self.documents = block["documents"].combine_chunks().flatten()
         self.words = unpacked(block["words"][0].as_py(), 0)[0]
@@ -130,14 +132,11 @@ class _Block:
     def learn(self, answers: pa.Table, tokens: int, words: int, asking: int = DEPTH + 1) -> None:
         """Sets each token's probability after the longest retained context, as far as the tree has grown.
 
-        While contexts of `asking` words are asked for, also sets these, how often each occurs, and the runs' keys.
+        Also sets the runs asked for last, those with contexts of `asking` words while the tree still grows.
         """
-        runs = {level: [unpacked(stored.as_py(), 1) for stored in self._of(answers, level, "runs")] for level in range(DEPTH + 1)}
-        known = {level: np.concatenate(parts, axis=1) if parts else np.empty((2, 0), np.uint64) for level, parts in runs.items()}
-        known = {level: own[:, np.argsort(own[0])] for level, own in known.items()}
         token = self.words[self.places]
         # No answer about a word means that no other block has learnt from it.
-        self.counts = np.maximum(_found(*known[0], self.words), self.own_counts())[self.places]
+        self.counts = np.maximum(self._answered(answers, 0, self.words), self.own_counts())[self.places]
         self.base = (self.counts + 0.5) / (tokens + 0.5 * (words + 1))
         self.chance, seen, keys, open_ = self.base, self.counts, token, np.ones(len(token), bool)
         last = mix(token) >> (np.uint64(64) - _WORD_BITS)
@@ -148,8 +147,12 @@ class _Block:
             self.open = open_ & (self.around > 0)
             if level > 1:
                 self.open[1:] &= token[:-1] != _END
-            self.kept_before = seen > 0
-            self.keys = keys = self.context << _WORD_BITS | last
+            keys = self.context << _WORD_BITS | last
+            self.frequent = self.open & (self.around >= self.least_context)
+            self.asking = np.flatnonzero(self.frequent & (seen > 0) & (self.counts >= self.least_next))
+            self.runs, self.first, self.which = np.unique(keys[self.asking], return_index=True, return_inverse=True)
+            shares = 1 + self.around[self.asking[self.first]] // _SHARE
+            self.groups = (self.runs >> _WORD_BITS) + (self.runs % shares.astype(np.uint64) << np.uint64(40))
             if level == asking:
                 break
             own = self._of(answers, level, "context").to_numpy().view(np.uint64)
@@ -157,7 +160,7 @@ class _Block:
             at = np.flatnonzero(self.open)
             taken = _found(own[order], self._of(answers, level, "taken").to_numpy()[order], self.context[at])
             seen = np.zeros(len(keys))
-            seen[at] = np.maximum(_found(*known[level], keys[at]), 0)
+            seen[self.asking] = self._answered(answers, level, self.groups)[self.which]
             at, taken = at[taken >= 0], taken[taken >= 0]
             open_ = np.zeros(len(keys), bool)
             open_[at] = True
@@ -169,24 +172,38 @@ class _Block:
     def _of(answers: pa.Table, level: int, column: str) -> pa.ChunkedArray:
         return answers.filter(pc.equal(answers["level"], level))[column].drop_null()
 
-    def asked(self, keys: np.ndarray, groups: np.ndarray, counts: np.ndarray, expected: np.ndarray, contexts: np.ndarray, parts: int) -> pa.Table:
-        """Questions about ascending keys, one row for each part, with whole groups; the first row also asks for the contexts."""
-        part = (mix(groups) % np.uint64(parts)).astype(np.int32)
+    def _dealt(self, groups: np.ndarray) -> dict[int, np.ndarray]:
+        """The places of the runs that each part is asked about, whole groups to one part."""
+        part = (mix(groups) % np.uint64(self.parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         filled, begins = np.unique(part[order], return_index=True)
-        if not len(filled):
-            filled, begins = np.zeros(1, np.int32), np.zeros(1, int)
-        sent = [packed(keys[own], counts[own], expected[own]) for own in np.split(order, begins[1:])]
+        return dict(zip(filled.tolist(), np.split(order, begins[1:]), strict=False))
+
+    def _answered(self, answers: pa.Table, level: int, groups: np.ndarray) -> np.ndarray:
+        """The count of each run asked for at a level, 0 where the tree has no news."""
+        counts = np.zeros(len(groups))
+        dealt = self._dealt(groups)
+        own = answers.filter(pc.and_(pc.equal(answers["level"], level), pc.is_valid(answers["runs"])))
+        for part, stored in zip(own["part"].to_pylist(), own["runs"], strict=True):
+            places, found = unpacked(stored.as_py(), 1)
+            if len(places):
+                counts[dealt[part][places.astype(np.int64)]] = found
+        return counts
+
+    def asked(self, keys: np.ndarray, groups: np.ndarray, counts: np.ndarray, expected: np.ndarray, contexts: np.ndarray) -> pa.Table:
+        """Questions about ascending keys, one row for each part; the first row also asks for the contexts."""
+        dealt = self._dealt(groups) or {0: np.empty(0, np.int64)}
+        sent = [packed(keys[own], counts[own], expected[own]) for own in dealt.values()]
         return pa.table(
             {
-                BLOCK: pa.array(np.full(len(sent), self.number)), "part": filled, "runs": pa.array(sent, pa.binary()),
+                BLOCK: pa.array(np.full(len(sent), self.number)), "part": pa.array(dealt, pa.int32()), "runs": pa.array(sent, pa.binary()),
                 "contexts": pa.array([contexts.view(np.int64)] + [None] * (len(sent) - 1), pa.list_(pa.int64())),
             }
         )
 
 
 _QUESTIONS = f"{BLOCK} long, part int, runs binary, contexts array<long>"
-_COUNTS = f"{BLOCK} long, runs binary, contexts array<long>, context long, seen long, different long, divergence double"
+_COUNTS = f"{BLOCK} long, part int, runs binary, contexts array<long>, context long, seen long, different long, divergence double"
 
 
 def _counted(asked: DataFrame, least: int, in_context: bool) -> DataFrame:
@@ -203,8 +220,8 @@ def _counted(asked: DataFrame, least: int, in_context: bool) -> DataFrame:
         answers = []
         for asked_keys, own_counts, _ in own:
             found = _found(keys, totals, asked_keys)
-            news = found > (0 if in_context else own_counts)
-            answers.append(packed(asked_keys[news], found[news]))
+            news = np.flatnonzero(found > (0 if in_context else own_counts))
+            answers.append(packed(news.astype(np.uint64), found[news]))
         seen, likely = totals.astype(np.float64), 10.0 ** (expected.astype(np.float64) / _STEPS - _LOWEST)
         divergence = seen * np.log(seen / likely) - seen + likely
         context = keys >> _WORD_BITS if in_context else np.zeros(len(keys), np.uint64)
@@ -213,7 +230,7 @@ def _counted(asked: DataFrame, least: int, in_context: bool) -> DataFrame:
         blank, more = [None] * len(first), [None] * len(own)
         return pa.table(
             {
-                BLOCK: pa.array(part[BLOCK].to_pylist() + blank, pa.int64()), "runs": pa.array(answers + blank, pa.binary()),
+                BLOCK: pa.array(part[BLOCK].to_pylist() + blank, pa.int64()), "part": pa.array(part["part"].to_pylist() + blank, pa.int32()), "runs": pa.array(answers + blank, pa.binary()),
                 "contexts": pa.concat_arrays([part["contexts"].combine_chunks().cast(pa.list_(pa.int64())), pa.array(blank, pa.list_(pa.int64()))]),
                 "context": pa.array(more + context[first].astype(np.int64).tolist(), pa.int64()), "seen": pa.array(more + sums[0].tolist(), pa.int64()),
                 "different": pa.array(more + sums[1].tolist(), pa.int64()), "divergence": pa.array(more + sums[2].tolist(), pa.float64()),
@@ -247,28 +264,25 @@ def score_texts(
     blocks = _in_place(_stored_blocks(rows, kind), number)
 
     def word_questions(table: pa.Table) -> pa.Table:
-        own = _Block(table)
+        own = _Block(table, parts, least_context, least_next)
         counts = own.own_counts()
-        return own.asked(own.words, own.words, counts, np.full(len(counts), _STEPS * _LOWEST), np.empty(0, np.uint64), parts)
+        return own.asked(own.words, own.words, counts, np.full(len(counts), _STEPS * _LOWEST), np.empty(0, np.uint64))
 
     counted = _counted(ask(blocks, word_questions, _QUESTIONS), 1, in_context=False)
     tokens, words = (n or 0 for n in counted.agg(F.sum("seen"), F.sum("different")).first())
-    columns = [BLOCK, "level", "runs", "context", "taken"]
+    columns = [BLOCK, "level", "part", "runs", "context", "taken"]
 
     def runs_of(counts: DataFrame, level: int) -> DataFrame:
-        return counts.where(f"{BLOCK} is not null").select(BLOCK, F.lit(level).alias("level"), "runs", F.lit(None).cast("long").alias("context"), F.lit(None).cast("double").alias("taken"))
+        return counts.where(f"{BLOCK} is not null").select(BLOCK, F.lit(level).alias("level"), "part", "runs", F.lit(None).cast("long").alias("context"), F.lit(None).cast("double").alias("taken"))
 
     def run_questions(level: int):
         def questions(table: pa.Table, known: pa.Table) -> pa.Table:
-            own = _Block(table)
+            own = _Block(table, parts, least_context, least_next)
             own.learn(known, tokens, words, level)
-            frequent = own.open & (own.around >= least_context)
-            at = np.flatnonzero(frequent & own.kept_before & (own.counts >= least_next))
-            keys, first, which = np.unique(own.keys[at], return_index=True, return_inverse=True)
-            counts = np.bincount(which, weights=own.trained[at], minlength=len(keys))
-            expected = np.log10(np.maximum(own.around * own.chance, 1e-15))[at][first]
-            groups = (keys >> _WORD_BITS) + (keys % (1 + own.around[at][first] // _SHARE).astype(np.uint64) << np.uint64(40))
-            return own.asked(keys, groups, counts, np.rint(_STEPS * (expected + _LOWEST)), distinct(own.context[frequent]), parts)
+            counts = np.bincount(own.which, weights=own.trained[own.asking], minlength=len(own.runs))
+            first = own.asking[own.first]
+            expected = np.log10(np.maximum(own.around[first] * own.chance[first], 1e-15))
+            return own.asked(own.runs, own.groups, counts, np.rint(_STEPS * (expected + _LOWEST)), distinct(own.context[own.frequent]))
 
         return questions
 
@@ -286,11 +300,11 @@ def score_texts(
             retained = F.broadcast(retained)
         contexts = counted.select(BLOCK, F.explode("contexts").alias("context")).join(retained, "context")
         answers = answers.unionByName(runs_of(counted, level)).unionByName(
-            contexts.select(BLOCK, F.lit(level).alias("level"), F.lit(None).cast("binary").alias("runs"), "context", "taken").select(columns)
+            contexts.select(BLOCK, F.lit(level).alias("level"), F.lit(None).cast("int").alias("part"), F.lit(None).cast("binary").alias("runs"), "context", "taken").select(columns)
         )
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        own = _Block(table)
+        own = _Block(table, parts, least_context, least_next)
         own.learn(known, tokens, words)
         first = np.cumsum(own.sizes) - own.sizes
         sums = {"n_known": (own.counts > 0).astype(np.int64), "base_score": np.log10(own.base), "score": np.log10(own.chance)}
