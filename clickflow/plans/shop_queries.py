@@ -1,4 +1,4 @@
-"""Searches, baskets, unpaid orders, user profiles and recommendations over the raw tables.
+"""Searches, baskets, unpaid orders, user profiles, segments and recommendations over the raw tables.
 
 The constants below the queries state in SQL for DuckDB, over the same tables as views, what each returns.
 """
@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators import ads, recommendations, shopping
+from clickflow.config import new_run_dir
+from clickflow.operators import ads, recommendations, segments, shopping
 from clickflow.plans.ad_queries import parse_ad_clicks
 from clickflow.plans.ad_sql import KEPT_CLICKS_CTE
 from clickflow.plans.session_queries import normalize_actions, scan_users
@@ -36,6 +37,13 @@ def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return shopping.user_profiles(scan_users(spark, base_dir), normalize_actions(spark, base_dir), clicks, ads.ban_batches(clicks))
 
 
+def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(user_id, segment) of every registered user, from profiles stored for the run."""
+    stored = new_run_dir(spark, "user_profiles")
+    user_profiles(spark, base_dir).select("user_id", *segments.COUNTS).write.parquet(stored)
+    return segments.user_segments(spark.read.parquet(stored))
+
+
 def catalogue_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """(date, user_id, category_id, product_id) of every click on a product of the catalogue."""
     clicks = normalize_actions(spark, base_dir).where(F.col("click_product_id").isNotNull())
