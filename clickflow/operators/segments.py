@@ -32,7 +32,9 @@ def user_segments(profiles: DataFrame, segments: int = SEGMENTS, starts: int = 8
         for name, column in logs.items()
     }
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
-    points = assembler.transform(combinations.withColumns(scaled)).select("features", "users").persist()
+    # K-means passes over its points hundreds of times, so small tables are few tasks.
+    tasks = 1 + combinations.count() // 50_000
+    points = assembler.transform(combinations.withColumns(scaled)).select("features", "users").coalesce(tasks).persist()
     try:
         models = [KMeans(k=segments, seed=seed, maxIter=50, weightCol="users").fit(points) for seed in range(starts)]
     finally:
