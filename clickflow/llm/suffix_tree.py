@@ -2,14 +2,14 @@
 
 The tree grows one word of context at a time. A context is extended only where it is frequent and where what
 follows it diverges from what its own suffix predicts. Its nodes grow with the corpus, so no task holds them all:
-documents lie in blocks of a few megabytes, a block sends each of its distinct word runs once, packed into parts
-by hash, and gets back the counts of those that the tree keeps. As a block can tell again what it asked, answers
-name runs by their places among the questions.
+documents lie in blocks of a few megabytes, a block sends each of its distinct contexts once with the words after it,
+packed into parts by hash. A part sees all that follows its contexts, so it also decides which of them the tree keeps.
+As a block can tell again what it asked, answers hold only numbers, in the order of the questions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,52 +21,53 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.blocks import BLOCK, answer, ask, block_number
 from clickflow.llm.components import saved
-from clickflow.llm.words import bundles, distinct, lower_ascii, mix, text_blocks, word_hashes, word_spans
+from clickflow.llm.words import bundles, lower_ascii, mix, text_blocks, word_hashes, word_spans
 
 #: A context of so many words at most.
 DEPTH = 2
 DISCOUNT = 0.5
 _BLOCK_BYTES = 16 << 20
 _MOST_PARTS = 4096
-#: A context's runs go to one part, those of a frequent one to a part for each so many occurrences.
+#: What follows a context goes to one part, for a frequent one to a part for each so many occurrences.
 _SHARE = 1 << 18
-#: So many retained contexts are sent to all tasks; more are joined by shuffling.
-_BROADCAST_CONTEXTS = 500_000
-#: So many keys are looked up at a time, to save memory.
-_LOOKED_UP = 1 << 18
 #: Stands for the end of a text, and before its first word.
 _END = np.uint64(1)
-#: A run's key has its context in the upper 36 bits and its last word in the others.
-_WORD_BITS = np.uint64(28)
+#: Contexts are told apart by 63 bits of hash; the last bit marks those that several parts share.
+_SHARED = np.uint64(1)
+#: The words after one context are told apart by 32 bits of hash.
+_WORD_BITS = np.uint64(32)
 #: Expected counts travel as whole numbers: so many steps for a factor of ten, from 10 ** -16 up.
 _STEPS, _LOWEST = 16, 16
 
 
-def packed(keys: np.ndarray, *numbers: np.ndarray) -> bytes:
-    """Ascending 64-bit keys and whole numbers for each, compressed byte by byte of equal weight."""
-    columns = np.stack([np.diff(keys, prepend=np.uint64(0)), *(n.astype(np.uint64) for n in numbers)])
-    return zstandard.compress(columns.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes())
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers from 0 up, compressed byte by byte of equal weight."""
+    small = [column.astype(np.min_scalar_type(int(column.max(initial=0)))) for column in columns]
+    shapes = np.array([len(small), *(x for column in small for x in (len(column), column.itemsize))], np.uint64)
+    return zstandard.compress(b"".join([shapes.tobytes(), *(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in small)]))
 
 
-def unpacked(stored: bytes, numbers: int) -> np.ndarray:
-    """A row of keys and a row for each column of numbers."""
-    planes = np.frombuffer(zstandard.decompress(stored), np.uint8).reshape(numbers + 1, 8, -1)
-    columns = planes.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
-    columns[0] = np.cumsum(columns[0], dtype=np.uint64)
+def unpacked(stored: bytes) -> list[np.ndarray]:
+    """The columns, in the smallest unsigned types that hold them."""
+    data = np.frombuffer(zstandard.decompress(stored), np.uint8)
+    number = int(data[:8].view(np.uint64)[0])
+    shapes = data[8 : 8 + 16 * number].view(np.uint64).astype(np.int64).reshape(number, 2)
+    columns, at = [], 8 + 16 * number
+    for length, size in shapes.tolist():
+        planes = data[at : at + length * size].reshape(size, length)
+        columns.append(planes.T.copy().view(f"u{size}").reshape(length))
+        at += length * size
     return columns
 
 
-def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key, or -1. Keys ascend."""
-    if not len(keys):
-        return np.full(len(wanted), -1.0)
-    out = np.full(len(wanted), -1.0)
-    for begin in range(0, len(wanted), _LOOKED_UP):
-        part = wanted[begin : begin + _LOOKED_UP]
-        at = np.minimum(np.searchsorted(keys, part), len(keys) - 1)
-        hit = keys[at] == part
-        out[begin : begin + _LOOKED_UP][hit] = values[at[hit]]
-    return out
+def _steps(values: np.ndarray) -> np.ndarray:
+    """Differences that `np.cumsum` of the same type turns back."""
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
+def _begins(values: np.ndarray) -> np.ndarray:
+    """Where each group of equal neighbours begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
 
 def _stored_blocks(docs: DataFrame, id_type: str) -> DataFrame:
@@ -89,7 +90,7 @@ def _stored_blocks(docs: DataFrame, id_type: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([first + ordinal], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
-                    pa.array([packed(words)], pa.binary()), pa.array([zstandard.compress(planes.tobytes())], pa.binary()),
+                    pa.array([packed(_steps(words))], pa.binary()), pa.array([zstandard.compress(planes.tobytes())], pa.binary()),
                 ],
                 [BLOCK, "documents", "words", "places"],
             )
@@ -118,126 +119,171 @@ class _Block:
         self.parts, self.least_context, self.least_next = parts, least_context, least_next
         self.number = block[BLOCK][0].as_py()
         self.documents = block["documents"].combine_chunks().flatten()
-        self.words = unpacked(block["words"][0].as_py(), 0)[0]
+        self.words = np.cumsum(unpacked(block["words"][0].as_py())[0], dtype=np.uint64)
         planes = np.frombuffer(zstandard.decompress(block["places"][0].as_py()), np.uint8).reshape(4, -1)
         self.places = np.ascontiguousarray(planes.T).view(np.int32)[:, 0]
         self.sizes = self.documents.field("n_tokens").to_numpy()
         # The first token only stands before the first text.
         self.trained = np.append(False, np.repeat(self.documents.field("trained").to_numpy(zero_copy_only=False), self.sizes))
 
-    def own_counts(self) -> np.ndarray:
+    def _table(self, stored: dict[int, bytes]) -> pa.Table:
+        return pa.table({BLOCK: pa.array(np.full(len(stored), self.number)), "part": pa.array(stored, pa.int32()), "packed": pa.array(stored.values(), pa.binary())})
+
+    def _answers(self, answers: pa.Table, level: int) -> dict[int, list[np.ndarray]]:
+        own = answers.filter(pc.equal(answers["level"], level))
+        return {part: unpacked(stored.as_py()) for part, stored in zip(own["part"].to_pylist(), own["packed"], strict=True)}
+
+    def _words_by_part(self) -> dict[int, np.ndarray]:
+        """The places of the distinct words that each part is asked about."""
+        part = (mix(self.words) % np.uint64(self.parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        begins = _begins(part[order])
+        return dict(zip(part[order][begins].tolist(), np.split(order, begins[1:]), strict=True))
+
+    def word_questions(self) -> pa.Table:
         """How often each distinct word stands in the block's training texts."""
-        return np.bincount(self.places[self.trained], minlength=len(self.words))
+        counts = np.bincount(self.places[self.trained], minlength=len(self.words))
+        return self._table({part: packed(_steps(self.words[own]), counts[own]) for part, own in self._words_by_part().items()})
 
-    def learn(self, answers: pa.Table, tokens: int, words: int, asking: int = DEPTH + 1) -> None:
+    def learn(self, answers: pa.Table, tokens: int, words: int, shared: list[tuple[np.ndarray, np.ndarray]], asking: int = DEPTH + 1) -> None:
         """Sets each token's probability after the longest retained context, as far as the tree has grown.
 
-        Also sets the runs asked for last, those with contexts of `asking` words while the tree still grows.
+        While the tree grows it stops at contexts of `asking` words, about which `run_questions` asks then.
+        `shared` has for each level the retained contexts that several parts share, and what is taken there.
         """
-        token = self.words[self.places]
-        # No answer about a word means that no other block has learnt from it.
-        self.counts = np.maximum(self._answered(answers, 0, self.words), self.own_counts())[self.places]
-        self.base = (self.counts + 0.5) / (tokens + 0.5 * (words + 1))
-        self.chance, seen, keys, open_ = self.base, self.counts, token, np.ones(len(token), bool)
-        last = mix(token) >> (np.uint64(64) - _WORD_BITS)
+        known, found = np.zeros(len(self.words), np.int64), self._answers(answers, 0)
+        for part, own in self._words_by_part().items():
+            known[own] = found[part][0]
+        seen, token = known[self.places], self.words[self.places]
+        self.known = seen > 0
+        self.base = (seen + 0.5) / (tokens + 0.5 * (words + 1))
+        common = seen >= max(self.least_next, 1)
+        self.chance, keys, open_ = self.base.copy(), token, np.ones(len(token), bool)
         for level in range(1, DEPTH + 1):
-            # What came before each token, and how often.
-            self.context = np.append(np.uint64(0), mix(keys[:-1]) >> _WORD_BITS)
-            self.around = np.append(0.0, seen[:-1])
-            self.open = open_ & (self.around > 0)
+            # How often the words before each token stand there.
+            around = np.append(0, seen[:-1])
+            open_ &= around >= max(self.least_context, 1)
             if level > 1:
-                self.open[1:] &= token[:-1] != _END
-            keys = self.context << _WORD_BITS | last
-            self.frequent = self.open & (self.around >= self.least_context)
-            self.asking = np.flatnonzero(self.frequent & (seen > 0) & (self.counts >= self.least_next))
-            self.runs, self.first, self.which = np.unique(keys[self.asking], return_index=True, return_inverse=True)
-            shares = 1 + self.around[self.asking[self.first]] // _SHARE
-            self.groups = (self.runs >> _WORD_BITS) + (self.runs % shares.astype(np.uint64) << np.uint64(40))
+                open_[1:] &= token[:-1] != _END
+            at = np.flatnonzero(open_)
+            around = around[at]
+            context = mix(keys[at - 1]) & ~_SHARED | (around >= _SHARE)
+            self.asked = np.flatnonzero((seen[at] > 0) & common[at])
+            self._deal(context, around, token[at])
             if level == asking:
-                break
-            own = self._of(answers, level, "context").to_numpy().view(np.uint64)
-            order = np.argsort(own)
-            at = np.flatnonzero(self.open)
-            taken = _found(own[order], self._of(answers, level, "taken").to_numpy()[order], self.context[at])
-            seen = np.zeros(len(keys))
-            seen[self.asking] = self._answered(answers, level, self.groups)[self.which]
-            at, taken = at[taken >= 0], taken[taken >= 0]
-            open_ = np.zeros(len(keys), bool)
+                first = self.asked[self.first]
+                self.expected = around[first] * self.chance[at[first]]
+                self.asked = at[self.asked]
+                return
+            taken, after = self._answered(self._answers(answers, level), *shared[level - 1])
+            seen = np.zeros(len(token), np.int64)
+            seen[at[self.asked]] = after[self.which]
+            if level < DEPTH:
+                keys = np.zeros(len(token), np.uint64)
+                keys[at] = mix(context) ^ token[at]
+            taken = taken[self.context_of]
+            kept = taken > 0
+            at, around, taken = at[kept], around[kept], taken[kept]
+            # At least one discount is left for shorter contexts.
+            left = np.maximum(1 - taken / around, DISCOUNT / around)
+            self.chance[at] = np.maximum(seen[at] - DISCOUNT, 0) / around + left * self.chance[at]
+            open_ = np.zeros(len(token), bool)
             open_[at] = True
-            around = self.around[at]
-            self.chance = self.chance.copy() if level == 1 else self.chance
-            self.chance[at] = np.maximum(seen[at] - DISCOUNT, 0) / around + (1 - taken / around) * self.chance[at]
 
-    @staticmethod
-    def _of(answers: pa.Table, level: int, column: str) -> pa.ChunkedArray:
-        return answers.filter(pc.equal(answers["level"], level))[column].drop_null()
+    def _deal(self, context: np.ndarray, around: np.ndarray, token: np.ndarray) -> None:
+        """Finds the distinct contexts, the distinct words asked for after each (runs), and the parts that they go to.
 
-    def _dealt(self, groups: np.ndarray) -> dict[int, np.ndarray]:
-        """The places of the runs that each part is asked about, whole groups to one part."""
-        part = (mix(groups) % np.uint64(self.parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        filled, begins = np.unique(part[order], return_index=True)
-        return dict(zip(filled.tolist(), np.split(order, begins[1:]), strict=False))
-
-    def _answered(self, answers: pa.Table, level: int, groups: np.ndarray) -> np.ndarray:
-        """The count of each run asked for at a level, 0 where the tree has no news."""
-        counts = np.zeros(len(groups))
-        dealt = self._dealt(groups)
-        own = answers.filter(pc.and_(pc.equal(answers["level"], level), pc.is_valid(answers["runs"])))
-        for part, stored in zip(own["part"].to_pylist(), own["runs"], strict=True):
-            places, found = unpacked(stored.as_py(), 1)
-            if len(places):
-                counts[dealt[part][places.astype(np.int64)]] = found
-        return counts
-
-    def asked(self, keys: np.ndarray, groups: np.ndarray, counts: np.ndarray, expected: np.ndarray, contexts: np.ndarray) -> pa.Table:
-        """Questions about ascending keys, one row for each part; the first row also asks for the contexts."""
-        dealt = self._dealt(groups) or {0: np.empty(0, np.int64)}
-        sent = [packed(keys[own], counts[own], expected[own]) for own in dealt.values()]
-        return pa.table(
-            {
-                BLOCK: pa.array(np.full(len(sent), self.number)), "part": pa.array(dealt, pa.int32()), "runs": pa.array(sent, pa.binary()),
-                "contexts": pa.array([contexts.view(np.int64)] + [None] * (len(sent) - 1), pa.list_(pa.int64())),
-            }
+        A context that one part judges goes there even if no word is asked for after it.
+        """
+        self.contexts, first, self.context_of = np.unique(context, return_index=True, return_inverse=True)
+        shares = 1 + around[first].astype(np.uint64) // np.uint64(_SHARE)
+        after = self.context_of[self.asked].astype(np.uint64) << _WORD_BITS | mix(token[self.asked]) >> _WORD_BITS
+        runs, self.first, self.which = np.unique(after, return_index=True, return_inverse=True)
+        of, self.next = (runs >> _WORD_BITS).astype(np.int64), runs.astype(np.uint32)
+        parts = np.uint64(self.parts)
+        part = (mix(self.contexts[of] + self.next % shares[of]) % parts).astype(np.int64)
+        alone = np.flatnonzero(shares == 1)
+        places = np.concatenate((part << 32 | of, (mix(self.contexts[alone]) % parts).astype(np.int64) << 32 | alone))
+        places, sizes = np.unique(places, return_counts=True)
+        sent = places & 0xFFFFFFFF
+        sizes -= shares[sent] == 1
+        begins, order = _begins(places >> 32), np.argsort(part, kind="stable")
+        ends = np.cumsum(np.add.reduceat(sizes, begins)) if len(begins) else begins
+        #: For each part its contexts in ascending order, how many runs each has, and the runs.
+        self.dealt = list(
+            zip((places[begins] >> 32).tolist(), np.split(sent, begins[1:]), np.split(sizes, begins[1:]), np.split(order, ends[:-1]), strict=False)
         )
 
-
-_QUESTIONS = f"{BLOCK} long, part int, runs binary, contexts array<long>"
-_COUNTS = f"{BLOCK} long, part int, runs binary, contexts array<long>, context long, seen long, different long, divergence double"
-
-
-def _counted(asked: DataFrame, least: int, in_context: bool) -> DataFrame:
-    """Answers to the blocks with the runs seen `least` times, and for each context a part of its sums."""
-
-    def summed(part: pa.Table) -> pa.Table:
-        own = [unpacked(stored.as_py(), 2) for stored in part["runs"]]
-        keys, counts, expected = np.concatenate(own, axis=1)
-        order = np.argsort(keys)
-        begins = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)])
-        totals = np.add.reduceat(counts[order], begins) if len(keys) else counts
-        kept = totals >= least
-        keys, totals, expected = keys[order][begins][kept], totals[kept], expected[order][begins][kept]
-        answers = []
-        for asked_keys, own_counts, _ in own:
-            found = _found(keys, totals, asked_keys)
-            news = np.flatnonzero(found > (0 if in_context else own_counts))
-            answers.append(packed(news.astype(np.uint64), found[news]))
-        seen, likely = totals.astype(np.float64), 10.0 ** (expected.astype(np.float64) / _STEPS - _LOWEST)
-        divergence = seen * np.log(seen / likely) - seen + likely
-        context = keys >> _WORD_BITS if in_context else np.zeros(len(keys), np.uint64)
-        first = np.flatnonzero(np.append(True, context[1:] != context[:-1])[: len(context)])
-        sums = [np.add.reduceat(x, first) if len(first) else x for x in (totals.astype(np.int64), np.ones(len(keys), np.int64), divergence)]
-        blank, more = [None] * len(first), [None] * len(own)
-        return pa.table(
-            {
-                BLOCK: pa.array(part[BLOCK].to_pylist() + blank, pa.int64()), "part": pa.array(part["part"].to_pylist() + blank, pa.int32()), "runs": pa.array(answers + blank, pa.binary()),
-                "contexts": pa.concat_arrays([part["contexts"].combine_chunks().cast(pa.list_(pa.int64())), pa.array(blank, pa.list_(pa.int64()))]),
-                "context": pa.array(more + context[first].astype(np.int64).tolist(), pa.int64()), "seen": pa.array(more + sums[0].tolist(), pa.int64()),
-                "different": pa.array(more + sums[1].tolist(), pa.int64()), "divergence": pa.array(more + sums[2].tolist(), pa.float64()),
-            }
+    def run_questions(self) -> pa.Table:
+        """For each part the contexts, and the runs with their own counts and those that shorter contexts lead to expect."""
+        counts = np.bincount(self.which, weights=self.trained[self.asked], minlength=len(self.next)).astype(np.int64)
+        expected = np.rint(_STEPS * (np.log10(np.maximum(self.expected, 1e-15)) + _LOWEST)).astype(np.int64)
+        return self._table(
+            {part: packed(_steps(self.contexts[own]), sizes, _steps(self.next[runs]), counts[runs], expected[runs]) for part, own, sizes, runs in self.dealt}
         )
 
-    return saved(asked.groupBy("part").applyInArrow(summed, _COUNTS))
+    def _answered(self, answers: dict[int, list[np.ndarray]], shared: np.ndarray, shared_taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What is taken from each context's probability, 0 if it is not retained, and the count of each run."""
+        taken, counts = np.zeros(len(self.contexts)), np.zeros(len(self.next), np.int64)
+        for part, own, _, runs in self.dealt:
+            taken[own], counts[runs] = answers[part]
+        taken *= DISCOUNT
+        _, here, there = np.intersect1d(self.contexts, shared, assume_unique=True, return_indices=True)
+        taken[here] = shared_taken[there]
+        return taken, counts
+
+
+_QUESTIONS = f"{BLOCK} long, part int, packed binary"
+_SUMS = "context long, seen long, different long, divergence double"
+
+
+def _with_sums(part: pa.Table, answers: list[bytes], *sums: np.ndarray) -> pa.Table:
+    """The answers to a part's questions, and after them rows of sums."""
+    blank, more = [None] * len(sums[0]), pa.nulls(len(answers))
+    columns = {BLOCK: part[BLOCK].to_pylist() + blank, "part": part["part"].to_pylist() + blank, "packed": answers + blank}
+    types = {BLOCK: pa.int64(), "part": pa.int32(), "packed": pa.binary()}
+    names = {"context": pa.int64(), "seen": pa.int64(), "different": pa.int64(), "divergence": pa.float64()}
+    return pa.table(
+        {name: pa.array(values, types[name]) for name, values in columns.items()}
+        | {name: pa.concat_arrays([more.cast(kind), pa.array(values).cast(kind)]) for (name, kind), values in zip(names.items(), sums, strict=True)}
+    )
+
+
+def _word_counts(part: pa.Table) -> pa.Table:
+    """How often each word stands in all training texts, and the sums over the part's words."""
+    own = [unpacked(stored.as_py()) for stored in part["packed"]]
+    words, which = np.unique(np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps, _ in own]), return_inverse=True)
+    totals = np.bincount(which, weights=np.concatenate([counts for _, counts in own]), minlength=len(words)).astype(np.int64)
+    answers = [packed(found) for found in np.split(totals[which], np.cumsum([len(steps) for steps, _ in own])[:-1])]
+    return _with_sums(part, answers, np.array([0]), np.array([totals.sum()]), np.array([np.count_nonzero(totals)]), np.array([0.0]))
+
+
+def _judged(least_context: int, least_next: int, divergence: float, last: bool):
+    """Judges a part's contexts and counts their runs; contexts that several parts share give rows of sums."""
+
+    def judged(part: pa.Table) -> pa.Table:
+        own = [unpacked(stored.as_py()) for stored in part["packed"]]
+        bounds = [np.cumsum([len(columns[k]) for columns in own])[:-1] for k in (0, 2)]
+        contexts, context_of = np.unique(np.concatenate([np.cumsum(columns[0], dtype=np.uint64) for columns in own]), return_inverse=True)
+        runs = np.repeat(context_of, np.concatenate([columns[1] for columns in own])).astype(np.uint64) << _WORD_BITS
+        runs |= np.concatenate([np.cumsum(columns[2], dtype=np.uint32) for columns in own])
+        counts, expected = (np.concatenate([columns[k] for columns in own]) for k in (3, 4))
+        del own
+        runs, first, which = np.unique(runs, return_index=True, return_inverse=True)
+        totals = np.bincount(which, weights=counts, minlength=len(runs))
+        totals[totals < least_next] = 0
+        of, likely = (runs >> _WORD_BITS).astype(np.int64), 10.0 ** (expected[first] / _STEPS - _LOWEST)
+        deviance = np.where(totals > 0, totals * np.log(np.maximum(totals, 1) / likely) - totals + likely, 0)
+        seen, different, deviance = (np.bincount(of, weights=x, minlength=len(contexts)) for x in (totals, totals > 0, deviance))
+        shared = (contexts & _SHARED) > 0
+        retained = ~shared & (different > 0) & (deviance >= divergence * different)
+        taken = np.where(retained, seen / DISCOUNT - different, 0).astype(np.int64)
+        # Other counts change no probability and open no longer context.
+        totals[~(retained | shared)[of] & (last | (totals < least_context))] = 0
+        answers = [packed(*found) for found in zip(np.split(taken[context_of], bounds[0]), np.split(totals.astype(np.int64)[which], bounds[1]), strict=True)]
+        return _with_sums(part, answers, contexts[shared].view(np.int64), seen[shared], different[shared], deviance[shared])
+
+    return judged
 
 
 def score_texts(
@@ -250,7 +296,8 @@ def score_texts(
     times, its own suffix is retained, and the words seen `least_next` times after it differ from what the
     suffix predicts: their deviance must reach `divergence` for each. A token's probability comes from the
     longest retained context; what is discounted there goes to the next shorter one, at last to word counts.
-    Word counts are exact up to equal 64-bit hashes, contexts up to equal hashes of 36 bits.
+    Word counts are exact up to equal 64-bit hashes, contexts up to equal hashes of 63 bits, the words after one context
+    up to equal hashes of 32 bits. All scores are finite.
 
     Returns the id, `trained`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`,
     `base_score` (log10 probability by smoothed word counts alone) and `score`. Null texts are empty; a null
@@ -263,51 +310,46 @@ def score_texts(
     parts = min(_MOST_PARTS, number)
     blocks = _in_place(_stored_blocks(rows, kind), number)
 
-    def word_questions(table: pa.Table) -> pa.Table:
-        own = _Block(table, parts, least_context, least_next)
-        counts = own.own_counts()
-        return own.asked(own.words, own.words, counts, np.full(len(counts), _STEPS * _LOWEST), np.empty(0, np.uint64))
+    def block(table: pa.Table) -> _Block:
+        return _Block(table, parts, least_context, least_next)
 
-    counted = _counted(ask(blocks, word_questions, _QUESTIONS), 1, in_context=False)
-    tokens, words = (n or 0 for n in counted.agg(F.sum("seen"), F.sum("different")).first())
-    columns = [BLOCK, "level", "part", "runs", "context", "taken"]
+    def answered(questions: DataFrame, use: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return saved(questions.groupBy("part").applyInArrow(use, f"{_QUESTIONS}, {_SUMS}"))
+
+    def answers_of(counted: DataFrame, level: int) -> DataFrame:
+        return counted.where(f"{BLOCK} is not null").select(BLOCK, F.lit(level).alias("level"), "part", "packed")
 
-    def runs_of(counts: DataFrame, level: int) -> DataFrame:
-        return counts.where(f"{BLOCK} is not null").select(BLOCK, F.lit(level).alias("level"), "part", "runs", F.lit(None).cast("long").alias("context"), F.lit(None).cast("double").alias("taken"))
+    counted = answered(ask(blocks, lambda table: block(table).word_questions(), _QUESTIONS), _word_counts)
+    tokens, words = (n or 0 for n in counted.agg(F.sum("seen"), F.sum("different")).first())
+    answers = answers_of(counted, 0)
+    shared: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def run_questions(level: int):
+    def run_questions(level: int, shared: list[tuple[np.ndarray, np.ndarray]]) -> Callable[[pa.Table, pa.Table], pa.Table]:
         def questions(table: pa.Table, known: pa.Table) -> pa.Table:
-            own = _Block(table, parts, least_context, least_next)
-            own.learn(known, tokens, words, level)
-            counts = np.bincount(own.which, weights=own.trained[own.asking], minlength=len(own.runs))
-            first = own.asking[own.first]
-            expected = np.log10(np.maximum(own.around[first] * own.chance[first], 1e-15))
-            return own.asked(own.runs, own.groups, counts, np.rint(_STEPS * (expected + _LOWEST)), distinct(own.context[own.frequent]))
+            own = block(table)
+            own.learn(known, tokens, words, shared, level)
+            return own.run_questions()
 
         return questions
 
-    answers = runs_of(counted, 0)
     for level in range(1, DEPTH + 1):
-        counted = _counted(answer(blocks, answers, run_questions(level), _QUESTIONS), least_next, in_context=True)
+        judge = _judged(least_context, least_next, divergence, level == DEPTH)
+        counted = answered(answer(blocks, answers, run_questions(level, list(shared)), _QUESTIONS), judge)
+        answers = answers.unionByName(answers_of(counted, level))
+        # At most one for each _SHARE tokens of the corpus.
         retained = (
             counted.where("context is not null").groupBy("context")
             .agg(F.sum("seen").alias("seen"), F.sum("different").alias("different"), F.sum("divergence").alias("divergence"))
-            .where(F.col("divergence") >= divergence * F.col("different"))
-            .select("context", (F.col("seen") - DISCOUNT * F.col("different")).alias("taken"))
-        )
-        retained = saved(retained)
-        if retained.count() <= _BROADCAST_CONTEXTS:
-            retained = F.broadcast(retained)
-        contexts = counted.select(BLOCK, F.explode("contexts").alias("context")).join(retained, "context")
-        answers = answers.unionByName(runs_of(counted, level)).unionByName(
-            contexts.select(BLOCK, F.lit(level).alias("level"), F.lit(None).cast("int").alias("part"), F.lit(None).cast("binary").alias("runs"), "context", "taken").select(columns)
+            .where((F.col("different") > 0) & (F.col("divergence") >= divergence * F.col("different")))
+            .select("context", (F.col("seen") - DISCOUNT * F.col("different")).alias("taken")).collect()
         )
+        shared.append((np.array([row.context for row in retained], np.int64).view(np.uint64), np.array([row.taken for row in retained], np.float64)))
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        own = _Block(table, parts, least_context, least_next)
-        own.learn(known, tokens, words)
+        own = block(table)
+        own.learn(known, tokens, words, shared)
         first = np.cumsum(own.sizes) - own.sizes
-        sums = {"n_known": (own.counts > 0).astype(np.int64), "base_score": np.log10(own.base), "score": np.log10(own.chance)}
+        sums = {"n_known": own.known.astype(np.int64), "base_score": np.log10(own.base), "score": np.log10(own.chance)}
         return pa.table(
             {"id": own.documents.field("id"), "trained": own.documents.field("trained"), "n_tokens": own.sizes}
             | {name: np.add.reduceat(values[1:], first) for name, values in sums.items()}

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from clickflow.llm.bpe import encode_and_decode
@@ -13,6 +14,7 @@ from clickflow.llm.chat import format_conversations, formatted_digests
 from clickflow.llm.quality import fit_quality, score_quality
 from clickflow.llm.suffix_tree import score_texts
 from clickflow.llm.toxicity import learn_severity, score_severity
+from clickflow.llm.words import mix, word_hashes, word_spans
 from clickflow.llm.wrappers import align, extract_main_text, fold
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -207,3 +209,18 @@ def test_conversations_in_parts_keep_their_rows(spark):
         assert sorted(formatted_digests(parts).collect()) == whole
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+
+
+def test_scores_stay_finite_where_contexts_look_alike(spark):
+    # Made-up words, two of which share the upper 36 bits of their hashes.
+    words = [f"w{i}" for i in range(1_500_000)]
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    starts, ends, _ = word_spans(data, np.array([0, len(data)]))
+    upper = mix(word_hashes(data, starts, ends)) >> np.uint64(28)
+    order = np.argsort(upper)
+    at = np.flatnonzero(upper[order][1:] == upper[order][:-1])[0]
+    one, two = words[order[at]], words[order[at + 1]]
+    texts = [f"{one} a", f"{two} b"] * 40 + [f"{one} c", f"{two} c"]
+    rows = score_texts(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "id < 80", "id").collect()
+    assert all(math.isfinite(row.score) for row in rows)
+    assert rows and {row.id for row in rows} == set(range(82))
