@@ -7,7 +7,9 @@ leaves once its minute is an hour old.  A micro-batch stores how many clicks ent
 * the new moments up to its latest arrival, for every minute still within its hour;
 * again the moments from which a lagging partition's clicks should have counted.
 
-Only entries of minutes within an hour of the moments written are read; older ones are never needed again.
+A row that stays the same over consecutive moments is stored once, with the first and the last of them, and
+repeated when the series is read.  Only entries of minutes within an hour of the moments written are read; older
+ones are never needed again.
 The rows depend on the records received, not on their order, on how they are cut, or on restarts.
 """
 
@@ -27,13 +29,22 @@ REFRESH_SECONDS = 10
 WINDOW_SECONDS = 3600
 _KEYS = ["minute", "ad_id"]
 
+
+def valid_spans(log: DataFrame) -> DataFrame:
+    """Spans of refreshes as later epochs left them: these replace a minute and ad's rows from their first moment on."""
+    later = Window.partitionBy(*_KEYS).orderBy(-F.col(st.EPOCH)).rangeBetween(Window.unboundedPreceding, -1)
+    last = F.least("last", F.min("first").over(later) - REFRESH_SECONDS)
+    return log.withColumn("last", last).where(F.col("first") <= F.col("last")).drop(st.EPOCH)
+
+
 TABLES = {
     # Identities of the clicks that ever enter the trend, by day of arrival.
     "counted": st.StreamTable("topic string, kafka_partition int, kafka_offset bigint, arrival_time timestamp", st.kept, "arrival_time"),
     # Clicks by minute, ad and the refresh moment (epoch seconds) at which they enter.
     "entries": st.StreamTable("minute timestamp, ad_id bigint, enters bigint, click_count bigint", st.summed(*_KEYS, "enters"), "minute"),
-    "last_hour_trend": st.StreamTable("refresh bigint, minute timestamp, ad_id bigint, click_count bigint",
-                                      st.latest("refresh", *_KEYS), "minute"),
+    # Rows of the trend with the first and the last refresh moment at which they hold.
+    "last_hour_trend": st.StreamTable("first bigint, last bigint, minute timestamp, ad_id bigint, click_count bigint",
+                                      valid_spans, "minute"),
 }
 
 
@@ -49,8 +60,8 @@ def trend_entries(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("enters", enters).where(F.col("enters") <= F.unix_seconds("minute") + WINDOW_SECONDS)
 
 
-def refreshed_rows(entries: DataFrame, upto: int) -> DataFrame:
-    """(refresh, minute, ad_id, click_count) at each moment up to ``upto`` at which a minute has clicks.
+def refreshed_spans(entries: DataFrame, upto: int) -> DataFrame:
+    """(first, last, minute, ad_id, click_count) for all moments up to ``upto`` at which a minute has clicks.
 
     ``entries`` also says from which moment on (``since``) the rows of each minute and ad are wanted.
     """
@@ -58,7 +69,7 @@ def refreshed_rows(entries: DataFrame, upto: int) -> DataFrame:
     steps = entries.withColumns({"click_count": F.sum("click_count").over(order), "next": F.lead("enters").over(order)})
     last = F.least(F.unix_seconds("minute") + WINDOW_SECONDS, F.lit(upto), F.col("next") - REFRESH_SECONDS)
     return (steps.withColumns({"first": F.greatest("enters", "since"), "last": last}).where(F.col("first") <= F.col("last"))
-            .select(F.explode(F.sequence("first", "last", F.lit(REFRESH_SECONDS).cast("bigint"))).alias("refresh"), *_KEYS, "click_count"))
+            .select("first", "last", *_KEYS, "click_count"))
 
 
 class LastHourTrendJob:
@@ -72,7 +83,9 @@ class LastHourTrendJob:
     def series(self) -> DataFrame:
         """All rows written so far: the trend at every refresh moment."""
         minute = ads.minute_parts(F.col("minute"))
-        return self.tables.read("last_hour_trend").select(F.timestamp_seconds("refresh").alias("refresh_time"), *minute, "ad_id", "click_count")
+        moments = F.explode(F.sequence("first", "last", F.lit(REFRESH_SECONDS).cast("bigint"))).alias("refresh")
+        rows = self.tables.read("last_hour_trend").select(moments, *_KEYS, "click_count")
+        return rows.select(F.timestamp_seconds("refresh").alias("refresh_time"), *minute, "ad_id", "click_count")
 
     def process_batch(self, records: DataFrame, epoch: int) -> None:
         """Apply one micro-batch of raw records; re-applying the same epoch changes nothing."""
@@ -95,7 +108,7 @@ class LastHourTrendJob:
             self.tables.write(fresh, "counted")
             new = fresh.groupBy(*_KEYS, "enters").agg(F.count(F.lit(1)).alias("click_count"))
             self.tables.write(new, "entries")
-            self.tables.write(refreshed_rows(self._wanted(new, before), upto), "last_hour_trend")
+            self.tables.write(refreshed_spans(self._wanted(new, before), upto), "last_hour_trend")
         finally:
             fresh.unpersist()
         self.tables.commit(upto=upto)

@@ -87,3 +87,16 @@ def test_every_refresh_equals_the_trend_at_that_moment(spark, tmp_path, kind):
     at = START + dt.timedelta(minutes=70)
     assert sorted(series.where(F.col("refresh_time") == F.lit(at)).drop("refresh_time").collect()) == sorted(
         ads.ad_click_trend(ads.last_hour_clicks(clicks, at)).collect())
+
+
+def test_a_row_that_stays_the_same_is_stored_once(spark, tmp_path):
+    rows = _records(3)
+    whole, cut = LastHourTrendJob(spark, str(tmp_path / "whole")), LastHourTrendJob(spark, str(tmp_path / "cut"))
+    whole.process_batch(spark.createDataFrame(rows, AD_CLICK_LOG), 0)
+    cut.tables.fold_after = 2
+    for epoch, part in enumerate(_cuts(rows, "lagging")):
+        cut.process_batch(spark.createDataFrame(part, AD_CLICK_LOG), epoch)
+    assert sorted(cut.series().collect()) == sorted(whole.series().collect())
+    clicks = parse_ad_clicks(spark.createDataFrame(rows, AD_CLICK_LOG)).count()
+    files = str(tmp_path / "whole" / "last_hour_trend" / "epoch-0")
+    assert spark.read.parquet(files).count() <= clicks < whole.series().count()
