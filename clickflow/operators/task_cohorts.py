@@ -1,10 +1,10 @@
 """The session analysis of many tasks at once, keyed by task_id, from one reading of the action log.
 
-Actions are first rolled up per session and log date.  Tasks differ in their date
-range and filters, so each such part is dealt to the tasks whose range holds its date,
-and the parts of a session are merged per task.  The results are those that each task
-gives by itself.  There are a few hundred tasks, so a row per task and calendar day is
-small enough for every executor.
+Actions are first rolled up per session and log date.  Tasks differ in their date range and filters, but a
+session has few dates, so it is merged once for every run of its dates (span) that some task's range cuts out of it.
+Each span is then held against all tasks where it lies: what is shuffled and stored grows with the log, not with
+the number of tasks.  The results are those that each task gives by itself.  There are some thousand tasks at
+most, so they are small enough for every executor.
 """
 
 from __future__ import annotations
@@ -19,34 +19,72 @@ from clickflow.operators.stats import bucket_counts, share_columns
 PARAMETERS = ["start_age", "end_age", "professionals", "cities", "sex", "keywords", "category_ids"]
 
 
-def task_days(specs: DataFrame, actions: DataFrame) -> DataFrame:
-    """(task_id, date): the log dates in each task's range, open where it gives no bound."""
-    dates = actions.select("date").distinct()
-    after = F.col("start_date").isNull() | (F.col("date") >= F.col("start_date"))
-    before = F.col("end_date").isNull() | (F.col("date") <= F.col("end_date"))
-    return F.broadcast(dates.join(F.broadcast(specs.select("task_id", "start_date", "end_date")), after & before)
-                       .select("task_id", "date"))
+_COUNTS = ("click_count", "order_count", "pay_count")
 
 
 def daily_sessions(actions: DataFrame) -> DataFrame:
     """What each session did on each log date; the parts of any date range merge into its sessions."""
-    return actions.groupBy("session_id", "date").agg(
+    days = actions.groupBy("session_id", "date").agg(
         F.min("user_id").alias("user_id"),
         F.collect_set("search_keyword").alias("search_keywords"),
         F.collect_set("click_category_id").alias("click_category_ids"),
         F.min("action_time").alias("first_time"), F.max("action_time").alias("last_time"),
         F.count(F.lit(1)).alias("step_length"))
+    touched = session_categories(actions).groupBy("session_id", "date").agg(
+        F.collect_list(F.struct("category_id", *_COUNTS)).alias("categories"))
+    return days.join(touched, ["session_id", "date"], "left")
 
 
-def merged_sessions(parts: DataFrame, *keys: str) -> DataFrame:
-    """Sessions from their daily parts, one per combination of ``keys``."""
+def in_range(first: str, last: str) -> Column:
+    """Whether a date range, open where it gives no bound, holds the dates from ``first`` to ``last``."""
+    return ((F.col("start_date").isNull() | (F.col("start_date") <= F.col(first)))
+            & (F.col("end_date").isNull() | (F.col("end_date") >= F.col(last))))
+
+
+def cuts_out() -> Column:
+    """Whether a date range holds a span and none of its session's other dates."""
+    return (in_range("first_date", "last_date")
+            & (F.col("date_before").isNull() | F.coalesce(F.col("start_date") > F.col("date_before"), F.lit(False)))
+            & (F.col("date_after").isNull() | F.coalesce(F.col("end_date") < F.col("date_after"), F.lit(False))))
+
+
+def _summed_categories() -> Column:
+    """The categories of a span's days, each once."""
+    every = F.flatten(F.filter("days.categories", lambda x: x.isNotNull()))
+
+    def summed(own: Column, name: str) -> Column:
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda so_far, x: so_far + x[name]).alias(name)
+
+    def total(category: Column) -> Column:
+        own = F.filter(every, lambda x: x["category_id"].eqNullSafe(category))
+        return F.struct(category.alias("category_id"), *[summed(own, name) for name in _COUNTS])
+
+    several = F.transform(F.array_distinct(F.transform(every, lambda x: x["category_id"])), total)
+    return F.when(F.size("days") == 1, every).otherwise(several)
+
+
+def session_spans(daily: DataFrame, specs: DataFrame) -> DataFrame:
+    """Sessions merged from their days, once for each run of days that some task's date range cuts out."""
+    days = daily.groupBy("session_id").agg(F.sort_array(F.collect_list(F.struct("date", *[c for c in daily.columns if c not in ("session_id", "date")]))).alias("all"))
+    begun = days.select("session_id", "all", F.explode(F.sequence(F.lit(0), F.size("all") - 1)).alias("i"))
+    spans = begun.select("*", F.explode(F.sequence("i", F.size("all") - 1)).alias("j"))
+
+    def date(place: Column) -> Column:
+        return F.get("all", place)["date"]
+
+    i, j = F.col("i"), F.col("j")
+    bounds = {"date_before": date(i - 1), "first_date": date(i), "last_date": date(j), "date_after": date(j + 1)}
+    wanted = spans.withColumns(bounds).join(F.broadcast(specs.select("start_date", "end_date").distinct()), cuts_out(), "left_semi")
+
     def united(name: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return parts.groupBy(*keys).agg(
-        F.min("user_id").alias("user_id"), united("search_keywords"), united("click_category_ids"),
-        F.min("first_time").alias("start_time"),
-        (F.unix_seconds(F.max("last_time")) - F.unix_seconds(F.min("first_time"))).alias("visit_length"),
-        F.sum("step_length").alias("step_length"))
+        return F.sort_array(F.array_distinct(F.flatten(f"days.{name}"))).alias(name)
+
+    first, last = F.array_min("days.first_time"), F.array_max("days.last_time")
+    return wanted.withColumn("days", F.slice("all", i + 1, j - i + 1)).select(
+        "session_id", *bounds, F.array_min("days.user_id").alias("user_id"), united("search_keywords"), united("click_category_ids"),
+        first.alias("start_time"), (F.unix_seconds(last) - F.unix_seconds(first)).alias("visit_length"),
+        F.aggregate("days.step_length", F.lit(0).cast("bigint"), lambda so_far, x: so_far + x).alias("step_length"),
+        _summed_categories().alias("categories"))
 
 
 def passes_filters() -> Column:
@@ -64,17 +102,20 @@ def passes_filters() -> Column:
             & given(F.arrays_overlap("click_category_ids", "task.category_ids"), "category_ids"))
 
 
-def task_cohorts(daily: DataFrame, days: DataFrame, users: DataFrame, specs: DataFrame) -> DataFrame:
-    """(task_id, session): every task's sessions of known users that pass all of its filters.
+def known_sessions(spans: DataFrame, users: DataFrame) -> DataFrame:
+    """The spans of known users with their profile.
 
     Copies of a user are joined as they are and dropped afterwards, so that a user with very many sessions
     can be split between tasks of the join.
     """
-    sessions = merged_sessions(daily.join(days, "date"), "task_id", "session_id")
     profiles = users.select("user_id", "age", "professional", "city", "sex")
-    tasks = F.broadcast(specs.select("task_id", F.struct(*PARAMETERS).alias("task")))
-    known = sessions.join(profiles, "user_id").dropDuplicates(["task_id", "session_id"])
-    return known.join(tasks, "task_id").where(passes_filters()).drop("task")
+    return spans.join(profiles, "user_id").dropDuplicates(["session_id", "first_date", "last_date"])
+
+
+def task_cohorts(known: DataFrame, specs: DataFrame) -> DataFrame:
+    """(task_id, session): every task's sessions of known users that pass all of its filters."""
+    tasks = F.broadcast(specs.select("task_id", "start_date", "end_date", F.struct(*PARAMETERS).alias("task")))
+    return known.join(tasks, cuts_out() & passes_filters()).drop("task", "start_date", "end_date")
 
 
 def aggr_stats(cohorts: DataFrame, specs: DataFrame) -> DataFrame:
@@ -105,18 +146,15 @@ def session_categories(actions: DataFrame) -> DataFrame:
     return events.groupBy("session_id", "date", "category_id").agg(count("click"), count("order"), count("pay"))
 
 
-def cohort_categories(touched: DataFrame, days: DataFrame, cohorts: DataFrame) -> DataFrame:
+def cohort_categories(cohorts: DataFrame) -> DataFrame:
     """Clicks, orders and payments per task, session and category, over the sessions of the task's cohort."""
-    return (touched.join(days, "date").join(cohorts.select("task_id", "session_id"), ["task_id", "session_id"], "left_semi")
-            .groupBy("task_id", "session_id", "category_id")
-            .agg(*[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]))
+    return cohorts.select("task_id", "session_id", F.inline("categories"))
 
 
 def top_categories_by_task(counted: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
     """Every task's first n categories by clicks, orders, payments, then id."""
-    counts = ("click_count", "order_count", "pay_count")
-    totals = counted.groupBy("task_id", "category_id").agg(*[F.sum(c).alias(c) for c in counts])
-    order = Window.partitionBy("task_id").orderBy(*[F.desc(c) for c in counts], "category_id")
+    totals = counted.groupBy("task_id", "category_id").agg(*[F.sum(c).alias(c) for c in _COUNTS])
+    order = Window.partitionBy("task_id").orderBy(*[F.desc(c) for c in _COUNTS], "category_id")
     return totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
@@ -128,10 +166,8 @@ def top_sessions_by_task(counted: DataFrame, top: DataFrame, n: int = TOP_SESSIO
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n))
 
 
-def chosen_actions(actions: DataFrame, days: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(task_id, action): the actions in each task's range of the sessions chosen for it.
-
-    The log is first cut to sessions that some task chose, so only their actions are dealt to the tasks.
-    """
-    own = actions.join(chosen.select("session_id").distinct(), "session_id", "left_semi")
-    return own.join(days, "date").join(chosen.select("task_id", "session_id").distinct(), ["task_id", "session_id"], "left_semi")
+def chosen_actions(actions: DataFrame, specs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(task_id, action): the actions in each task's range of the sessions chosen for it."""
+    own = actions.join(chosen.select("task_id", "session_id").distinct(), "session_id")
+    ranges = F.broadcast(specs.select("task_id", "start_date", "end_date"))
+    return own.join(ranges, "task_id").where(in_range("date", "date")).drop("start_date", "end_date")

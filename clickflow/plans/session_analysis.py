@@ -115,12 +115,12 @@ def run_all_tasks(spark: SparkSession, base_dir: str, output_root: str,
     stored = new_run_dir(spark, "typed-actions")
     normalize_actions(read_table(spark, base_dir, "user_visit_action")).write.partitionBy("date").parquet(stored)
     actions = spark.read.parquet(stored)
-    days = many.task_days(specs, actions)
     users = read_table(spark, base_dir, "user_info")
-    cohorts = many.task_cohorts(many.daily_sessions(actions), days, users, specs).persist(StorageLevel.DISK_ONLY)
-    counted = many.cohort_categories(many.session_categories(actions), days, cohorts).persist(StorageLevel.DISK_ONLY)
+    known = many.known_sessions(many.session_spans(many.daily_sessions(actions), specs), users).persist(StorageLevel.DISK_ONLY)
+    cohorts = many.task_cohorts(known, specs)
+    counted = many.cohort_categories(cohorts)
     try:
-        top = many.top_categories_by_task(counted)
+        top = many.top_categories_by_task(counted).persist(StorageLevel.DISK_ONLY)
         tables = {"session_aggr_stat": many.aggr_stats(cohorts, specs),
                   "session_random_extract": many.hourly_samples(cohorts, budget, seed),
                   "top10_category": top,
@@ -129,11 +129,11 @@ def run_all_tasks(spark: SparkSession, base_dir: str, output_root: str,
             write_rows_of_tasks(rows, output_root, name, ids)
         chosen = [read_task_table(spark, output_root, name).where(F.col("task_id").isin(ids)).select("task_id", "session_id")
                   for name in ("session_random_extract", "top10_category_session")]
-        details = session_detail(many.chosen_actions(actions, days, chosen[0].unionByName(chosen[1])), F.col("task_id"))
+        details = session_detail(many.chosen_actions(actions, specs, chosen[0].unionByName(chosen[1])), F.col("task_id"))
         write_rows_of_tasks(details, output_root, "session_detail", ids)
+        top.unpersist()
     finally:
-        counted.unpersist()
-        cohorts.unpersist()
+        known.unpersist()
     return ids
 
 

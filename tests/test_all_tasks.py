@@ -1,8 +1,11 @@
 """All session tasks together give what each gives by itself."""
 
+import datetime as dt
+
 import pytest
 
 from clickflow.config import new_run_dir
+from clickflow.operators.task_cohorts import session_spans
 from clickflow.plans.session_analysis import run_all_tasks, run_task, session_analysis_all_tasks, write_task_results
 from clickflow.sinks.task_tables import RESULT_TABLES, read_task_table
 
@@ -40,3 +43,22 @@ def test_every_valid_task_has_its_row(spark, sf0001):
     assert {r.task_id for r in rows} == {task for table, task in counts if table == "session_aggr_stat"}
     assert all(counts["session_aggr_stat", r.task_id] == 1 for r in rows)
     assert all(("session_detail", r.task_id) in counts for r in rows if r.session_count)
+
+
+def test_sessions_are_merged_once_for_many_tasks(spark):
+    # Made-up sessions: "a" lasts two days, "b" one.
+    day, next_day = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    daily = spark.createDataFrame(
+        [("a", day, 1, ["x"], [7], dt.datetime(2026, 3, 2, 23), dt.datetime(2026, 3, 2, 23, 30), 2, [(7, 2, 0, 0)]),
+         ("a", next_day, 1, ["y"], [7, 8], dt.datetime(2026, 3, 3, 0), dt.datetime(2026, 3, 3, 1), 3, [(7, 1, 0, 1), (8, 1, 0, 0)]),
+         ("b", next_day, 2, [], [], dt.datetime(2026, 3, 3, 5), dt.datetime(2026, 3, 3, 5), 1, None)],
+        "session_id string, date date, user_id bigint, search_keywords array<string>, click_category_ids array<bigint>, first_time timestamp,"
+        "last_time timestamp, step_length bigint, categories array<struct<category_id: bigint, click_count: bigint, order_count: bigint, pay_count: bigint>>")
+    ranges = [(None, None), (day, next_day), (day, day)] * 50
+    specs = spark.createDataFrame([(k, *r) for k, r in enumerate(ranges)], "task_id bigint, start_date date, end_date date")
+    found = {(r.session_id, r.first_date, r.last_date): r for r in session_spans(daily, specs).collect()}
+    assert session_spans(daily, specs).count() == len(found) == 3
+    whole = found["a", day, next_day]
+    assert (whole.visit_length, whole.step_length, whole.search_keywords) == (7200, 5, ["x", "y"])
+    assert sorted(map(tuple, whole.categories)) == [(7, 3, 0, 1), (8, 1, 0, 0)]
+    assert found["a", day, day].step_length == 2
