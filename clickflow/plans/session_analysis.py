@@ -19,7 +19,7 @@ from clickflow.operators import task_cohorts as many
 from clickflow.operators.details import session_detail
 from clickflow.operators.filters import TaskSpec
 from clickflow.operators.sampling import DEFAULT_BUDGET, DEFAULT_SEED
-from clickflow.plans.session_queries import DEFAULT_TASK_ID
+from clickflow.plans.session_queries import DEFAULT_TASK_ID, default_task_id
 from clickflow.plans.session_task import SessionTask
 from clickflow.sinks.task_tables import RESULT_TABLES, read_task_table, write_rows_of_tasks, write_task_rows
 from clickflow.sources.actions import action_rejects, normalize_actions
@@ -78,11 +78,13 @@ def stored_stat(spark: SparkSession, output_root: str, task_ids) -> DataFrame:
     return table.where(F.col("task_id").isin(ids) if ids else F.lit(False)).select(*AGGR_STAT_COLUMNS)
 
 
-def session_analysis(spark: SparkSession, base_dir: str, task_id: int = DEFAULT_TASK_ID,
+def session_analysis(spark: SparkSession, base_dir: str, task_id: int | None = None,
                      output_root: str | None = None, budget: int = DEFAULT_BUDGET,
                      seed: str = DEFAULT_SEED) -> DataFrame:
-    """Run one task and return its stored statistics row."""
+    """Run one task, by default one over the whole activity period, and return its stored statistics row."""
     use_utc(spark)
+    if task_id is None:
+        task_id = default_task_id(spark, base_dir, DEFAULT_TASK_ID)
     root = output_root or new_run_dir(spark, "session-analysis")
     run_task(spark, base_dir, root, task_id, budget, seed)
     return stored_stat(spark, root, [task_id])
