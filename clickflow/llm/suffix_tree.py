@@ -26,7 +26,7 @@ from clickflow.llm.words import bundles, lower_ascii, mix, text_blocks, word_has
 #: A context of so many words at most.
 DEPTH = 2
 DISCOUNT = 0.5
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _MOST_PARTS = 4096
 #: What follows a context goes to one part, for a frequent one to a part for each so many occurrences.
 _SHARE = 1 << 18
@@ -34,8 +34,9 @@ _SHARE = 1 << 18
 _END = np.uint64(1)
 #: Contexts are told apart by 63 bits of hash; the last bit marks those that several parts share.
 _SHARED = np.uint64(1)
-#: The words after one context are told apart by 32 bits of hash.
+#: The words after one context are told apart by 32 bits: the most frequent ones by small numbers, others by hash.
 _WORD_BITS = np.uint64(32)
+_NUMBERED = 1 << 16
 #: Expected counts travel as whole numbers: so many steps for a factor of ten, from 10 ** -16 up.
 _STEPS, _LOWEST = 16, 16
 
@@ -65,13 +66,42 @@ def _steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=values.dtype.type(0))
 
 
+def _steps_within(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Differences within groups of the given sizes; a group's first value stays as it is."""
+    first = (np.cumsum(sizes) - sizes)[sizes > 0]
+    steps = _steps(values)
+    steps[first] = values[first]
+    return steps
+
+
+def _summed_within(steps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The 32-bit values whose differences `_steps_within` gave."""
+    sums = np.cumsum(steps, dtype=np.uint32)
+    return sums - np.repeat(np.append(np.uint32(0), sums)[np.cumsum(sizes) - sizes], sizes)
+
+
+def _most_first(counts: np.ndarray) -> np.ndarray:
+    """Where the highest count stands, then the next one, and so on."""
+    return np.argsort(-counts.astype(np.int64), kind="stable")
+
+
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """The place of each count among all in descending order, from 0."""
+    ranks = np.empty(len(counts), np.int64)
+    ranks[_most_first(counts)] = np.arange(len(counts))
+    return ranks
+
+
 def _begins(values: np.ndarray) -> np.ndarray:
     """Where each group of equal neighbours begins."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
 
 def _stored_blocks(docs: DataFrame, id_type: str) -> DataFrame:
-    """A row for each block: its documents without their texts, its distinct words, and all tokens as places among these."""
+    """A row for each block: its documents without their texts, its distinct words with their counts, and all tokens.
+
+    A token is its word's place by count, as small numbers take little room.
+    """
 
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
@@ -83,14 +113,14 @@ def _stored_blocks(docs: DataFrame, id_type: str) -> DataFrame:
                     starts, ends, bounds = word_spans(data, offsets)
                     tokens.append(np.insert(word_hashes(data, starts, ends), bounds[1:], _END))
                     sizes.append(np.diff(bounds) + 1)
-            words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+            words, places, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
             own = rows.select(["id", "trained"]).combine_chunks()
             documents = pa.StructArray.from_arrays([own["id"].combine_chunks(), own["trained"].combine_chunks(), pa.array(np.concatenate(sizes))], ["id", "trained", "n_tokens"])
-            planes = places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T
+            planes = _ranks(counts)[places].astype(np.uint32).view(np.uint8).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([first + ordinal], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
-                    pa.array([packed(_steps(words))], pa.binary()), pa.array([zstandard.compress(planes.tobytes())], pa.binary()),
+                    pa.array([packed(_steps(words), counts)], pa.binary()), pa.array([zstandard.compress(planes.tobytes())], pa.binary()),
                 ],
                 [BLOCK, "documents", "words", "places"],
             )
@@ -119,9 +149,10 @@ class _Block:
         self.parts, self.least_context, self.least_next = parts, least_context, least_next
         self.number = block[BLOCK][0].as_py()
         self.documents = block["documents"].combine_chunks().flatten()
-        self.words = np.cumsum(unpacked(block["words"][0].as_py())[0], dtype=np.uint64)
+        steps, counts = unpacked(block["words"][0].as_py())
+        self.words = np.cumsum(steps, dtype=np.uint64)
         planes = np.frombuffer(zstandard.decompress(block["places"][0].as_py()), np.uint8).reshape(4, -1)
-        self.places = np.ascontiguousarray(planes.T).view(np.int32)[:, 0]
+        self.places = _most_first(counts).astype(np.int32)[np.ascontiguousarray(planes.T).view(np.int32)[:, 0]]
         self.sizes = self.documents.field("n_tokens").to_numpy()
         # The first token only stands before the first text.
         self.trained = np.append(False, np.repeat(self.documents.field("trained").to_numpy(zero_copy_only=False), self.sizes))
@@ -152,8 +183,11 @@ class _Block:
         `shared` has for each level the retained contexts that several parts share, and what is taken there.
         """
         known, found = np.zeros(len(self.words), np.int64), self._answers(answers, 0)
+        numbers = (mix(self.words) >> _WORD_BITS | np.uint64(1 << 31)).astype(np.uint32)
         for part, own in self._words_by_part().items():
-            known[own] = found[part][0]
+            known[own], places = found[part]
+            numbered = np.flatnonzero(places)
+            numbers[own[numbered]] = places[numbered].astype(np.uint32) * np.uint32(self.parts) + np.uint32(part)
         seen, token = known[self.places], self.words[self.places]
         self.known = seen > 0
         self.base = (seen + 0.5) / (tokens + 0.5 * (words + 1))
@@ -169,7 +203,7 @@ class _Block:
             around = around[at]
             context = mix(keys[at - 1]) & ~_SHARED | (around >= _SHARE)
             self.asked = np.flatnonzero((seen[at] > 0) & common[at])
-            self._deal(context, around, token[at])
+            self._deal(context, around, numbers[self.places[at[self.asked]]])
             if level == asking:
                 first = self.asked[self.first]
                 self.expected = around[first] * self.chance[at[first]]
@@ -190,14 +224,14 @@ class _Block:
             open_ = np.zeros(len(token), bool)
             open_[at] = True
 
-    def _deal(self, context: np.ndarray, around: np.ndarray, token: np.ndarray) -> None:
+    def _deal(self, context: np.ndarray, around: np.ndarray, asked: np.ndarray) -> None:
         """Finds the distinct contexts, the distinct words asked for after each (runs), and the parts that they go to.
 
         A context that one part judges goes there even if no word is asked for after it.
         """
         self.contexts, first, self.context_of = np.unique(context, return_index=True, return_inverse=True)
         shares = 1 + around[first].astype(np.uint64) // np.uint64(_SHARE)
-        after = self.context_of[self.asked].astype(np.uint64) << _WORD_BITS | mix(token[self.asked]) >> _WORD_BITS
+        after = self.context_of[self.asked].astype(np.uint64) << _WORD_BITS | asked
         runs, self.first, self.which = np.unique(after, return_index=True, return_inverse=True)
         of, self.next = (runs >> _WORD_BITS).astype(np.int64), runs.astype(np.uint32)
         parts = np.uint64(self.parts)
@@ -219,7 +253,7 @@ class _Block:
         counts = np.bincount(self.which, weights=self.trained[self.asked], minlength=len(self.next)).astype(np.int64)
         expected = np.rint(_STEPS * (np.log10(np.maximum(self.expected, 1e-15)) + _LOWEST)).astype(np.int64)
         return self._table(
-            {part: packed(_steps(self.contexts[own]), sizes, _steps(self.next[runs]), counts[runs], expected[runs]) for part, own, sizes, runs in self.dealt}
+            {part: packed(_steps(self.contexts[own]), sizes, _steps_within(self.next[runs], sizes), counts[runs], expected[runs]) for part, own, sizes, runs in self.dealt}
         )
 
     def _answered(self, answers: dict[int, list[np.ndarray]], shared: np.ndarray, shared_taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,13 +283,20 @@ def _with_sums(part: pa.Table, answers: list[bytes], *sums: np.ndarray) -> pa.Ta
     )
 
 
-def _word_counts(part: pa.Table) -> pa.Table:
-    """How often each word stands in all training texts, and the sums over the part's words."""
-    own = [unpacked(stored.as_py()) for stored in part["packed"]]
-    words, which = np.unique(np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps, _ in own]), return_inverse=True)
-    totals = np.bincount(which, weights=np.concatenate([counts for _, counts in own]), minlength=len(words)).astype(np.int64)
-    answers = [packed(found) for found in np.split(totals[which], np.cumsum([len(steps) for steps, _ in own])[:-1])]
-    return _with_sums(part, answers, np.array([0]), np.array([totals.sum()]), np.array([np.count_nonzero(totals)]), np.array([0.0]))
+def _word_counts(parts: int):
+    """Counts a part's words in all training texts, numbers the most frequent ones from 1, and sums up."""
+
+    def counted(part: pa.Table) -> pa.Table:
+        own = [unpacked(stored.as_py()) for stored in part["packed"]]
+        words, which = np.unique(np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps, _ in own]), return_inverse=True)
+        totals = np.bincount(which, weights=np.concatenate([counts for _, counts in own]), minlength=len(words)).astype(np.int64)
+        places = 1 + _ranks(totals)
+        places[places * parts > _NUMBERED] = 0
+        bounds = np.cumsum([len(steps) for steps, _ in own])[:-1]
+        answers = [packed(*found) for found in zip(np.split(totals[which], bounds), np.split(places[which], bounds), strict=True)]
+        return _with_sums(part, answers, np.array([0]), np.array([totals.sum()]), np.array([np.count_nonzero(totals)]), np.array([0.0]))
+
+    return counted
 
 
 def _judged(least_context: int, least_next: int, divergence: float, last: bool):
@@ -266,7 +307,7 @@ def _judged(least_context: int, least_next: int, divergence: float, last: bool):
         bounds = [np.cumsum([len(columns[k]) for columns in own])[:-1] for k in (0, 2)]
         contexts, context_of = np.unique(np.concatenate([np.cumsum(columns[0], dtype=np.uint64) for columns in own]), return_inverse=True)
         runs = np.repeat(context_of, np.concatenate([columns[1] for columns in own])).astype(np.uint64) << _WORD_BITS
-        runs |= np.concatenate([np.cumsum(columns[2], dtype=np.uint32) for columns in own])
+        runs |= np.concatenate([_summed_within(columns[2], columns[1]) for columns in own])
         counts, expected = (np.concatenate([columns[k] for columns in own]) for k in (3, 4))
         del own
         runs, first, which = np.unique(runs, return_index=True, return_inverse=True)
@@ -296,8 +337,7 @@ def score_texts(
     times, its own suffix is retained, and the words seen `least_next` times after it differ from what the
     suffix predicts: their deviance must reach `divergence` for each. A token's probability comes from the
     longest retained context; what is discounted there goes to the next shorter one, at last to word counts.
-    Word counts are exact up to equal 64-bit hashes, contexts up to equal hashes of 63 bits, the words after one context
-    up to equal hashes of 32 bits. All scores are finite.
+    Word counts are exact up to equal 64-bit hashes, contexts up to equal hashes of 63 bits. All scores are finite.
 
     Returns the id, `trained`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`,
     `base_score` (log10 probability by smoothed word counts alone) and `score`. Null texts are empty; a null
@@ -319,7 +359,7 @@ def score_texts(
     def answers_of(counted: DataFrame, level: int) -> DataFrame:
         return counted.where(f"{BLOCK} is not null").select(BLOCK, F.lit(level).alias("level"), "part", "packed")
 
-    counted = answered(ask(blocks, lambda table: block(table).word_questions(), _QUESTIONS), _word_counts)
+    counted = answered(ask(blocks, lambda table: block(table).word_questions(), _QUESTIONS), _word_counts(parts))
     tokens, words = (n or 0 for n in counted.agg(F.sum("seen"), F.sum("different")).first())
     answers = answers_of(counted, 0)
     shared: list[tuple[np.ndarray, np.ndarray]] = []
