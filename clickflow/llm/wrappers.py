@@ -6,8 +6,8 @@ import hashlib
 import html
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pyarrow as pa
@@ -120,7 +120,6 @@ def judged(slots: list[tuple[str, str]]) -> list[tuple[str, str]]:
 
 # A slot's path, its mark (once, `?` optional, `+` repeated, `*` both), its characters and its text's digest, empty if it varies.
 Wrapper = list[tuple[str, str, int, str]]
-_LONGEST = 400
 _OPTIONAL = {"": "?", "+": "*", "?": "?", "*": "*"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _HOLDERS = {"html", "body", "div", "section", "article", "main", "table", "tbody", "tr", "td"}
@@ -133,7 +132,8 @@ def digest(text: str) -> str:
 def fold(items: Wrapper) -> Wrapper:
     """Makes neighbouring equal groups of up to four slots one repeated group.
 
-    Where more than 400 slots are left, the order is given up: each path becomes one repeated slot.
+    Between two slots that all pages have, those of one path that some pages lack become one slot: so a wrapper
+    doesn't grow with the number of pages, and keeps the order of what they share, however long they are.
     """
     for size in range(1, 5):
         out: Wrapper = []
@@ -149,12 +149,45 @@ def fold(items: Wrapper) -> Wrapper:
                 out.append(items[at])
                 at += 1
         items = out
-    if len(items) <= _LONGEST:
-        return items
-    sizes: dict[str, int] = {}
-    for path, _, chars, _ in items:
-        sizes[path] = sizes.get(path, 0) + chars
-    return [(path, "*", chars, "") for path, chars in sizes.items()]
+    out, held = [], {}
+    for path, mark, chars, text in items:
+        if mark not in ("?", "*"):
+            held = {}
+        elif path in held:
+            _, _, more, also = out[held[path]]
+            out[held[path]] = (path, "*", chars + more, text if text == also else "")
+            continue
+        else:
+            held[path] = len(out)
+        out.append((path, mark, chars, text))
+    return out
+
+
+def partners(one: list[str], two: list[str]) -> list[tuple[int, int]]:
+    """Places of equal paths, ascending on both sides, in time that grows with the length.
+
+    What both begin and end with is paired first. In between, a path's n-th places belong together, and the longest
+    ascending row of such pairs counts.
+    """
+    shorter = min(len(one), len(two))
+    begin = next((k for k in range(shorter) if one[k] != two[k]), shorter)
+    end = next((k for k in range(shorter - begin) if one[-1 - k] != two[-1 - k]), shorter - begin)
+    places: dict[str, list[int]] = {}
+    for k in range(len(two) - end - 1, begin - 1, -1):
+        places.setdefault(two[k], []).append(k)
+    lasts: list[int] = []
+    rows: list[tuple] = []
+    for k in range(begin, len(one) - end):
+        if places.get(one[k]):
+            place = places[one[k]].pop()
+            length = bisect_left(lasts, place)
+            lasts[length:length + 1] = [place]
+            rows[length:length + 1] = [(k, place, rows[length - 1] if length else None)]
+    middle, row = [], rows[-1] if rows else None
+    while row:
+        middle.append(row[:2])
+        row = row[2]
+    return [(k, k) for k in range(begin)] + middle[::-1] + [(len(one) - k, len(two) - k) for k in range(end, 0, -1)]
 
 
 def align(one: Wrapper, two: Wrapper) -> Wrapper:
@@ -164,17 +197,14 @@ def align(one: Wrapper, two: Wrapper) -> Wrapper:
     """
     out: Wrapper = []
     paths = [slot[0] for slot in one], [slot[0] for slot in two]
-    if paths[0] == paths[1]:
-        steps = [("equal", 0, len(one), 0, len(two))]
-    else:
-        steps = SequenceMatcher(None, *paths, autojunk=False).get_opcodes()
-    for kind, a, b, c, d in steps:
-        if kind == "equal":
-            for (path, mark, chars, text), (_, other, more, also) in zip(one[a:b], two[c:d], strict=True):
-                marks = {mark, other} - {""}
-                out.append((path, "" if not marks else marks.pop() if len(marks) == 1 else "*", chars + more, text if text == also else ""))
-        else:
-            out += [(path, _OPTIONAL[mark], chars, text) for path, mark, chars, text in one[a:b] + two[c:d]]
+    a = b = 0
+    for k, m in [*partners(*paths), (len(one), len(two))]:
+        out += [(path, _OPTIONAL[mark], chars, text) for path, mark, chars, text in one[a:k] + two[b:m]]
+        if k < len(one):
+            (path, mark, chars, text), (_, other, more, also) = one[k], two[m]
+            marks = {mark, other} - {""}
+            out.append((path, "" if not marks else marks.pop() if len(marks) == 1 else "*", chars + more, text if text == also else ""))
+        a, b = k + 1, m + 1
     return out if paths[0] == paths[1] else fold(out)
 
 

@@ -84,6 +84,18 @@ def test_wrappers_find_the_article_by_what_a_host_varies(spark):
         assert found == dict(enumerate(texts))
 
 
+def test_long_pages_lose_their_fixed_texts_as_short_ones_do(spark):
+    # Made-up pages whose elements follow each other without a pattern.
+    draw = random.Random(3)
+    for length in (50, 1500):
+        names = draw.choices(["p", "h2", "pre", "blockquote", "h3", "dl"], k=length)
+        own = [[f"Text {k} {n}" for n in range(length - k % 3)] for k in range(12)]
+        pages = ["<body><div>" + "".join(f"<{name}>{x}</{name}>" for name, x in zip(names, texts, strict=False)) + "<address>Tell a friend</address></div></body>" for texts in own]
+        frame = spark.createDataFrame([(k, "http://h.example/", page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+        found = {r.page_id: r.text for r in extract_main_text(frame).collect()}
+        assert found == {k: "\n\n".join(texts) for k, texts in enumerate(own)}
+
+
 def test_wrappers_mark_optional_and_repeated_slots():
     one = fold([("h1", "", 1, "a"), ("p", "", 1, "b"), ("p", "", 2, "c"), ("div", "", 1, "d")])
     two = fold([("h1", "", 1, "x"), ("p", "", 1, "b"), ("ul", "", 1, "e"), ("div", "", 1, "d")])
