@@ -125,17 +125,21 @@ def aggr_stats(cohorts: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def hourly_samples(cohorts: DataFrame, budget: int, seed: str) -> DataFrame:
-    """For every task, the hour-stratified sample that its quotas allow."""
+    """For every task, the hour-stratified sample that its quotas allow.
+
+    A task has quotas in ``budget`` hours at most, so only the sessions of these are shuffled and sorted.
+    """
     timed = cohorts.withColumns({"date": F.to_date("start_time"), "hour": F.hour("start_time")})
     per_hour = timed.groupBy("task_id", "date", "hour").agg(F.count(F.lit(1)).alias("sessions"))
     days = F.size(F.collect_set("date").over(Window.partitionBy("task_id")))
     day_sessions = F.sum("sessions").over(Window.partitionBy("task_id", "date"))
     share = F.floor((F.col("sessions").cast("double") / day_sessions) * F.floor(F.lit(budget) / days))
-    quotas = per_hour.select("task_id", "date", "hour", F.least("sessions", share).alias("quota"))
+    quotas = per_hour.select("task_id", "date", "hour", F.least("sessions", share).alias("quota")).where("quota > 0")
     order = Window.partitionBy("task_id", "date", "hour").orderBy("draw", "session_id")
-    drawn = timed.withColumn("draw", draw_key(seed)).withColumn("pick", F.row_number().over(order)).where(F.col("pick") <= budget)
-    return (drawn.join(quotas, ["task_id", "date", "hour"]).where(F.col("pick") <= F.col("quota"))
-            .select("task_id", "session_id", "start_time", "search_keywords", "click_category_ids"))
+    drawn = (timed.join(F.broadcast(quotas), ["task_id", "date", "hour"])
+             .select("task_id", "date", "hour", "quota", "session_id", "start_time", "search_keywords", "click_category_ids", draw_key(seed).alias("draw"))
+             .withColumn("pick", F.row_number().over(order)).where(F.col("pick") <= budget))
+    return drawn.where(F.col("pick") <= F.col("quota")).select("task_id", "session_id", "start_time", "search_keywords", "click_category_ids")
 
 
 def session_categories(actions: DataFrame) -> DataFrame:
@@ -158,11 +162,20 @@ def top_categories_by_task(counted: DataFrame, n: int = TOP_CATEGORIES) -> DataF
     return totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
+def with_most_clicks(clicked: DataFrame, n: int) -> DataFrame:
+    """Of each task and category the sessions that fewer than n others beat in clicks: all that can be among the first n."""
+    counts = clicked.groupBy("task_id", "category_id", "click_count").agg(F.count(F.lit(1)).alias("sessions"))
+    so_far = F.sum("sessions").over(Window.partitionBy("task_id", "category_id").orderBy(F.desc("click_count")))
+    high = counts.withColumn("more_clicks", so_far - F.col("sessions")).where(F.col("more_clicks") < n)
+    return clicked.join(F.broadcast(high.select("task_id", "category_id", "click_count")), ["task_id", "category_id", "click_count"], "left_semi")
+
+
 def top_sessions_by_task(counted: DataFrame, top: DataFrame, n: int = TOP_SESSIONS) -> DataFrame:
     """For every top category of a task, the n sessions that clicked it most, ties by session_id."""
     order = Window.partitionBy("task_id", "category_id").orderBy(F.desc("click_count"), "session_id")
     clicked = counted.where(F.col("click_count") > 0).select("task_id", "category_id", "session_id", "click_count")
-    return (clicked.join(F.broadcast(top.select("task_id", "category_id")), ["task_id", "category_id"], "left_semi")
+    of_top = clicked.join(F.broadcast(top.select("task_id", "category_id")), ["task_id", "category_id"], "left_semi")
+    return (with_most_clicks(of_top, n).select("task_id", "category_id", "session_id", "click_count")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n))
 
 

@@ -7,7 +7,7 @@ equals running it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RESULT_TABLES = ["session_aggr_stat", "session_random_extract", "session_detail",
@@ -20,11 +20,15 @@ def write_task_rows(df: DataFrame, root: str, table: str, task_id: int) -> None:
 
 
 def write_rows_of_tasks(df: DataFrame, root: str, table: str, task_ids: list[int]) -> None:
-    """Replace the rows of all given tasks, a few hundred at most; those without new rows are emptied."""
-    (df.hint("rebalance", "task_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the rows of all given tasks, a few hundred at most; those without new rows are emptied.
+
+    The rows are computed once: which tasks have some is noted while they are written.
+    """
+    written = Observation()
+    noted = df.observe(written, F.collect_set("task_id").alias("task_ids"))
+    (noted.hint("rebalance", "task_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("task_id").parquet(f"{root}/{table}"))
-    filled = {row["task_id"] for row in df.select("task_id").distinct().collect()}
-    for task_id in set(task_ids) - filled:
+    for task_id in set(task_ids) - set(written.get["task_ids"]):
         write_task_rows(df.limit(0), root, table, task_id)
 
 

@@ -5,9 +5,9 @@ import datetime as dt
 import pytest
 
 from clickflow.config import new_run_dir
-from clickflow.operators.task_cohorts import session_spans
+from clickflow.operators.task_cohorts import session_spans, with_most_clicks
 from clickflow.plans.session_analysis import run_all_tasks, run_task, session_analysis_all_tasks, write_task_results
-from clickflow.sinks.task_tables import RESULT_TABLES, read_task_table
+from clickflow.sinks.task_tables import RESULT_TABLES, read_task_table, write_rows_of_tasks
 
 
 def _rows(spark, root, table, task_id):
@@ -62,3 +62,26 @@ def test_sessions_are_merged_once_for_many_tasks(spark):
     assert (whole.visit_length, whole.step_length, whole.search_keywords) == (7200, 5, ["x", "y"])
     assert sorted(map(tuple, whole.categories)) == [(7, 3, 0, 1), (8, 1, 0, 0)]
     assert found["a", day, day].step_length == 2
+
+
+def test_only_sessions_that_can_be_first_are_ranked(spark):
+    # Made-up clicks: a few sessions with many, most with one.
+    rows = [(task, 1, f"s{k}", max(1, 6 - k)) for task in (1, 2) for k in range(500)] + [(1, 2, "s1", 1)]
+    clicked = spark.createDataFrame(rows, "task_id long, category_id long, session_id string, click_count long")
+    found = sorted((r.task_id, r.category_id, r.click_count) for r in with_most_clicks(clicked, 4).collect())
+    assert found == [(1, 1, n) for n in (3, 4, 5, 6)] + [(1, 2, 1)] + [(2, 1, n) for n in (3, 4, 5, 6)]
+
+
+def test_rows_of_many_tasks_are_computed_once(spark, tmp_path):
+    root, computed = str(tmp_path), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(20).selectExpr("id % 2 + 1 as task_id", "id").mapInArrow(counted, "task_id long, id long")
+    write_rows_of_tasks(spark.createDataFrame([(3, 7)], "task_id long, id long"), root, "t", [3])
+    write_rows_of_tasks(rows, root, "t", [1, 2, 3])
+    assert computed.value == 20
+    assert sorted(r.id for r in read_task_table(spark, root, "t").collect()) == list(range(20))
