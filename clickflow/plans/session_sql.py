@@ -109,14 +109,14 @@ enriched AS (
 
 
 def _chosen(task_id: int) -> str:
-    return f"coalesce((SELECT task_id FROM chosen), {task_id})"
+    return f"coalesce((SELECT task_id FROM spec), CAST({task_id} AS BIGINT))"
 
 
 def _task_prelude(task_id: int) -> str:
-    fitting = f"task_id = {task_id} OR (valid AND task_type = 'session' AND {q.STAND_INS[task_id]})"
-    spec = (f"chosen AS (SELECT * FROM task_specs WHERE {fitting} ORDER BY task_id <> {task_id}, "
-            "start_date NULLS FIRST, end_date DESC NULLS FIRST, task_id LIMIT 1),\n"
-            "spec AS (SELECT * FROM chosen WHERE valid)")
+    spec = (f"spec AS (SELECT * FROM task_specs WHERE task_id = {task_id} AND valid\n"
+            f"UNION ALL (SELECT * FROM task_specs WHERE NOT EXISTS (SELECT 1 FROM task_specs WHERE task_id = {task_id}) "
+            f"AND valid AND task_type = 'session' AND {q.STAND_INS[task_id]} "
+            "ORDER BY start_date NULLS FIRST, end_date DESC NULLS FIRST, task_id LIMIT 1))")
     range_filter = ("WHERE EXISTS (SELECT 1 FROM spec) AND "
                     "date >= coalesce((SELECT start_date FROM spec), DATE '0001-01-01') AND "
                     "date <= coalesce((SELECT end_date FROM spec), DATE '9999-12-31')")
