@@ -23,9 +23,11 @@ def session_detail(actions: DataFrame, task_id: int | Column) -> DataFrame:
         *[_joined(c) for c in ID_LIST_COLUMNS])
 
 
-def details_of_sessions(details: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Detail rows of the given sessions, each action row as often as in the input.
+def details_of_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Rows of the given sessions, each as often as in the input.
 
-    ``sessions`` may repeat a session_id; a semi join never multiplies rows.
+    ``sessions`` may repeat a session_id; a semi join never multiplies rows.  They are few
+    (top sessions or a sample of a stated size) and broadcast, so all other rows are
+    dropped where they are read.
     """
-    return details.join(sessions.select("session_id"), "session_id", "left_semi").select(*DETAIL_COLUMNS)
+    return rows.join(F.broadcast(sessions.select("session_id")), "session_id", "left_semi").select(*rows.columns)

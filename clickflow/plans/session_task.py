@@ -43,12 +43,15 @@ class SessionTask:
     def usable(self) -> bool:
         return self.spec is not None and self.spec.valid
 
-    @cached_property
-    def actions(self) -> DataFrame:
+    def _in_range(self, raw_actions: DataFrame) -> DataFrame:
         """Typed actions of the task's date range (none for an unknown or invalid task)."""
         if not self.usable:
-            return scan_actions(self.raw_actions).where(F.lit(False))
-        return scan_actions(self.raw_actions, self.spec.start_date, self.spec.end_date)
+            return scan_actions(raw_actions).where(F.lit(False))
+        return scan_actions(raw_actions, self.spec.start_date, self.spec.end_date)
+
+    @cached_property
+    def actions(self) -> DataFrame:
+        return self._in_range(self.raw_actions)
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -98,8 +101,8 @@ class SessionTask:
         return session_detail(self.cohort_actions, self.task_id)
 
     def details_of(self, chosen: DataFrame) -> DataFrame:
-        """Detail rows of sessions chosen from the cohort, joined straight to the actions in range."""
-        return details_of_sessions(session_detail(self.actions, self.task_id), chosen)
+        """Detail rows of sessions chosen from the cohort; only their actions are typed."""
+        return session_detail(self._in_range(details_of_sessions(self.raw_actions, chosen)), self.task_id)
 
     @cached_property
     def top_session_details(self) -> DataFrame:
