@@ -14,8 +14,13 @@ def _empty_ids():
 
 
 def cohort_actions(actions: DataFrame, cohort: DataFrame) -> DataFrame:
-    """In-range actions of the cohort's sessions; repeated rows stay repeated."""
-    return actions.join(cohort.select("session_id"), "session_id", "left_semi").select(*actions.columns)
+    """In-range actions of the cohort's sessions; repeated rows stay repeated.
+
+    A cohort has a row per session, so each task looks its actions up among its share of
+    the session ids instead of sorting them.
+    """
+    ids = cohort.select("session_id").hint("shuffle_hash")
+    return actions.join(ids, "session_id", "left_semi").select(*actions.columns)
 
 
 def category_events(actions: DataFrame, time_column: str = "action_time") -> DataFrame:

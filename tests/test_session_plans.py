@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickflow.operators import categories
 from clickflow.plans.session_task import SessionTask
 
 
@@ -22,3 +23,9 @@ def _plan(df) -> str:
 def test_details_of_chosen_sessions_are_not_shuffled(spark, sf001, large_tables):
     chosen = spark.createDataFrame([("a",)], "session_id string")
     assert "Exchange hashpartitioning" not in _plan(SessionTask(spark, sf001, 4).details_of(chosen))
+
+
+def test_cohort_actions_are_not_sorted(spark, large_tables):
+    actions = spark.createDataFrame([("a", 1)], "session_id string, page_id long")
+    plan = _plan(categories.cohort_actions(actions, actions.select("session_id").distinct()))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortMerge", "Sort")
