@@ -91,9 +91,11 @@ def session_clicks_of(kinds: DataFrame) -> DataFrame:
 def category_metrics(events: DataFrame) -> DataFrame:
     """Click, order and pay counts of every touched category, 0 where absent.
 
-    One grouped aggregation replaces three outer joins of the separate counts.
+    Events are counted by category alone, so a task holds a row for each category,
+    however many sessions touched it.
     """
-    return metrics_of(category_session_kinds(events))
+    return events.groupBy("category_id").agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in ("click", "order", "pay")])
 
 
 def _metric_order():

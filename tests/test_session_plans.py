@@ -1,8 +1,11 @@
 """Session queries drop rows where they are read, and tasks hold little of what they join and count."""
 
+import re
+
 import pytest
 
 from clickflow.operators import categories
+from clickflow.plans import session_queries
 from clickflow.plans.session_task import SessionTask
 
 
@@ -29,3 +32,7 @@ def test_cohort_actions_are_not_sorted(spark, large_tables):
     actions = spark.createDataFrame([("a", 1)], "session_id string, page_id long")
     plan = _plan(categories.cohort_actions(actions, actions.select("session_id").distinct()))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortMerge", "Sort")
+
+
+def test_category_totals_are_counted_without_sessions(spark, sf001):
+    assert not re.search(r"keys=\[category_id#\d+L?, session_id", _plan(session_queries.category_metrics(spark, sf001)))
