@@ -28,7 +28,8 @@ def category_events(actions: DataFrame, time_column: str = "action_time") -> Dat
 
     A click gives one row; each element of an order or payment list gives a row,
     repeats included.  All three come from one ``inline`` over an array of
-    (kind, category_id) structs, so the actions are read once.
+    (kind, category_id) structs, so the actions are read once.  Actions without any
+    category are left out first, where they are read, so that they aren't shuffled or sorted.
     """
     def tagged(kind, ids):
         return F.transform(F.coalesce(ids, _empty_ids()),
@@ -39,7 +40,9 @@ def category_events(actions: DataFrame, time_column: str = "action_time") -> Dat
                      lambda e: e["category_id"].isNotNull())
     kinds = F.concat(click, tagged("order", F.col("order_category_ids")),
                      tagged("pay", F.col("pay_category_ids")))
-    return actions.select("session_id", time_column, F.inline(kinds))
+    some = (F.col("click_category_id").isNotNull() | (F.size("order_category_ids") > 0)
+            | (F.size("pay_category_ids") > 0))
+    return actions.where(some).select("session_id", time_column, F.inline(kinds))
 
 
 def touched_categories(events: DataFrame) -> DataFrame:

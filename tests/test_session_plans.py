@@ -36,3 +36,9 @@ def test_cohort_actions_are_not_sorted(spark, large_tables):
 
 def test_category_totals_are_counted_without_sessions(spark, sf001):
     assert not re.search(r"keys=\[category_id#\d+L?, session_id", _plan(session_queries.category_metrics(spark, sf001)))
+
+
+def test_actions_without_categories_are_dropped_before_the_shuffle(spark, sf001, large_tables):
+    plan = _plan(session_queries.session_category_clicks(spark, sf001))
+    shuffled = plan[plan.index("Exchange hashpartitioning(session_id"):]
+    assert re.search(r"Filter .*isnotnull\(click_category_id#\d+L\) OR", shuffled)
