@@ -99,7 +99,11 @@ def session_category_clicks(events: DataFrame) -> DataFrame:
 
 
 def top_category_session_clicks(session_clicks: DataFrame, top: DataFrame) -> DataFrame:
-    """Session click counts of the top categories; ``top`` has at most n rows, so it is broadcast."""
+    """Session click counts of the top categories.
+
+    ``top`` has at most n rows, so it is broadcast, and Spark drops the clicks of other
+    categories before it counts them by session.
+    """
     return session_clicks.join(F.broadcast(top.select("category_id")), "category_id", "left_semi")
 
 
