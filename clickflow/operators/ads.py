@@ -39,6 +39,12 @@ def first_batch_over(counts: DataFrame, threshold: int = BAN_THRESHOLD) -> DataF
             .groupBy("user_id").agg(F.min("batch_id").alias("ban_batch")))
 
 
+def over_threshold_counts(counts: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """(date, user_id, ad_id) whose clicks exceed ``threshold``, from clicks per batch."""
+    return (counts.groupBy("date", "user_id", "ad_id").agg(F.sum("click_count").alias("clicks"))
+            .where(F.col("clicks") > threshold).drop("clicks"))
+
+
 def ban_batches(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
     """(user_id, ban_batch) over all ``clicks``.
 
@@ -121,17 +127,17 @@ def ad_click_trend(clicks: DataFrame) -> DataFrame:
     return trend_rows(minute_ad_counts(clicks))
 
 
-def batch_watermarks(clicks: DataFrame, delay_minutes: int = TREND_WATERMARK_MINUTES,
-                     earlier: DataFrame | None = None) -> DataFrame:
+def latest_clicks(clicks: DataFrame) -> DataFrame:
+    """(batch_id, latest_us): the latest click time of each batch in microseconds."""
+    return clicks.groupBy("batch_id").agg(F.max(F.unix_micros("click_time")).alias("latest_us"))
+
+
+def batch_watermarks(latest_per_batch: DataFrame, delay_minutes: int = TREND_WATERMARK_MINUTES) -> DataFrame:
     """(batch_id, watermark): latest click time of all earlier batches minus the delay.
 
-    ``earlier`` holds (batch_id, latest_us), the latest click in microseconds that a
-    stream stored for each batch before; the first batch of all has no watermark.
+    Takes one row per batch, as ``latest_clicks`` gives; the first batch of all has no watermark.
     """
-    per_batch = clicks.groupBy("batch_id").agg(F.max(F.unix_micros("click_time")).alias("latest_us"))
-    if earlier is not None:
-        per_batch = per_batch.unionByName(earlier).groupBy("batch_id").agg(F.max("latest_us").alias("latest_us"))
-    scanned = exclusive_prefix(per_batch, "batch_id", "latest_us", "max", "earlier_us", BATCHES_PER_BLOCK)
+    scanned = exclusive_prefix(latest_per_batch, "batch_id", "latest_us", "max", "earlier_us", BATCHES_PER_BLOCK)
     latest = F.timestamp_micros("earlier_us")
     return scanned.select(
         "batch_id", (latest - F.expr(f"INTERVAL {delay_minutes} MINUTES")).alias("watermark"))
@@ -151,7 +157,7 @@ def on_time_clicks(clicks: DataFrame, marks: DataFrame) -> DataFrame:
 
 def watermarked_clicks(clicks: DataFrame, delay_minutes: int = TREND_WATERMARK_MINUTES) -> DataFrame:
     """Clicks not behind the watermark of their batch (the first batch has none)."""
-    return on_time_clicks(clicks, batch_watermarks(clicks, delay_minutes))
+    return on_time_clicks(clicks, batch_watermarks(latest_clicks(clicks), delay_minutes))
 
 
 def ad_click_trend_watermarked(clicks: DataFrame,

@@ -76,4 +76,5 @@ RAW_SCHEMAS = {
 
 ACTION_COLUMNS = [f.name for f in USER_VISIT_ACTION.fields]
 ID_LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
-CLICK_IDENTITY = ["topic", "kafka_partition", "kafka_offset"]
+# The offset comes first: rows are sorted by their identity, and it tells most of them apart at once.
+CLICK_IDENTITY = ["kafka_offset", "kafka_partition", "topic"]

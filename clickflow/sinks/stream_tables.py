@@ -132,6 +132,17 @@ class StreamTables:
         paths = [f"{self.root}/{table}/{name}" for day in (live if days is None else days) for name, _ in live.get(day, [])]
         return self.tables[table].view(self._rows(table, paths))
 
+    def log(self, table: str, days: list[str]) -> DataFrame:
+        """The rows in some day folders as committed epochs wrote them, several for one key or not."""
+        paths = [f"{self.root}/{table}/{name}" for day in days for name, _ in self.live.get(table, {}).get(day, [])]
+        return self._rows(table, paths).drop(EPOCH)
+
+    def written(self, table: str) -> DataFrame:
+        """The rows that the current epoch has written to a table."""
+        names = [name for folders in self._live.get(table, {}).values() for name, _ in folders]
+        own = [name for name in names if name.partition("/")[0] == f"epoch-{self._writing}"]
+        return self._rows(table, [f"{self.root}/{table}/{name}" for name in own]).drop(EPOCH)
+
     def _store(self, rows: DataFrame, table: str, name: str, epoch: int) -> list[tuple[str, str]]:
         """Write rows to a folder of the table and return the day folders in it with their paths."""
         day = self.tables[table].day

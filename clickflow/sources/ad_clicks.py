@@ -59,25 +59,31 @@ def batch_of(arrival: Column, seconds: int = BATCH_SECONDS) -> Column:
     return ((micros - F.pmod(micros, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
-def _typed_click_columns() -> list[Column]:
-    millis = _field(0).cast("bigint")
-    click_time = F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))
-    return [
-        F.col("topic"), F.col("kafka_partition"), F.col("kafka_offset"), F.col("arrival_time"),
-        batch_of(F.col("arrival_time")).alias("batch_id"),
-        click_time.alias("click_time"),
-        F.to_date(click_time).alias("date"),
-        F.date_trunc("minute", click_time).alias("minute"),
-        _field(1).alias("province"),
-        _field(2).alias("city"),
-        _field(3).cast("bigint").alias("user_id"),
-        _field(4).cast("bigint").alias("ad_id"),
-    ]
+def read_lines(staged: DataFrame) -> DataFrame:
+    """Records of ``click_stage`` with the typed fields of their line in its place; rejects keep the line instead."""
+    valid = F.col("reason").isNull()
+    fields = {
+        "click_time": F.timestamp_micros(F.try_multiply(_field(0).cast("bigint"), F.lit(1000))),
+        "province": _field(1),
+        "city": _field(2),
+        "user_id": _field(3).cast("bigint"),
+        "ad_id": _field(4).cast("bigint"),
+    }
+    return staged.select("topic", "kafka_partition", "kafka_offset", "arrival_time", "reason",
+                         F.when(~valid, F.col("line")).alias("line"),
+                         *[F.when(valid, field).alias(name) for name, field in fields.items()])
+
+
+def valid_clicks(read: DataFrame) -> DataFrame:
+    """Typed clicks of the valid rows of ``read_lines`` output."""
+    periods = {"batch_id": batch_of(F.col("arrival_time")), "date": F.to_date("click_time"),
+               "minute": F.date_trunc("minute", "click_time")}
+    return read.where(F.col("reason").isNull()).withColumns(periods).select(*CLICK_COLUMNS)
 
 
 def typed_clicks(staged: DataFrame) -> DataFrame:
     """Typed clicks of the valid rows of ``click_stage`` output."""
-    return staged.where(F.col("reason").isNull()).select(*_typed_click_columns())
+    return valid_clicks(read_lines(staged))
 
 
 def parse_ad_click_records(records: DataFrame) -> DataFrame:

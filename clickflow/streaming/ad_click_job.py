@@ -3,7 +3,8 @@
 Every micro-batch is processed by one ``foreachBatch`` function, in this order:
 
 1. records whose identity an earlier epoch already stored are dropped
-   (repeated deliveries), the rest are split into valid clicks and rejects;
+   (repeated deliveries), the rest are stored as valid clicks or rejects;
+   stored clicks are compared only if some arrived as late as the new ones;
 2. the ban loop runs in closed form over the click counts per 5-second batch of
    all users in the micro-batch, stored ones included, and bans users whose count
    on one ad in one day exceeds the threshold;
@@ -22,7 +23,8 @@ All state is read from the version that the epoch before left
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from clickflow.operators import ads
 from clickflow.schemas import CLICK_IDENTITY
 from clickflow.sinks import stream_tables as st
 from clickflow.sources.ad_clicks import (BATCH_SECONDS, CLICK_COLUMNS, RAW_CLICK_COLUMNS, batch_of, click_stage,
-                                         typed_clicks)
+                                         read_lines, valid_clicks)
 from clickflow.streaming.sources import read_click_files
 
 STAT_KEYS = ["date", "province", "city", "ad_id"]
@@ -67,6 +69,17 @@ OUTPUTS = ("batch_records", "ad_blacklist", "ad_user_click_count", "ad_stat", "a
 _BANNED_OUTPUTS = {"ad_blacklist", "ad_user_click_count", "ad_stat", "ad_province_top3"}
 
 
+@contextmanager
+def _sized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows computed once and kept meanwhile, so that Spark knows their size when it chooses how to join them."""
+    rows = rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class AdClickJob:
     """Sink tables under ``root`` and the per-epoch function that maintains them.
 
@@ -122,36 +135,35 @@ class AdClickJob:
     def process_batch(self, records: DataFrame, epoch: int) -> None:
         """Apply one micro-batch of raw records; re-applying the same epoch changes nothing."""
         self.tables.begin(int(epoch))
-        records = records.persist()
-        try:
-            self._process(records)
-        finally:
-            records.unpersist()
-
-    def _process(self, records: DataFrame) -> None:
-        flagged = (click_stage(records).withColumn("batch_id", batch_of(F.col("arrival_time")))
-                   .dropDuplicates(CLICK_IDENTITY))
-        span = flagged.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"),
+        batch = batch_of(F.col("arrival_time"))
+        span = records.agg(F.min(batch).alias("first"), F.max(batch).alias("last"),
                            F.collect_set(st.day_folder(F.col("arrival_time"))).alias("days")).first()
         if span["first"] is None:
             self.tables.commit()
             return
-        # Copies of a record share its arrival time: only those days are read, and files by their batch range.
-        seen = [self.tables.read(table, span["days"]).where(F.col("batch_id").between(span["first"], span["last"]))
-                .select(*CLICK_IDENTITY) for table in ("clicks", "quarantine")]
-        fresh = flagged.join(seen[0].unionByName(seen[1]), CLICK_IDENTITY, "left_anti").persist()
-        clicks = typed_clicks(fresh).persist()
+        self._store_records(records, span)
+        # From here on clicks are read from their table, just the columns that each step needs.
+        self._update_tables(self.tables.written("clicks"), span)
+        self.tables.commit(last_batch=max(span["last"], self.tables.notes.get("last_batch", span["last"])))
+
+    def _store_records(self, records: DataFrame, span) -> None:
+        """Write the clicks and rejects among the records that no earlier epoch stored."""
+        fresh = read_lines(click_stage(records)).dropDuplicates(CLICK_IDENTITY)
+        if span["first"] <= self.tables.notes.get("last_batch", span["first"] - 1):
+            # Copies of a record share its arrival time: only those days are read, and files by their batch range.
+            seen = [self.tables.log(table, span["days"]).where(F.col("batch_id").between(span["first"], span["last"]))
+                    .select(*CLICK_IDENTITY) for table in ("clicks", "quarantine")]
+            fresh = fresh.join(seen[0].unionByName(seen[1]), CLICK_IDENTITY, "left_anti")
+        fresh = fresh.persist()
         try:
-            self.tables.write(fresh.where(F.col("reason").isNotNull()), "quarantine")
-            self.tables.write(clicks, "clicks")
+            with_batch = fresh.withColumn("batch_id", batch_of(F.col("arrival_time")))
+            self.tables.write(with_batch.where(F.col("reason").isNotNull()), "quarantine")
+            self.tables.write(valid_clicks(fresh), "clicks")
             if "batch_records" in self.outputs:
                 counts = F.count(F.lit(1)).alias("record_count"), F.count_if(F.col("reason").isNull()).alias("valid_count")
-                self.tables.write(fresh.groupBy("batch_id").agg(*counts), "batch_records")
-            self._update_tables(clicks, span)
+                self.tables.write(with_batch.groupBy("batch_id").agg(*counts), "batch_records")
         finally:
-            clicks.unpersist()
             fresh.unpersist()
-        self.tables.commit(last_batch=max(span["last"], self.tables.notes.get("last_batch", span["last"])))
 
     def _update_tables(self, clicks: DataFrame, span) -> None:
         if self.outputs & _BANNED_OUTPUTS:
@@ -162,15 +174,20 @@ class AdClickJob:
             self._update_watermarked_trend(clicks, span["first"])
 
     def _moved_bans(self, clicks: DataFrame, bans: DataFrame) -> DataFrame:
-        """(user_id, ban_batch, earlier_ban): users whom this epoch's clicks ban, or ban earlier than known."""
-        counts = ads.batch_counts(clicks)
-        touched = counts.select(*USER_KEYS).distinct()
-        stored = self.tables.read("user_batch_clicks", st.day_folders(clicks, "date"))
-        stored = stored.join(touched, [stored[key].eqNullSafe(touched[key]) for key in USER_KEYS], "left_semi")
-        self.tables.write(counts, "user_batch_clicks")
-        found = ads.first_batch_over(stored.unionByName(counts), self.threshold)
-        return (found.join(bans.withColumnRenamed("ban_batch", "earlier_ban"), "user_id", "left")
-                .where(F.col("earlier_ban").isNull() | (F.col("ban_batch") < F.col("earlier_ban"))))
+        """(user_id, ban_batch, earlier_ban): users whom this epoch's clicks ban, or ban earlier than known.
+
+        Only the few (day, user, ad) whose clicks exceed the threshold are followed batch by batch.
+        """
+        self.tables.write(ads.batch_counts(clicks), "user_batch_clicks")
+        new = self.tables.written("user_batch_clicks")
+        counts = self.tables.log("user_batch_clicks", st.day_folders(new, "date")).unionByName(new)
+        with _sized(ads.over_threshold_counts(counts, self.threshold)) as over:
+            hot = counts.join(over, [counts[key].eqNullSafe(over[key]) for key in USER_KEYS], "left_semi")
+            found = ads.first_batch_over(hot, self.threshold)
+            moved = (found.join(bans.withColumnRenamed("ban_batch", "earlier_ban"), "user_id", "left")
+                     .where(F.col("earlier_ban").isNull() | (F.col("ban_batch") < F.col("earlier_ban"))))
+            self.tables.write(moved, "ad_blacklist")
+        return self.tables.written("ad_blacklist").join(bans.withColumnRenamed("ban_batch", "earlier_ban"), "user_id", "left")
 
     def _taken_back(self, moved: DataFrame, first_ban: int | None) -> DataFrame | None:
         """Stored clicks that were kept and lie behind the new ban batch of their user."""
@@ -185,25 +202,19 @@ class AdClickJob:
 
     def _update_kept_totals(self, clicks: DataFrame) -> None:
         bans = self.tables.read("ad_blacklist")
-        moved = self._moved_bans(clicks, bans).persist()
-        try:
-            self.tables.write(moved, "ad_blacklist")
+        with _sized(self._moved_bans(clicks, bans)) as moved:
             now = bans.join(moved, "user_id", "left_anti").unionByName(moved.select("user_id", "ban_batch"))
-            columns = [*STAT_KEYS, "user_id"]
-            changes = ads.kept_clicks(clicks, now).select(*columns, F.lit(1).alias("click_count"))
-            taken = self._taken_back(moved, moved.agg(F.min("ban_batch")).first()[0])
-            if taken is not None:
-                changes = changes.unionByName(taken.select(*columns, F.lit(-1).alias("click_count")))
-            changes = st.summed(*columns)(changes).persist()
-            try:
+            with _sized(now) as now:
+                columns = [*STAT_KEYS, "user_id"]
+                changes = ads.kept_clicks(clicks, now).select(*columns, F.lit(1).alias("click_count"))
+                taken = self._taken_back(moved, moved.agg(F.min("ban_batch")).first()[0])
+                if taken is not None:
+                    changes = changes.unionByName(taken.select(*columns, F.lit(-1).alias("click_count")))
                 if "ad_user_click_count" in self.outputs:
                     self.tables.write(st.summed(*USER_KEYS)(changes), "ad_user_click_count")
                 if self.outputs & {"ad_stat", "ad_province_top3"}:
-                    self._update_ad_totals(changes)
-            finally:
-                changes.unpersist()
-        finally:
-            moved.unpersist()
+                    with _sized(st.summed(*STAT_KEYS)(changes)) as totals:
+                        self._update_ad_totals(totals)
 
     def _update_ad_totals(self, changes: DataFrame) -> None:
         """New totals of the changed keys, and the top ads of every (date, province) with a change."""
@@ -227,14 +238,14 @@ class AdClickJob:
         batch, so a batch that is spread over epochs has one watermark.  Counts are
         added to the stored ones, so no minute behind the watermark is read again.
         """
+        self.tables.write(ads.latest_clicks(clicks), "stream_progress")
         # One row stands for all batches before this epoch's first.
-        earlier = (self.tables.read("stream_progress")
-                   .groupBy(F.greatest("batch_id", F.lit(first_batch - 1)).alias("batch_id"))
-                   .agg(F.max("latest_us").alias("latest_us")))
-        marks = ads.batch_watermarks(clicks, ads.TREND_WATERMARK_MINUTES, earlier).where(F.col("batch_id") >= first_batch)
-        self.tables.write(ads.minute_ad_counts(ads.on_time_clicks(clicks, marks)), "ad_click_trend_watermarked")
-        progress = clicks.groupBy("batch_id").agg(F.max(F.unix_micros("click_time")).alias("latest_us"))
-        self.tables.write(progress, "stream_progress")
+        latest = (self.tables.read("stream_progress").unionByName(self.tables.written("stream_progress"))
+                  .groupBy(F.greatest("batch_id", F.lit(first_batch - 1)).alias("batch_id"))
+                  .agg(F.max("latest_us").alias("latest_us")))
+        marks = ads.batch_watermarks(latest, ads.TREND_WATERMARK_MINUTES).where(F.col("batch_id") >= first_batch)
+        with _sized(marks) as marks:
+            self.tables.write(ads.minute_ad_counts(ads.on_time_clicks(clicks, marks)), "ad_click_trend_watermarked")
 
     # ---- running it ---------------------------------------------------------------
     def start(self, records: DataFrame, checkpoint: str, trigger_seconds: int | None = 5,

@@ -100,3 +100,16 @@ def test_a_row_that_stays_the_same_is_stored_once(spark, tmp_path):
     clicks = parse_ad_clicks(spark.createDataFrame(rows, AD_CLICK_LOG)).count()
     files = str(tmp_path / "whole" / "last_hour_trend" / "epoch-0")
     assert spark.read.parquet(files).count() <= clicks < whole.series().count()
+
+
+def test_only_busy_days_are_followed_batch_by_batch(spark, tmp_path, monkeypatch):
+    followed, plain = [], ads.first_batch_over
+    monkeypatch.setattr(ads, "first_batch_over", lambda counts, threshold: followed.append(counts.collect()) or plain(counts, threshold))
+    job = AdClickJob(spark, str(tmp_path / "tables"), threshold=3)
+    # Made-up clicks: user 1 clicks five times, 50 others once.
+    at = int(START.replace(tzinfo=dt.timezone.utc).timestamp())
+    users = [1] * 5 + list(range(2, 52))
+    rows = [("t", 0, k, START + dt.timedelta(seconds=5 * k), f"{(at + 5 * k) * 1000},P,A,{user},7") for k, user in enumerate(users)]
+    job.process_batch(spark.createDataFrame(rows, AD_CLICK_LOG), 0)
+    assert [{row.user_id for row in counts} for counts in followed] == [{1}]
+    assert [row.user_id for row in job.ad_blacklist().collect()] == [1]
