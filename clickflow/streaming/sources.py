@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.schemas import AD_CLICK_LOG
-from clickflow.sources.ad_clicks import batch_of
+from clickflow.sources.ad_clicks import BATCH_SECONDS, batch_of
 
 
 def read_click_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -27,6 +27,15 @@ def read_click_files(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(f"{folder[:-1]}[{folder[-1]}]")
 
 
+def batches_between(records: DataFrame, first: int, end: int) -> DataFrame:
+    """The records of the 5-second batches from ``first`` up to but not including ``end``.
+
+    Arrival times are compared as they are stored, so that files can skip records outside unread.
+    """
+    low, high = (F.timestamp_seconds(F.lit(batch * BATCH_SECONDS)) for batch in (first, end))
+    return records.where((F.col("arrival_time") >= low) & (F.col("arrival_time") < high))
+
+
 def arrival_parts(records: DataFrame, parts: int) -> list[DataFrame]:
     """The records cut into ``parts`` contiguous spans of arrival time, each of whole 5-second batches."""
     batch = batch_of(F.col("arrival_time"))
@@ -34,7 +43,7 @@ def arrival_parts(records: DataFrame, parts: int) -> list[DataFrame]:
     if first is None:
         return [records]
     cuts = [first + (last + 1 - first) * k // parts for k in range(parts + 1)]
-    return [records.where((batch >= low) & (batch < high)) for low, high in zip(cuts, cuts[1:])]
+    return [batches_between(records, low, high) for low, high in zip(cuts, cuts[1:])]
 
 
 def read_click_topics(spark: SparkSession, servers: str, topics: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from clickflow.schemas import AD_CLICK_LOG
 from clickflow.sources.ad_clicks import parse_ad_clicks
 from clickflow.streaming.ad_click_job import AdClickJob
 from clickflow.streaming.last_hour import REFRESH_SECONDS, LastHourTrendJob
+from clickflow.streaming.sources import arrival_parts
 
 START = dt.datetime(2026, 3, 2, 23, 0, 0)
 
@@ -113,3 +114,13 @@ def test_only_busy_days_are_followed_batch_by_batch(spark, tmp_path, monkeypatch
     job.process_batch(spark.createDataFrame(rows, AD_CLICK_LOG), 0)
     assert [{row.user_id for row in counts} for counts in followed] == [{1}]
     assert [row.user_id for row in job.ad_blacklist().collect()] == [1]
+
+
+def test_spans_of_a_stored_log_skip_other_times(spark, tmp_path):
+    log = str(tmp_path / "log")
+    spark.createDataFrame(_records(4), AD_CLICK_LOG).write.parquet(log)
+    parts = arrival_parts(spark.read.parquet(log), 3)
+    assert sum(part.count() for part in parts) == spark.read.parquet(log).count()
+    for part in parts:
+        plan = part._jdf.queryExecution().toString()
+        assert "GreaterThanOrEqual(arrival_time" in plan and "LessThan(arrival_time" in plan
