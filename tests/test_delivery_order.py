@@ -116,11 +116,12 @@ def test_only_busy_days_are_followed_batch_by_batch(spark, tmp_path, monkeypatch
     assert [row.user_id for row in job.ad_blacklist().collect()] == [1]
 
 
-def test_spans_of_a_stored_log_skip_other_times(spark, tmp_path):
+def test_spans_of_a_stored_log_skip_other_times(spark, tmp_path, capsys):
     log = str(tmp_path / "log")
     spark.createDataFrame(_records(4), AD_CLICK_LOG).write.parquet(log)
     parts = arrival_parts(spark.read.parquet(log), 3)
     assert sum(part.count() for part in parts) == spark.read.parquet(log).count()
     for part in parts:
-        plan = part._jdf.queryExecution().toString()
+        part.explain("formatted")
+        plan = capsys.readouterr().out.partition("PushedFilters")[2]
         assert "GreaterThanOrEqual(arrival_time" in plan and "LessThan(arrival_time" in plan
